@@ -1,0 +1,12 @@
+"""Statistical models of rates and inflation.
+
+Models that pool all entities use MLlib or aggregates. Models of one entity's history run as NumPy
+in Spark tasks, many entities at a time.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The NumPy code travels with its tasks, so executors do not need this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,74 @@
+"""The models over a folder of input tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from macropanel.models import (
+    clusters,
+    factors,
+    mortgages,
+    neighbours,
+    neutral_rate,
+    nowcast,
+    outlook,
+    switching,
+    trend,
+)
+from macropanel.plans.report.queries import monthly_panel, real_rate_metrics
+from macropanel.sources.tables import read_table, read_tables
+
+
+def real_rate_smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's real rate as a long-run trend and a cycle."""
+    return trend.smooth_trend(real_rate_metrics(spark, data_dir))
+
+
+def real_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans over which each entity's real rate kept one level."""
+    return trend.level_shifts(real_rate_metrics(spark, data_dir))
+
+
+def mortgage_real_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real annual cost of a thirty-year mortgage held for five years."""
+    return mortgages.real_cost(monthly_panel(spark, data_dir))
+
+
+def regime_switching_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calm and turbulent months of each entity's real rate, with the odds of switching."""
+    return switching.regime_switching(real_rate_metrics(spark, data_dir))
+
+
+def neutral_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's neutral real rate, with an uncertainty band."""
+    return neutral_rate.neutral_rate(*read_tables(spark, data_dir, "observations", "series_catalog"))
+
+
+def inflation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation six months ahead, from 2021 on."""
+    return outlook.inflation_forecast(read_table(spark, data_dir, "observations")).rows
+
+
+def negative_rate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of a negative real rate six months ahead, from 2021 on."""
+    return outlook.negative_rate_odds(read_table(spark, data_dir, "observations")).rows
+
+
+def deposit_yield_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deposit yield as the policy rate implies it, from 2019 on."""
+    return nowcast.deposit_yield_nowcast(read_table(spark, data_dir, "observations")).rows
+
+
+def rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal components of yields, policy, mortgage and deposit rates and inflation."""
+    return factors.principal_components(real_rate_metrics(spark, data_dir))
+
+
+def rate_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All entity-months in four regimes of inflation and yield."""
+    return clusters.rate_regimes(real_rate_metrics(spark, data_dir))
+
+
+def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's five closest peers by its real rate over 2021 to 2023."""
+    return neighbours.similar_entities(real_rate_metrics(spark, data_dir))

@@ -112,7 +112,8 @@ def lag_months(
 ) -> DataFrame:
     """Add values from an exact number of calendar months earlier, for a calendar with gaps.
 
-    ``lags`` maps each new column to ``(source column, months)``. A missing month gives null.
+    ``lags`` maps each new column to ``(source column, months)``; negative months look ahead. A
+    missing month gives null.
     """
     history = in_order(by, "_month_number")
     earlier = {
