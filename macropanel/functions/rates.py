@@ -23,9 +23,15 @@ def direction_label(current: Column, earlier: Column | float) -> Column:
     return F.when(current > earlier, "up").otherwise("down")
 
 
-def format_fixed(value: Column | str) -> Column:
+def format_fixed(value: Column) -> Column:
     """Two decimals without digit grouping, exact halves to even, or 'N/A' for null."""
-    return F.coalesce(F.translate(F.format_number(value, 2), ",", ""), F.lit(MISSING_TEXT))
+    # Spark prints only the digits that identify a double, which for a large one stop short of two
+    # decimals. Its whole part and its fraction each print exactly.
+    large = (F.abs(value) >= 2.0**45) & (F.abs(value) < 2.0**63)
+    fraction = F.substring(F.format_number(F.abs(value) % 1, 2), 2, 3)
+    in_parts = F.concat(value.try_cast("bigint").cast("string"), fraction)
+    text = F.when(large, in_parts).otherwise(F.translate(F.format_number(value, 2), ",", ""))
+    return F.coalesce(text, F.lit(MISSING_TEXT))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -137,10 +137,15 @@ def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame
         vectors, count = np.stack(living["place"].to_numpy()), min(wanted, len(living))
         peer_ids, distances = [], []
         for rows, squares in _blocks(visiting["vector"], vectors):
-            nearest = np.argpartition(squares, count - 1)[:, :count]
+            # Whatever rounding might have misplaced is measured exactly, and ties go to the least id.
+            slack = 1e-12 * (rows**2).sum(axis=1, keepdims=True)
+            close = squares <= np.partition(squares, count - 1)[:, [count - 1]] * (1 + 1e-12) + slack
+            breadth = close.sum(axis=1).max()
+            nearest = np.argpartition(squares, breadth - 1)[:, :breadth]
+            ids = living["peer_id"].to_numpy()[nearest]
             exact = np.linalg.norm(rows[:, None] - vectors[nearest], axis=2)
-            order = exact.argsort()
-            peer_ids.extend(living["peer_id"].to_numpy()[np.take_along_axis(nearest, order, axis=1)])
+            order = np.lexsort((ids, exact))[:, :count]
+            peer_ids.extend(np.take_along_axis(ids, order, axis=1))
             distances.extend(np.take_along_axis(exact, order, axis=1))
         return visiting.assign(peer_ids=peer_ids, distances=distances)
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.plans.intake import downloads, reconciliation, validation
 from macropanel.scratch import new_folder
 from macropanel.sources.json_records import response_records
-from macropanel.sources.tables import read_table, read_tables
+from macropanel.sources.tables import open_source, read_table, read_tables, table_path
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected observation with its reason, read back from the quarantine."""
-    tables = read_tables(spark, data_dir, "observations", "series_catalog", "entities")
-    result = validation.validate_observations(*tables, new_folder(spark, "validated"))
+    as_stored = open_source(spark, table_path(data_dir, "observations"))
+    registers = read_tables(spark, data_dir, "series_catalog", "entities")
+    result = validation.validate_observations(as_stored, *registers, new_folder(spark, "validated"))
     return result.quarantine.read(spark)
 
 

@@ -191,5 +191,5 @@ def attach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid month's real rates as display text."""
-    texts = (rates.format_fixed(name).alias(name) for name in panel.REAL_RATES.values())
+    texts = (rates.format_fixed(F.col(name)).alias(name) for name in panel.REAL_RATES.values())
     return _metrics(spark, data_dir).select(*ENTITY, "date", *texts)

@@ -78,10 +78,10 @@ def kpi_summary(headline: DataFrame, by: Sequence[str] = ENTITY) -> DataFrame:
     return headline.select(
         *by,
         F.date_format("last_observation_date", "yyyy-MM-dd").alias("last_obs"),
-        format_fixed("current_dgs10").alias("nominal_10y"),
-        format_fixed("current_inflation_yoy").alias("inflation_yoy"),
-        format_fixed("current_real_rate_10y").alias("real_rate_10y"),
-        format_fixed("deposit_loan_gap_pct").alias("deposit_loan_gap"),
+        format_fixed(F.col("current_dgs10")).alias("nominal_10y"),
+        format_fixed(F.col("current_inflation_yoy")).alias("inflation_yoy"),
+        format_fixed(F.col("current_real_rate_10y")).alias("real_rate_10y"),
+        format_fixed(F.col("deposit_loan_gap_pct")).alias("deposit_loan_gap"),
     )
 
 

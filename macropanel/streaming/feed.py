@@ -57,7 +57,7 @@ CURRENT_VALUES = LiveTable(
     prepare=lambda updates: updates.select(*OBSERVATION_KEY, *RELEASE_COLUMNS),
     fold=newest_releases,
     partition="year(date)",
-    result=in_force,
+    view=in_force,
 )
 
 # Volume, withdrawals and delivery delays per series and day of publication.
@@ -74,5 +74,5 @@ REVISION_ALERTS = LiveTable(
     prepare=valued_releases,
     fold=lambda releases: releases.distinct(),
     partition="year(date)",
-    result=Derived(OBSERVATION_KEY, revision_alerts),
+    derived=Derived(OBSERVATION_KEY, revision_alerts),
 )

@@ -42,14 +42,16 @@ class LiveTable:
     """How a stream of the input table ``source`` becomes a stored result.
 
     ``prepare`` turns the stream into state rows and ``fold`` reduces them to one per key, as
-    ``MergedTable`` describes. ``result`` is a light view of that state, or else ``Derived`` from it.
+    ``MergedTable`` describes. Readers get ``view`` of what is ``derived`` from that state or, if
+    nothing is, of the state itself.
     """
 
     source: str
     prepare: Transform
     fold: Transform
     partition: str
-    result: Transform | Derived = lambda state: state
+    derived: Derived | None = None
+    view: Transform = lambda rows: rows
 
     def start(self, stream: DataFrame, out_dir: Location, **trigger: Any) -> StreamingQuery:
         """Start or resume on ``stream``; without a ``trigger``, stop once it has been caught up with."""
@@ -70,9 +72,8 @@ class LiveTable:
 
     def read(self, spark: SparkSession, out_dir: Location) -> DataFrame:
         """The result as of the last complete batch."""
-        if isinstance(self.result, Derived):
-            return self._results(spark, out_dir).read()
-        return self.result(self._state(spark, out_dir).read())
+        stored = self._results(spark, out_dir) if self.derived else self._state(spark, out_dir)
+        return self.view(stored.read())
 
     def apply_batch(
         self, spark: SparkSession, out_dir: Location, batch: DataFrame, batch_id: int
@@ -86,11 +87,11 @@ class LiveTable:
                 changes.write.save(format="noop", mode="overwrite")
             else:
                 state.merge(changes, batch_id)
-            if isinstance(self.result, Derived):
+            if self.derived:
                 self._recompute(state, self._results(spark, out_dir), changes)
 
     def _recompute(self, state: MergedTable, results: MergedTable, changes: DataFrame) -> None:
-        group, compute = list(self.result.group), self.result.compute
+        group, compute = list(self.derived.group), self.derived.compute
         if not results.exists:
             results.replace((), compute(state.read()))
             return

@@ -93,5 +93,6 @@ MORTGAGE_SPREAD = LiveTable(
     prepare=_filed_by_week,
     fold=lambda releases: releases.distinct(),
     partition="week div 4",
-    result=Derived(_ENTITY_WEEK, _spreads),
+    derived=Derived(_ENTITY_WEEK, _spreads),
+    view=lambda spreads: spreads.drop("week"),
 )

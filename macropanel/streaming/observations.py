@@ -43,7 +43,7 @@ MONTHLY_LAST = LiveTable(
     prepare=_counted_once,
     fold=_fold_months,
     partition="year(date)",
-    result=_as_months,
+    view=_as_months,
 )
 
 # Each entity's headline figures. The report needs only the last observation of each month, so
@@ -53,5 +53,5 @@ KPIS = LiveTable(
     prepare=report_input,
     fold=lambda rows: keep_latest_in_period(rows, ENTITY),
     partition=hash_buckets("entity_id"),
-    result=Derived(ENTITY, lambda state: kpis(valid_months(state))),
+    derived=Derived(ENTITY, lambda state: kpis(valid_months(state))),
 )

@@ -13,6 +13,17 @@ from macropanel.streaming.observations import KPIS, MONTHLY_LAST
 from macropanel.streaming.run_progress import RUN_PROGRESS
 from macropanel.streaming.sessions import RELEASE_SESSIONS
 
+LIVE_TABLES = {
+    "monthly_last": MONTHLY_LAST,
+    "kpis": KPIS,
+    "apply_updates": CURRENT_VALUES,
+    "update_activity": UPDATE_ACTIVITY,
+    "release_sessions": RELEASE_SESSIONS,
+    "revision_alerts": REVISION_ALERTS,
+    "mortgage_spread": MORTGAGE_SPREAD,
+    "run_progress": RUN_PROGRESS,
+}
+
 
 def _caught_up(table: LiveTable, spark: SparkSession, data_dir: str) -> DataFrame:
     return table.catch_up(spark, table_path(data_dir, table.source), new_folder(spark, "live"))
@@ -50,7 +61,7 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mortgage_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mortgage-rate release against the latest ten-year yield release."""
-    return _caught_up(MORTGAGE_SPREAD, spark, data_dir).drop("week")
+    return _caught_up(MORTGAGE_SPREAD, spark, data_dir)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,5 +37,5 @@ RUN_PROGRESS = LiveTable(
     prepare=_distinct_lines,
     fold=_fold_runs,
     partition=hash_buckets("run_id"),
-    result=_as_progress,
+    view=_as_progress,
 )

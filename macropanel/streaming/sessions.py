@@ -61,5 +61,5 @@ RELEASE_SESSIONS = LiveTable(
     prepare=_as_spans,
     fold=_fold_slots,
     partition=hash_buckets("entity_id"),
-    result=Derived(ENTITY, _releases),
+    derived=Derived(ENTITY, _releases),
 )

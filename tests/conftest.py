@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from macropanel.session import build_session, local_settings
+from tests import awkward_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables.build()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

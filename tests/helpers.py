@@ -4,14 +4,17 @@ import datetime as dt
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from macropanel.schemas import TABLES
+from macropanel.sources.versions import Versions
 from macropanel.sql_text import sql_text
 
 day = dt.date.fromisoformat
@@ -23,21 +26,26 @@ def month(number, day_of_month=1):
     return dt.date(2010 + number // 12, number % 12 + 1, day_of_month)
 
 
-def arrow_table(name, rows):
-    schema = to_arrow_schema(TABLES[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+def arrow_table(schema, rows):
+    """Short rows are padded with nulls."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def frame(spark, rows, columns):
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def table(spark, name, rows):
-    """A DataFrame with the schema of an input table; short rows are padded with nulls."""
-    return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
+    """A DataFrame with the schema of an input table."""
+    return spark.createDataFrame(arrow_table(TABLES[name], rows), TABLES[name])
 
 
 def write_tables(folder, **tables):
     """Write a folder of input tables; those that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, ())), Path(folder) / f"{name}.parquet")
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, ())), Path(folder) / f"{name}.parquet")
     return str(folder)
 
 
@@ -71,7 +79,7 @@ def assert_rows(actual, expected, tolerance=1e-9):
 
 def _close(got, wanted, tolerance):
     return len(got) == len(wanted) and all(
-        math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance)
+        math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
         if isinstance(a, float) and isinstance(b, float)
         else a == b
         for a, b in zip(got, wanted)
@@ -79,7 +87,7 @@ def _close(got, wanted, tolerance):
 
 
 def assert_matches_sql(frame, name, data_dir):
-    """Compare a query's columns, types and rows with those of its SQL statement."""
+    """Compare a query's columns, types and rows with those of its SQL statement; return its size."""
     actual = _in_fixed_order(frame.toArrow())
     expected = _in_fixed_order(duck(data_dir).sql(sql_text(name)).to_arrow_table())
     assert actual.column_names == expected.column_names
@@ -92,6 +100,7 @@ def assert_matches_sql(frame, name, data_dir):
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=column)
         else:
             assert got == wanted, column
+    return actual.num_rows
 
 
 def _in_fixed_order(rows):
@@ -116,3 +125,17 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_commit(after_writing=False):
+    """Stop a job at its next commit: just before the version is recorded, or just after."""
+    commit = Versions.commit
+
+    def stop(*arguments):
+        if after_writing:
+            commit(*arguments)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(Versions, "commit", stop):
+        yield
