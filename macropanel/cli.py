@@ -22,6 +22,7 @@ from macropanel.sources import files
 from macropanel.sources.catalog import query_tables
 from macropanel.sources.datasets import write_dataset
 from macropanel.sources.tables import open_source, read_table, read_tables, stream_table, table_path
+from macropanel.sources.versions import Versions
 from macropanel.streaming.queries import LIVE_TABLES
 
 Arguments = argparse.Namespace
@@ -30,7 +31,7 @@ _OPTIONS = {
     "source": "the observations: a catalog table, or a Parquet path with a slash in it",
     "feed": "the updates: a catalog table or a Parquet path",
     "data": "a folder of input tables, each named <table>.parquet",
-    "out": "the folder to write to",
+    "out": "the output folder",
 }
 
 
@@ -73,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     for answering in (query, sql):
         answering.add_argument("--out", help="write the whole result here instead of showing its start")
     command(_list)
+    command(_unused, "out")
     return parser
 
 
@@ -141,6 +143,12 @@ def _list(_arguments: Arguments) -> None:
         print(f"{name:27}{query.__doc__}")
 
 
+def _unused(arguments: Arguments) -> None:
+    """List the superseded folders of an output folder, for a clean-up job to delete."""
+    for folder in Versions(_session(arguments), arguments.out).unused_folders():
+        print(folder)
+
+
 def _deliver(rows: DataFrame, out_dir: str | None, name: str) -> None:
     if out_dir:
         write_dataset(rows, out_dir, name)

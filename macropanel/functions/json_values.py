@@ -6,7 +6,7 @@ remembers how each value was written, so a field can be accepted only if it has
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,31 +17,33 @@ _DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_document(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON value, otherwise null.
+    """A document for ``content`` and ``member`` if ``text`` is one complete JSON value, else null.
 
     Spark stops reading after the first value and ignores what follows. The text is therefore
     parsed inside an array, followed by its own hash, which is the second element only if nothing
-    came between.
+    came between. Of members with the same name the last counts; Spark offers that only as a
+    session setting, which this turns on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%d]", seal)))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    # A one-element transform names the parsed value, so the text is parsed only once.
-    return F.transform(F.array(sealed), unseal)[0]
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    # Filtering a one-element array names the parsed value, so the text is parsed only once.
+    return F.get(F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal), 0)
 
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON object, otherwise null."""
+    """``parse_document`` for texts that have to be objects."""
     return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), parse_document(text))
 
 
+def content(document: Column, shape: str = "variant") -> Column:
+    """A document's whole value; null if it is not of ``shape``."""
+    return F.try_variant_get(document, "$[0]", shape)
+
+
 def member(document: Column, path: str, shape: str = "variant") -> Column:
     """The value at a dotted, case-sensitive ``path``; null if it is absent or not of ``shape``."""
-    return F.try_variant_get(document, f"$.{path}", shape)
+    return F.try_variant_get(document, f"$[0].{path}", shape)
 
 
 def array_length(document: Column, path: str) -> Column:

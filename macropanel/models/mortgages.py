@@ -34,17 +34,22 @@ def _real_costs(
     _lengths: np.ndarray, rates: np.ndarray, prices: np.ndarray, term: int, held: int
 ) -> list[np.ndarray]:
     ahead = sliding_window_view(np.pad(prices, ((0, held), (0, 0))), held + 1, axis=0)
-    loans = (rates > 0) & (ahead > 0).all(axis=2)
-    interest, paths = rates[loans] / 1200, ahead[loans]
+    costs = np.full(rates.shape, np.nan)
+    for start, loans in enumerate((rates > 0) & (ahead > 0).all(axis=2)):
+        payments = _real_payments(rates[start, loans] / 1200, ahead[start, loans], term)
+        costs[start, loans] = 1200 * _rate_of_return(payments)
+    return [costs]
+
+
+def _real_payments(interest: np.ndarray, prices: np.ndarray, term: int) -> np.ndarray:
+    """Per loan of one, the monthly payments in the first month's prices; the last clears the balance."""
 
     def annuity(months: int) -> np.ndarray:
         return -np.expm1(-months * np.log1p(interest)) / interest
 
-    payments = paths[:, :1] / paths[:, 1:] / annuity(term)[:, None]
-    payments[:, -1] *= 1 + annuity(term - held)
-    costs = np.full(rates.shape, np.nan)
-    costs[loans] = 1200 * _rate_of_return(payments)
-    return [costs]
+    payments = prices[:, :1] / prices[:, 1:] / annuity(term)[:, None]
+    payments[:, -1] *= 1 + annuity(term - payments.shape[1])
+    return payments
 
 
 def _rate_of_return(payments: np.ndarray) -> np.ndarray:
@@ -62,6 +67,6 @@ def _rate_of_return(payments: np.ndarray) -> np.ndarray:
         total = shares.sum(axis=1)
         step = (largest + np.log(total)) * total / (shares @ months)
         log_rate += step
-        if (np.abs(step) < 1e-11).all():
+        if (np.abs(step) < 1e-9).all():
             break
     return np.expm1(log_rate)

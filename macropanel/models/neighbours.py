@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import date_parameter, months_apart
+from macropanel.operators.lookups import lookup
 from macropanel.schemas import ENTITY
 from macropanel.scratch import materialize, materialize_measuring
 
@@ -76,7 +77,7 @@ def nearest_neighbours(
 
     others = F.filter("found", lambda peer: peer["peer_ids"] != F.col("entity_id"))
     return (
-        points.join(found, "vector")
+        lookup(points, found, ["vector"], "inner")
         .select("entity_id", F.posexplode(F.slice(others, 1, peers)).alias("position", "peer"))
         .select(
             "entity_id",

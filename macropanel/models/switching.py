@@ -1,7 +1,8 @@
 """Calm and turbulent spells of the real rate, as a hidden Markov model per entity (Hamilton, 1989).
 
 In both states the rate's monthly change follows a Student t distribution around zero; only the
-scale differs. The heavy tails keep a single mistyped figure from defining a state of its own.
+scale differs. So that mistyped figures do not define a state of their own, the tails are heavy and
+implausibly large changes count as unknown.
 """
 
 from __future__ import annotations
@@ -29,20 +30,23 @@ OUTPUTS = (
 )
 
 
-def regime_switching(metrics: DataFrame, iterations: int = 25) -> DataFrame:
+def regime_switching(metrics: DataFrame, iterations: int = 25, max_change: float = 10.0) -> DataFrame:
     """Each valid month's ``state`` and the probability, given the whole history, that it is turbulent.
 
     Every row repeats its entity's fitted model: the typical monthly change in each state, in
     percentage points, and the monthly odds of switching either way.
     """
-    model = functools.partial(_baum_welch, iterations=iterations)
+    model = functools.partial(_baum_welch, iterations=iterations, max_change=max_change)
     state = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return fit_histories(metrics, model, ["real_rate_10y"], OUTPUTS).withColumn("state", state)
 
 
-def _baum_welch(_lengths: np.ndarray, rates: np.ndarray, iterations: int) -> list[np.ndarray]:
+def _baum_welch(
+    _lengths: np.ndarray, rates: np.ndarray, iterations: int, max_change: float
+) -> list[np.ndarray]:
     changes = np.diff(rates, axis=0, prepend=np.nan)[..., None]
-    seen, squares = ~np.isnan(changes), np.nan_to_num(changes) ** 2
+    seen = np.abs(changes) <= max_change
+    squares = np.where(seen, changes, 0) ** 2
     typical = np.ma.median(np.ma.array(squares, mask=~seen), axis=0).filled(0) + _LEAST_SCALE**2
     variance = prior_variance = typical * [1.0, 6.0]
     odds = np.tile(_normalized(_PRIOR_MOVES), (rates.shape[1], 1, 1))

@@ -47,7 +47,8 @@ def with_running(
     ``block`` must never decrease along that order; neither it nor ``by`` may be null.
     """
     piece = [*by, "_block"]
-    blocked = rows.withColumn("_block", block)
+    # Without the repartition, rows that arrive partitioned by key alone would stay that way.
+    blocked = rows.withColumn("_block", block).repartition(*piece)
     totals = blocked.groupBy(*piece).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )

@@ -1,4 +1,4 @@
-"""Joins on time that give each row at most one partner, without pairing whole histories."""
+"""Joins that give each row at most one partner, without pairing whole histories."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def lookup(rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, most of which may share one key, to a ``table`` of one row per key.
+
+    Spark splits a hot key among tasks only if both sides come straight from the join's own shuffle.
+    A table that has just been grouped by the key would skip that shuffle, so it is dealt out anew.
+    """
+    return rows.join(table.hint("rebalance"), list(by), how)
+
+
 def asof_join(rows: DataFrame, history: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the other columns of the latest ``history`` row dated on or before it.
 

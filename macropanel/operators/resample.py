@@ -6,13 +6,14 @@ neither row order nor repeated rows matter. Each reduction combines rows before
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import month_start
-from macropanel.operators.filters import filter_valid
+from macropanel.operators.filters import filter_series, filter_valid
+from macropanel.operators.lookups import lookup
 
 
 def latest_quote(condition: Column | None = None) -> Column:
@@ -69,13 +70,20 @@ def pivot_last(
     return periods.withColumnRenamed("period", "date")
 
 
-def month_end_values(
-    observations: DataFrame, series: Mapping[str, str], by: Sequence[str]
-) -> DataFrame:
+def latest_quotes(quotes: DataFrame, columns: Iterable[str], by: Sequence[str]) -> DataFrame:
+    """Combine rows of ``pivot_last`` that were taken from different parts of the observations."""
+    return quotes.groupBy(*by, "date").agg(*(F.max(name).alias(name) for name in columns))
+
+
+def quoted_values(quotes: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Keep only the value of each ``(date, value)`` in ``columns``."""
+    return quotes.withColumns({name: F.col(name)["value"] for name in columns})
+
+
+def month_end_values(observations: DataFrame, series: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """One row per month in which any of ``series`` is observed, with each one's last value."""
-    taken = observations.where(F.col("series_id").isin(list(series)) & F.col("date").isNotNull())
-    quotes = pivot_last(taken, series, month_start("date"), by)
-    return quotes.withColumns({name: F.col(name)["value"] for name in series.values()})
+    taken = filter_valid(filter_series(observations, series), not_null=["date"])
+    return quoted_values(pivot_last(taken, series, month_start("date"), by), series.values())
 
 
 def period_last_value(observations: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -86,7 +94,7 @@ def period_last_value(observations: DataFrame, by: Sequence[str]) -> DataFrame:
     months = resample_last(observations, by)
     return (
         observations.withColumn("month", month_start("date"))
-        .join(months, [*by, "series_id", "month"], "left")
+        .transform(lookup, months, [*by, "series_id", "month"])
         .select(*observations.columns, "month_value")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.addresses import is_address, is_public_address
 from macropanel.functions.urls import is_web_url, landing_name, tidy_url, url_host
 from macropanel.operators.filters import compute_once
+from macropanel.operators.lookups import lookup
 from macropanel.scratch import materialize
 from macropanel.sources.datasets import Dataset, write_datasets
 from macropanel.sources.tables import Location
@@ -42,7 +43,7 @@ def screen_urls(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     return (
         requests.withColumn("is_web", is_web_url(url))
         .transform(compute_once, "host", F.when(F.col("is_web"), url_host(url)))
-        .join(hosts, "host", "left")
+        .transform(lookup, hosts, ["host"])
         .withColumn("public", own_or_resolved)
         .select(*requests.columns, "host", verdict.alias("verdict"))
     )

@@ -17,9 +17,9 @@ def reconcile(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """
     copies = materialize(daily_values(fetched, ENTITY), "fetched")
     spans = copies.groupBy(*ENTITY_SERIES).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    in_span = stored.join(spans, list(ENTITY_SERIES)).where(
-        F.col("date").between(F.col("first"), F.col("last"))
-    )
+    in_span = [F.col(f"stored.{name}") == F.col(f"span.{name}") for name in ENTITY_SERIES]
+    in_span.append(F.col("date").between(F.col("first"), F.col("last")))
+    originals = daily_values(stored, ENTITY).alias("stored").join(spans.alias("span"), in_span, "left_semi")
 
     def side(days: DataFrame, name: str) -> DataFrame:
         # A struct tells a null value from a missing row, and two structs of null are equal.
@@ -28,7 +28,7 @@ def reconcile(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     copy, original = F.col("copy"), F.col("original")
     return (
         side(copies, "copy")
-        .join(side(daily_values(in_span, ENTITY), "original"), list(OBSERVATION_KEY), "full")
+        .join(side(originals, "original"), list(OBSERVATION_KEY), "full")
         .groupBy(*ENTITY_SERIES)
         .agg(
             F.count_if(copy == original).alias("matching"),

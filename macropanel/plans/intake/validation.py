@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.reshape import repeat_rows
 from macropanel.schemas import OBSERVATION_KEY, OBSERVATIONS, require_schema
-from macropanel.scratch import cached
+from macropanel.scratch import materialize
 from macropanel.sources.datasets import Dataset, write_datasets
 from macropanel.sources.tables import Location
 
@@ -33,46 +33,48 @@ def validate_observations(
 
     Raises ``ValueError`` before any work if the input lacks the observation schema.
     """
-    counted = require_schema(observations, OBSERVATIONS).groupBy(*OBSERVATIONS.names).count()
-    with cached(_with_own_faults(counted, catalog, entities)) as quotes:
-        winners = (
-            quotes.where(F.col("reason").isNull())
-            .groupBy(*OBSERVATION_KEY)
-            .agg(F.max("value").alias("value"), (F.count("*") > 1).alias("contested"))
-        )
-        written = write_datasets(
-            {"clean": winners.select(*OBSERVATIONS.names), "quarantine": _rejected(quotes, winners)},
-            out_dir,
-        )
-    quarantine = written["quarantine"].read(observations.sparkSession)
-    by_reason = dict(quarantine.groupBy("reason").count().collect())
+    rows = require_schema(observations, OBSERVATIONS)
+    keys = materialize(
+        rows.groupBy(*OBSERVATION_KEY)
+        .agg(F.max("value").alias("best"), F.count("*").alias("quotes"))
+        .join(catalog.select("series_id", "unit"), "series_id", "left")
+        .join(entities.select("entity_id", F.lit(True).alias("registered")), "entity_id", "left"),
+        "keys",
+    )
+    sound = _own_fault(F.col("best")).isNull()
+    clean = keys.where(sound).withColumnRenamed("best", "value").select(*rows.columns)
+    quarantine = _rejected(rows, keys.where(~sound | (F.col("quotes") > 1)))
+    written = write_datasets({"clean": clean, "quarantine": quarantine}, out_dir)
+
+    by_reason = dict(written["quarantine"].read(rows.sparkSession).groupBy("reason").count().collect())
     log.info("rejected rows by reason: %s", by_reason)
     return Validation(written["clean"], written["quarantine"], by_reason)
 
 
-def _with_own_faults(quotes: DataFrame, catalog: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add the first ``reason`` against a row that does not depend on other rows."""
-    reason = (
+def _own_fault(value: Column) -> Column:
+    """The first reason against a row that does not depend on other rows."""
+    return (
         F.when(F.col("date").isNull(), "no_date")
         .when(F.col("unit").isNull(), "unknown_series")
         .when(F.col("registered").isNull(), "unknown_entity")
-        .when(F.col("value").isNull(), "no_value")
-        .when((F.col("unit") == "index") & (F.col("value") <= 0), "not_positive")
-    )
-    return (
-        quotes.join(catalog.select("series_id", "unit"), "series_id", "left")
-        .join(entities.select("entity_id", F.lit(True).alias("registered")), "entity_id", "left")
-        .select(*quotes.columns, reason.alias("reason"))
+        .when(value.isNull(), "no_value")
+        .when((F.col("unit") == "index") & (value <= 0), "not_positive")
     )
 
 
-def _rejected(quotes: DataFrame, winners: DataFrame) -> DataFrame:
-    """All copies of faulty and beaten quotes, and all but one of each winning quote."""
-    best = winners.where("contested").select(*OBSERVATION_KEY, F.col("value").alias("best"))
-    fault = F.coalesce("reason", F.when(F.col("value") < F.col("best"), "superseded"))
-    judged = quotes.join(best, list(OBSERVATION_KEY), "left").select(
-        *OBSERVATIONS.names,
-        F.coalesce(fault, F.lit("repeat")).alias("reason"),
-        (F.col("count") - fault.isNull().cast("int")).alias("copies"),
+def _rejected(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Of the suspect keys' rows, all faulty and beaten ones, and all but one copy of each winner.
+
+    Copies are counted and repeated instead of numbered, which would gather them in one task.
+    """
+    key = F.struct(*OBSERVATION_KEY)
+    fault = F.coalesce(_own_fault(F.col("value")), F.when(F.col("value") < F.col("best"), "superseded"))
+    judged = (
+        # Structs are equal also where both hold a null.
+        rows.withColumn("key", key)
+        .join(suspects.withColumn("key", key).drop(*OBSERVATION_KEY), "key")
+        .groupBy(*rows.columns, F.coalesce(fault, F.lit("repeat")).alias("reason"))
+        .count()
     )
-    return repeat_rows(judged, "copies")
+    kept = (F.col("reason") == "repeat").cast("int")
+    return repeat_rows(judged.withColumn("count", F.col("count") - kept), "count")

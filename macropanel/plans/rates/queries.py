@@ -34,6 +34,11 @@ def savings_real_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return savers.savings_real_value(monthly_panel(spark, data_dir))
 
 
+def spliced_deposit_vs_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest mortgage and deposit yields, with the discontinued deposit series continued."""
+    return savers.spliced_deposit_vs_loan(*read_tables(spark, data_dir, "observations", "series_catalog"))
+
+
 def real_rate_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entities ranked by real rate in every month."""
     return peers.real_rate_rankings(real_rate_metrics(spark, data_dir))

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from macropanel.functions.dates import month_number
 from macropanel.functions.rates import percent_change
 from macropanel.operators.spine import in_order, so_far
-from macropanel.schemas import ENTITY
+from macropanel.plans.report.panel import valid_months
+from macropanel.plans.report.summaries import deposit_vs_loan
+from macropanel.plans.series.calendars import continue_series
+from macropanel.schemas import DEPOSIT_YIELD, ENTITY
 
 
 def negative_rate_episodes(metrics: DataFrame) -> DataFrame:
@@ -52,3 +55,8 @@ def savings_real_value(panel: DataFrame, deposit: float = 100.0) -> DataFrame:
         .withColumn("drawdown_pct", percent_change(F.col("real_balance"), F.col("peak")))
         .select(*ENTITY, "date", "nominal_balance", "real_balance", "drawdown_pct")
     )
+
+
+def spliced_deposit_vs_loan(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The report's product yields, with the deposit yield continued by its successors and not carried."""
+    return deposit_vs_loan(valid_months(continue_series(observations, catalog, DEPOSIT_YIELD)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.dates import date_parameter
 from macropanel.functions.rates import percent_change, rate_spread
 from macropanel.operators.filters import filter_series, filter_since, filter_valid
-from macropanel.operators.resample import month_end_values
+from macropanel.operators.resample import month_end_values, quoted_values
 from macropanel.operators.spine import fill_calendar, lag_periods
 from macropanel.schemas import DEFAULT_START, ENTITY, REPORT_SERIES
 
@@ -70,3 +70,8 @@ def valid_months(
 ) -> DataFrame:
     """``real_rate_metrics`` straight from observations, partitioned by ``by``."""
     return real_rate_metrics(monthly_panel(observations, by, start_date), by)
+
+
+def valid_months_of_quotes(quotes: DataFrame, by: Sequence[str] = ENTITY) -> DataFrame:
+    """``valid_months`` from the report's input, already reduced to months by ``pivot_last``."""
+    return real_rate_metrics(fill_calendar(quoted_values(quotes, REPORT_SERIES.values()), by), by)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.functions.dates import date_parameter
 from macropanel.plans.report.panel import valid_months
-from macropanel.plans.report.summaries import report_tables
+from macropanel.plans.report.summaries import DATASETS, report_tables
 from macropanel.schemas import DEFAULT_START, ENTITY
 from macropanel.scratch import cached
-from macropanel.sources.datasets import Dataset, write_datasets
+from macropanel.sources.datasets import Dataset, current_datasets, write_datasets
 from macropanel.sources.tables import Location, Source, describe_source, open_source
 from macropanel.sources.versions import Versions
 
@@ -28,10 +28,9 @@ UNPUBLISHED_COLUMNS = ("cpiaucsl", "fedfunds", "cpi_lag_12")
 class Report:
     """One complete run: what it read, with which parameters, and the datasets it wrote."""
 
-    version: int
-    inputs: Sequence[str]
+    inputs: tuple[str, ...]
     start_date: dt.date
-    by: Sequence[str]
+    by: tuple[str, ...]
     datasets: Mapping[str, Dataset]
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
@@ -52,49 +51,33 @@ def publish_report(
     start = date_parameter(start_date)
     months = valid_months(open_source(spark, source), by, start).drop(*UNPUBLISHED_COLUMNS)
     with cached(months) as metrics:
-        tables = report_tables(metrics, by)
-        return commit_report(spark, tables, out_dir, [describe_source(source)], start, by)
+        return write_report(report_tables(metrics, by), out_dir, [source], start, by)
 
 
-def commit_report(
-    spark: SparkSession,
+def write_report(
     tables: Mapping[str, DataFrame],
     out_dir: Location,
-    inputs: Sequence[str],
+    sources: Sequence[Source],
     start_date: dt.date,
     by: Sequence[str],
 ) -> Report:
     """Write ``tables``, and only then mark the run complete, which replaces the earlier report."""
-    versions = Versions(spark, out_dir)
-    number = versions.latest()[0] + 1
-    folder = versions.new_folder(number)
-    datasets = write_datasets(tables, f"{out_dir}/{folder}")
-    record = {
-        "inputs": list(inputs),
-        "start_date": start_date.isoformat(),
-        "by": list(by),
-        "outputs": {
-            name: {"path": f"{folder}/{name}", "schema": dataset.schema, "rows": dataset.row_count}
-            for name, dataset in datasets.items()
-        },
-    }
-    versions.commit(number, record)
-    log.info("report %d complete: %s -> %s/%s", number, ", ".join(inputs), out_dir, folder)
-    return _report(out_dir, number, record)
+    inputs = tuple(map(describe_source, sources))
+    run = {"inputs": inputs, "start_date": start_date.isoformat(), "by": by}
+    datasets = write_datasets(tables, out_dir, report=run)
+    log.info("report complete: %s -> %s in %s", ", ".join(inputs), ", ".join(datasets), out_dir)
+    return Report(inputs, start_date, tuple(by), datasets)
 
 
 def current_report(spark: SparkSession, out_dir: Location) -> Report:
     """The latest complete report in ``out_dir``; raises ``FileNotFoundError`` if there is none."""
-    number, record = Versions(spark, out_dir).latest()
-    if not number:
+    versions = Versions(spark, out_dir)
+    if "report" not in versions.record:
         raise FileNotFoundError(f"no report has been completed at {out_dir}")
-    return _report(out_dir, number, record)
-
-
-def _report(out_dir: Location, number: int, record: dict) -> Report:
-    datasets = {
-        name: Dataset(f"{out_dir}/{output['path']}", output["schema"], output["rows"])
-        for name, output in record["outputs"].items()
-    }
-    start_date = date_parameter(record["start_date"])
-    return Report(number, tuple(record["inputs"]), start_date, tuple(record["by"]), datasets)
+    run, datasets = versions.record["report"], current_datasets(versions)
+    return Report(
+        inputs=tuple(run["inputs"]),
+        start_date=date_parameter(run["start_date"]),
+        by=tuple(run["by"]),
+        datasets={name: datasets[name] for name in DATASETS},
+    )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.plans.report import dashboard, panel, publish, requests, summaries
+from macropanel.plans.report import dashboard, panel, provenance, publish, requests, summaries
 from macropanel.schemas import ENTITY
 from macropanel.scratch import new_folder
 from macropanel.sources.datasets import write_dataset
@@ -60,6 +60,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.kpi_summary(summaries.kpis(real_rate_metrics(spark, data_dir)))
 
 
+def headline_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each input of the headline figures was really observed."""
+    return provenance.headline_provenance(read_table(spark, data_dir, "observations"))
+
+
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report for every entity, read back from its four datasets."""
     return dashboard.stacked(_publish_all(spark, table_path(data_dir, "observations")))

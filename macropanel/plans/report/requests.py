@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.dates import iso_date, month_start
+from macropanel.functions.dates import iso_date
 from macropanel.operators.lookups import interval_join
 from macropanel.operators.recency import recency_rank
-from macropanel.operators.resample import pivot_last
-from macropanel.operators.spine import fill_calendar, lag_periods
-from macropanel.plans.report.panel import MONTHS_PER_YEAR, real_rate_metrics, report_input
+from macropanel.plans.report.provenance import traced_months
 from macropanel.plans.report.summaries import TREND_MONTHS
-from macropanel.schemas import DEFAULT_START, ENTITY, REPORT_SERIES
+from macropanel.schemas import DEFAULT_START, ENTITY
 
 
 def answer_requests(runs: DataFrame, observations: DataFrame) -> DataFrame:
@@ -47,33 +45,15 @@ def answer_requests(runs: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def _months_with_latest_start(observations: DataFrame) -> DataFrame:
-    """The valid months, each with the ``latest_start`` date that would keep it valid."""
-    quotes = pivot_last(report_input(observations), REPORT_SERIES, month_start("date"), ENTITY)
-    panel = fill_calendar(
-        quotes.select(
-            *ENTITY,
-            "date",
-            *(F.col(f"{name}.value").alias(name) for name in REPORT_SERIES.values()),
-            *(
-                F.when(F.col(f"{name}.value").isNotNull(), F.col(f"{name}.date")).alias(observed)
-                for name, observed in (("dgs10", "yield_date"), ("cpiaucsl", "price_date"))
-            ),
-        ),
-        ENTITY,
-    )
-    metrics = real_rate_metrics(lag_periods(panel, "price_date", MONTHS_PER_YEAR, "base_date", ENTITY))
-    return metrics.withColumn("latest_start", F.least("yield_date", "base_date"))
-
-
 def _answers_by_start(observations: DataFrame) -> DataFrame:
     """Per entity, the report's figures for each range of start dates that gives a valid month."""
+    months = traced_months(observations).withColumn("latest_start", F.least("yield_date", "base_date"))
     newest_first = Window.partitionBy(*ENTITY).orderBy(F.desc("date"))
     from_here_on = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rate, band = F.col("real_rate_10y"), F.ceil(F.col("recency") / TREND_MONTHS)
     recent, prior = (F.avg(F.when(band == number, rate)).over(from_here_on) for number in (1, 2))
     drops_previous_month = F.date_add(F.lead("latest_start").over(newest_first), 1)
-    return recency_rank(_months_with_latest_start(observations), "real_rate_10y", ENTITY).select(
+    return recency_rank(months, "real_rate_10y", ENTITY).select(
         *ENTITY,
         F.coalesce(drops_previous_month, F.lit(DEFAULT_START)).alias("valid_from"),
         F.col("latest_start").alias("valid_through"),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import month_start, seconds_apart, time_slot
 from macropanel.operators.blocked import count_before, max_before, min_after, with_running
-from macropanel.operators.resample import daily_values, latest_quote
+from macropanel.operators.resample import daily_values, latest_quotes, pivot_last
 from macropanel.operators.spine import in_order
-from macropanel.plans.report.panel import report_input, valid_months
+from macropanel.plans.report.panel import report_input, valid_months_of_quotes
 from macropanel.plans.report.summaries import kpis
 from macropanel.plans.revisions.merge import RELEASE_COLUMNS
-from macropanel.schemas import ENTITY, ENTITY_SERIES, OBSERVATION_KEY
+from macropanel.schemas import ENTITY, OBSERVATION_KEY, REPORT_SERIES
 from macropanel.scratch import materialize
 
 SECONDS_PER_DAY = 86_400
@@ -113,7 +113,8 @@ def real_rate_as_known(observations: DataFrame, updates: DataFrame) -> DataFrame
         .where(F.col("known_from").isNull() | (F.col("known_from") <= cutoff))
         .where(F.col("known_until").isNull() | (cutoff < F.col("known_until")))
     )
-    return kpis(valid_months(as_known, by), by).select(
+    metrics = valid_months_of_quotes(latest_quotes(as_known, REPORT_SERIES.values(), by), by)
+    return kpis(metrics, by).select(
         "cutoff",
         "entity_id",
         "last_observation_date",
@@ -133,9 +134,5 @@ def _monthly_candidates(observations: DataFrame, updates: DataFrame) -> DataFram
     )
     replaced = updates.groupBy(*OBSERVATION_KEY).agg(F.min("known_from").alias("known_until"))
     snapshot = daily_values(observations, ENTITY).join(replaced, list(OBSERVATION_KEY), "left")
-    return (
-        versions.unionByName(snapshot, allowMissingColumns=True)
-        .groupBy(*ENTITY_SERIES, month_start("date"), "known_from", "known_until")
-        .agg(latest_quote().alias("last"))
-        .select(*ENTITY_SERIES, "last.*", "known_from", "known_until")
-    )
+    known = versions.unionByName(snapshot, allowMissingColumns=True)
+    return pivot_last(known, REPORT_SERIES, month_start("date"), [*ENTITY, "known_from", "known_until"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.resample import daily_values
 from macropanel.schemas import ENTITY, OBSERVATION_KEY
-from macropanel.sources.merged_table import MergedTable
+from macropanel.sources.merged_table import Folding, MergedTable
 from macropanel.sources.tables import Location
 
 # In order of precedence. A snapshot row has nulls in the first two, so any update beats it.
@@ -44,7 +44,7 @@ class ObservationStore:
     """
 
     def __init__(self, spark: SparkSession, root: Location):
-        self._table = MergedTable(spark, root, "year(date)", newest_releases)
+        self._table = MergedTable(spark, root, "year(date)", Folding(OBSERVATION_KEY, newest_releases))
 
     def create(self, observations: DataFrame) -> None:
         """Store the snapshot, unless an earlier run already has."""
@@ -60,8 +60,8 @@ class ObservationStore:
         self._table.replace((), snapshot)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply ``updates``, leaving the years they do not touch alone."""
-        self._table.merge(newest_releases(updates))
+        """Apply ``updates``, at a cost that follows their size and not the store's."""
+        self._table.merge(updates)
 
     def read(self) -> DataFrame:
         """The current observations, each with the ``update_id`` that set it, if any."""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.plans.report.panel import report_input, valid_months
-from macropanel.plans.report.publish import UNPUBLISHED_COLUMNS, Report, commit_report, current_report
+from macropanel.plans.report.publish import UNPUBLISHED_COLUMNS, Report, current_report, write_report
 from macropanel.plans.report.summaries import fisher_gap, report_tables
 from macropanel.plans.revisions.merge import apply_updates
 from macropanel.schemas import ENTITY
 from macropanel.scratch import cached, materialize
-from macropanel.sources.tables import Location, Source, describe_source, open_source
+from macropanel.sources.tables import Location, Source, open_source
 
 
 def refresh_report(spark: SparkSession, source: Source, feed: Source, out_dir: Location) -> Report:
@@ -27,8 +27,9 @@ def refresh_report(spark: SparkSession, source: Source, feed: Source, out_dir: L
 
     updates = report_input(open_source(spark, feed), earlier.start_date)
     touched = materialize(updates.select(*ENTITY).distinct(), "touched")
-    observations = open_source(spark, source).join(touched, "entity_id", "left_semi")
-    months = valid_months(apply_updates(observations, updates), ENTITY, earlier.start_date)
+    updated = apply_updates(open_source(spark, source), updates)
+    # Spark moves this join down to the scan if few entities are touched, and else runs it on daily values.
+    months = valid_months(updated.join(touched, "entity_id", "left_semi"), ENTITY, earlier.start_date)
 
     with cached(months.drop(*UNPUBLISHED_COLUMNS)) as metrics:
         recomputed = report_tables(metrics)
@@ -37,8 +38,7 @@ def refresh_report(spark: SparkSession, source: Source, feed: Source, out_dir: L
             for name, rows in earlier.read(spark).items()
         }
         tables["fisher_gap"] = fisher_gap(tables["fisher_gap"].repartition(*ENTITY))
-        inputs = [describe_source(source), describe_source(feed)]
-        return commit_report(spark, tables, out_dir, inputs, earlier.start_date, ENTITY)
+        return write_report(tables, out_dir, [source, feed], earlier.start_date, ENTITY)
 
 
 def changed_months(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import iso_timestamp, whole_seconds_apart
 from macropanel.functions.json_values import as_bare_integer, as_string, member, parse_object
+from macropanel.operators.blocked import min_after, with_running
 from macropanel.operators.filters import compute_once
 from macropanel.operators.ranking import with_median
 from macropanel.sources.json_records import RESPONSE_ROW_CAP
 
 LINE_KEY = ("run_id", "line_no")
+_LINES_PER_BLOCK = 100_000
 
 # The message logged after a load: working table, seconds, rows and transport.
 LOAD_MESSAGE = (
@@ -103,3 +105,50 @@ def load_timings(logs: DataFrame) -> DataFrame:
             F.max("seconds").alias("max_seconds"),
         )
     )
+
+
+def step_timings(logs: DataFrame) -> DataFrame:
+    """Per progress percentage, how long runs stayed at it and how many got no further.
+
+    A step lasts until its run's next progress or its completion. Events without a readable time are ignored.
+    """
+    marks = (
+        parse_lines(logs)
+        .select(*LINE_KEY, "progress.pct", "finished", "logged_at")
+        .where(F.col("logged_at").isNotNull() & (F.col("pct").isNotNull() | F.col("finished")))
+        .distinct()
+    )
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    following = min_after(F.struct("line_no", "logged_at"))
+    seconds = whole_seconds_apart(F.col("next.logged_at"), F.col("logged_at"))
+    tally = (
+        with_running(marks, ["run_id"], ["line_no"], block, next=following)
+        .where(F.col("pct").isNotNull())
+        .groupBy("pct", seconds.alias("seconds"), seconds.isNull().alias("stalled"))
+        .count()
+    )
+    return (
+        with_median(tally, "seconds", "count", ["pct", "stalled"])
+        .groupBy("pct")
+        .agg(
+            F.sum("count").alias("step_count"),
+            F.sum(F.col("count") * F.col("stalled").cast("int")).alias("stalled_count"),
+            F.max("median").alias("median_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )
+
+
+def run_lineage(logs: DataFrame) -> DataFrame:
+    """Each ``name`` that a run reported in the ``role`` of 'input' or 'output'."""
+    event = F.col("event")
+    read, made = (member(event, f"data.lineage.{side}", "array<variant>") for side in ("inputs", "outputs"))
+    roles = F.create_map(F.lit("input"), read, F.lit("output"), made)
+    return (
+        compute_once(logs, "event", parse_object(F.col("line_text")))
+        .where(as_string(member(event, "type")) == "payload")
+        .select("run_id", F.explode(roles).alias("role", "names"))
+        .select("run_id", "role", F.explode(F.transform("names", as_string)).alias("name"))
+        .dropna()
+        .distinct()
+    )

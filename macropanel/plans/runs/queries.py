@@ -16,3 +16,13 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged load times and sizes, with the empty and capped loads counted."""
     return logs.load_timings(read_table(spark, data_dir, "run_logs"))
+
+
+def run_step_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each step of a run takes, and at which steps runs stall."""
+    return logs.step_timings(read_table(spark, data_dir, "run_logs"))
+
+
+def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs and outputs that each run reported, for finding what a bad table has reached."""
+    return logs.run_lineage(read_table(spark, data_dir, "run_logs"))

@@ -12,7 +12,7 @@ WITH lines AS (
               json_extract(event, '$.message')) AS message_cell
     FROM lines
 )
-SELECT run_id, line_no, event IS NOT NULL AS is_event, type,
+SELECT run_id, line_no, event, event IS NOT NULL AS is_event, type,
        if(json_type(pct_cell) IN ('BIGINT', 'UBIGINT'), try_cast(pct_cell AS INTEGER), NULL) AS pct,
        if(json_type(message_cell) = 'VARCHAR', message_cell ->> '$', NULL) AS message,
        if(regexp_full_match(event ->> '$.ts', '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),

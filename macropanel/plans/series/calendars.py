@@ -74,7 +74,20 @@ def series_families(catalog: DataFrame) -> DataFrame:
 
 def splice_successors(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """One monthly series per family, each month taken from the newest member that has it."""
+    return _splice(observations, series_families(catalog))
+
+
+def continue_series(observations: DataFrame, catalog: DataFrame, series_id: str) -> DataFrame:
+    """The observations with ``series_id`` replaced by its family's spliced months, if it has a family."""
     families = series_families(catalog)
+    own_row = families.where(F.col("series_id") == series_id)
+    spliced = _splice(observations, families.join(own_row, "family_id", "left_semi")).select(
+        *ENTITY, F.col("month").alias("date"), F.lit(series_id).alias("series_id"), "value"
+    )
+    return spliced.unionByName(observations.join(own_row, "series_id", "left_anti"))
+
+
+def _splice(observations: DataFrame, families: DataFrame) -> DataFrame:
     newest = F.min(F.struct("links", "series_id", "value"))
     return (
         monthly_values(filter_catalogued(observations, families), ENTITY)

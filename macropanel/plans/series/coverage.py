@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from macropanel.operators.filters import filter_valid
@@ -38,6 +38,11 @@ def coverage_counts(observations: DataFrame, precision: int = 14) -> DataFrame:
     levels = [["series_id", "calendar_year"], ["series_id"]]
     return yearly.groupingSets(levels, *levels[0]).agg(
         F.sum("rows").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("entities")).alias("entity_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("entity_days")).alias("entity_day_count"),
+        _estimate(F.hll_union_agg("entities")).alias("entity_count"),
+        _estimate(F.hll_union_agg("entity_days")).alias("entity_day_count"),
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that has never been merged estimates from the order of its rows, so all are merged once."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -79,10 +80,19 @@ def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFram
     return spark.sql(sql)
 
 
-def create_table(rows: DataFrame, table: str, location: Location | None = None) -> None:
-    """Create a Parquet catalog table from ``rows``, replacing any earlier table of that name."""
-    options = {"path": absolute(rows.sparkSession, str(location))} if location else {}
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", **options)
+def create_table(rows: DataFrame, table: str, out_dir: Location) -> None:
+    """Create a catalog table from ``rows``, in a new folder of ``out_dir``.
+
+    It takes the name of any earlier external table, whose files stay. A managed table is refused,
+    because dropping it would delete its data.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    path = absolute(spark, f"{out_dir}/table-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
+    spark.catalog.createTable(table, path=path, source="parquet", schema=rows.schema.toNullable())
 
 
 def insert_rows(rows: DataFrame, table: str) -> None:

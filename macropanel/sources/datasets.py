@@ -1,4 +1,8 @@
-"""Named Parquet datasets."""
+"""Named Parquet datasets in an output folder.
+
+Datasets that are written together replace the earlier ones of their names together, and only once
+all are complete. Datasets of other names stay as they are.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,15 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.sources.tables import Location
+from macropanel.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -28,33 +34,67 @@ class Dataset:
     row_count: int
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        paths = [self.path] if self.row_count else []
+        return spark.read.schema(self.schema).parquet(*paths)
+
+
+def write_dataset(rows: DataFrame, out_dir: Location, name: str, partition_by: Sequence[str] = ()) -> Dataset:
+    return write_datasets({name: rows}, out_dir, partition_by)[name]
 
 
-def write_dataset(
-    rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()
-) -> Dataset:
-    """Write ``rows`` to ``<folder>/<name>`` in place of any earlier dataset of that name.
+def write_datasets(
+    tables: Mapping[str, DataFrame], out_dir: Location, partition_by: Sequence[str] = (), **details: Any
+) -> dict[str, Dataset]:
+    """Write ``tables`` and make them current, with ``details`` kept in the version's record.
 
-    Rows are counted as they are written, so the count costs no second pass.
+    They are written as concurrent jobs, so that small ones do not leave the cluster idle.
     """
-    if not re.fullmatch(PLAIN_NAME, name):
-        raise ValueError(f"not a plain dataset name: {name!r}")
-    path, written = f"{folder}/{name}", Observation()
-    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    dataset = Dataset(path, rows.schema.toDDL(), written.get["rows"])
-    log.info("wrote %s: %d rows at %s", name, dataset.row_count, path)
-    return dataset
-
-
-def write_datasets(tables: Mapping[str, DataFrame], folder: Location) -> dict[str, Dataset]:
-    """Write several datasets as concurrent jobs, so that small ones do not leave the cluster idle."""
+    if refused := [name for name in tables if not re.fullmatch(PLAIN_NAME, name)]:
+        raise ValueError(f"not plain dataset names: {refused}")
+    spark = next(iter(tables.values())).sparkSession
+    versions, write = Versions(spark, out_dir), inheritable_thread_target(spark)
+    folder = f"{versions.root}/{versions.new_folder()}"
     with ThreadPoolExecutor() as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(write_dataset), rows, folder, name
-            )
+        jobs = {
+            name: pool.submit(write(_write_counted), rows, f"{folder}/{name}", partition_by)
             for name, rows in tables.items()
         }
-        return {name: write.result() for name, write in writes.items()}
+    written = {name: job.result() for name, job in jobs.items()}
+    commit_datasets(versions, written, **details)
+    return written
+
+
+def _write_counted(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Dataset:
+    """Rows are counted as they are written, so the count costs no second pass."""
+    observation = Observation()
+    counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+    counted.write.parquet(path, partitionBy=list(partition_by) or None)
+    return Dataset(path, rows.schema.toDDL(), observation.get["rows"])
+
+
+def commit_datasets(versions: Versions, written: Mapping[str, Dataset], **details: Any) -> None:
+    """Make datasets current that have been written into a new folder of ``versions``."""
+    entries = versions.record.get("datasets", {}) | {
+        name: asdict(dataset) | {"path": dataset.path.removeprefix(f"{versions.root}/")}
+        for name, dataset in written.items()
+    }
+    folders = (entry["path"].split("/")[0] for entry in entries.values())
+    versions.commit(folders, **details, datasets=entries)
+    for name, dataset in written.items():
+        log.info("wrote %s: %d rows at %s", name, dataset.row_count, dataset.path)
+
+
+def current_datasets(versions: Versions) -> dict[str, Dataset]:
+    """The datasets of an output folder's latest version, by name."""
+    return {
+        name: Dataset(**entry | {"path": f"{versions.root}/{entry['path']}"})
+        for name, entry in versions.record.get("datasets", {}).items()
+    }
+
+
+def read_dataset(spark: SparkSession, out_dir: Location, name: str) -> DataFrame:
+    """The current dataset ``name``; raises ``FileNotFoundError`` if none has been completed."""
+    datasets = current_datasets(Versions(spark, out_dir))
+    if name not in datasets:
+        raise FileNotFoundError(f"no dataset {name!r} has been completed at {out_dir}")
+    return datasets[name].read(spark)

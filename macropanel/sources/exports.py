@@ -11,11 +11,9 @@ from macropanel.sources.datasets import Dataset, write_dataset
 from macropanel.sources.tables import Location
 
 
-def build_ledger(
-    observations: DataFrame, updates: DataFrame, table: str, location: Location | None = None
-) -> None:
+def build_ledger(observations: DataFrame, updates: DataFrame, table: str, out_dir: Location) -> None:
     """Create a catalog table of every value ever delivered: the snapshot, then the feed."""
-    create_table(observations.withColumn("origin", F.lit("snapshot")), table, location)
+    create_table(observations.withColumn("origin", F.lit("snapshot")), table, out_dir)
     released = updates.where(~F.col("withdrawn")).select("update_id", *OBSERVATIONS.names).distinct()
     insert_rows(released.withColumn("origin", F.lit("feed")), table)
 

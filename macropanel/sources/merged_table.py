@@ -1,11 +1,12 @@
-"""A stored table that changes can be merged into without rewriting all of it."""
+"""A keyed table that changes are merged into without rewriting what is already stored."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.sources import files
@@ -16,101 +17,126 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class Layer(NamedTuple):
-    """A folder of a partition's rows, and how many writes have been folded into it."""
+    """What one write added to a partition."""
 
     folder: str
-    writes: int
+    size: int
 
 
-class MergedTable:
+Layers = Mapping[str, Sequence[Layer]]
+
+
+@dataclass(frozen=True)
+class Folding:
+    """``fold`` reduces any rows, in any order, to one per ``key``, whose columns are never null."""
+
+    key: Sequence[str]
+    fold: Transform
+
+
+class PartitionedTable:
     """Parquet rows under ``root``. Every change becomes visible all at once, or not at all.
 
-    ``partition`` is a SQL expression that gives a row's key one of a modest number of integers, such
-    as its year; an existing table keeps the one it was created with. ``fold`` reduces any mix of
-    rows to one per key, whatever their order, and is needed only by a table that is merged into.
+    ``partition`` is a SQL expression that gives each row one of a modest number of integers, such as
+    its year. An existing table keeps the one it was created with.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: Location, partition: str, fold: Transform | None = None
-    ):
-        self._spark, self._root, self._fold = spark, root, fold
-        self._versions = Versions(spark, root)
-        self._version, record = self._versions.latest()
-        self._partition = record.get("partition", partition)
-        self._schema = record.get("schema")
-        self._batch_id = record.get("batch_id", -1)
-        self._layers = {
-            name: [Layer(*layer) for layer in layers]
-            for name, layers in record.get("layers", {}).items()
-        }
+    def __init__(self, spark: SparkSession, root: Location, partition: str):
+        self._spark, self._versions = spark, Versions(spark, root)
+        self._partition = self._versions.record.get("partition", partition)
 
     @property
     def exists(self) -> bool:
-        return self._version > 0
-
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, as after a stop and a replay."""
-        return batch_id <= self._batch_id
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        return {f"part={row.part}" for row in rows.select(self._part()).distinct().collect()}
+        return self._versions.number > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in ``partitions``."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been completed at {self._root}")
-        whole, layered = {}, {}
-        for name, layers in self._layers.items():
-            if partitions is None or name in partitions:
-                (whole if len(layers) == 1 else layered)[name] = layers
-        rows = self._scan(whole)
-        return rows.unionByName(self._fold(self._scan(layered))) if layered else rows
-
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int = -1) -> None:
+        return self._scan(self._layers(partitions))
+
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, creating the table if need be."""
-        kept = {name: layers for name, layers in self._layers.items() if name not in partitions}
-        self._write(rows, kept, {}, batch_id)
+        self._write(rows, {name: layers for name, layers in self._layers().items() if name not in partitions})
 
-    def merge(self, changes: DataFrame, batch_id: int = -1) -> None:
-        """Merge in ``changes``, which have been folded already, creating the table if need be.
+    def _layers(self, partitions: Collection[str] | None = None) -> Layers:
+        """Each partition's layers, oldest first."""
+        return {
+            name: [Layer(*layer) for layer in layers]
+            for name, layers in self._versions.record.get("layers", {}).items()
+            if partitions is None or name in partitions
+        }
 
-        They become a new layer of each partition they touch, and absorb its newest layers the way a
-        binary counter carries. After ``n`` merges a partition has at most ``log2(n) + 1`` layers, and
-        no row has been rewritten more often than that.
-        """
+    def _scan(self, layers: Layers) -> DataFrame:
+        root = self._versions.root
         if not self.exists:
-            self.replace((), changes, batch_id)
-            return
-        kept = {name: list(layers) for name, layers in self._layers.items()}
-        absorbed, writes = {}, {}
-        for name in self.partitions_of(changes):
-            absorbed[name], writes[name] = [], 1
-            while kept.get(name) and kept[name][-1].writes <= writes[name]:
-                absorbed[name].append(kept[name].pop())
-                writes[name] += absorbed[name][-1].writes
-        self._write(self._fold(self._scan(absorbed).unionByName(changes)), kept, writes, batch_id)
-
-    def _part(self) -> Column:
-        return F.expr(self._partition).cast("int").alias("part")
-
-    def _scan(self, layers: Mapping[str, list[Layer]]) -> DataFrame:
-        paths = [f"{self._root}/{layer.folder}/{name}" for name in layers for layer in layers[name]]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _write(
-        self, rows: DataFrame, kept: dict[str, list[Layer]], writes: dict[str, int], batch_id: int
-    ) -> None:
-        """Write ``rows`` on top of the layers ``kept``, then commit both as the next version."""
-        version = self._version + 1
-        folder = self._versions.new_folder(version)
+            raise FileNotFoundError(f"no table has been completed at {root}")
+        paths = [f"{root}/{layer.folder}/{name}" for name in layers for layer in layers[name]]
+        return self._spark.read.schema(self._versions.record["schema"]).parquet(*paths)
+
+    def _write(self, rows: DataFrame, beneath: Layers, **details: Any) -> None:
+        """Write ``rows`` on top of the layers ``beneath``, then commit both as the next version."""
+        folder, layers = self._versions.new_folder(), dict(beneath)
+        path = f"{self._versions.root}/{folder}"
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        placed = rows.select("*", self._part()).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self._root}/{folder}")
-        for name in files.list_names(self._spark, f"{self._root}/{folder}"):
+        placed = rows.withColumn("part", F.expr(self._partition)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(path)
+        for name in files.list_names(self._spark, path):
             if name.startswith("part="):
-                kept[name] = [*kept.get(name, ()), Layer(folder, writes.get(name, 1))]
+                added = Layer(folder, files.size(self._spark, f"{path}/{name}"))
+                layers[name] = [*layers.get(name, ()), added]
+        self._versions.commit(
+            (layer.folder for stack in layers.values() for layer in stack),
+            partition=self._partition,
+            schema=rows.schema.toDDL(),
+            layers=layers,
+            newest=folder,
+            **details,
+        )
+
+
+class MergedTable(PartitionedTable):
+    """A table with one row per key. A merge only adds a layer, which reading folds into the rest."""
+
+    def __init__(self, spark: SparkSession, root: Location, partition: str, folding: Folding):
+        super().__init__(spark, root, partition)
+        self._key, self._fold = list(folding.key), folding.fold
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether a stream's batch was the last merged, as after a stop and a replay."""
+        return batch_id == self._versions.record.get("batch_id")
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Merge in ``changes``, creating the table if need be."""
+        self._compact()
+        self._write(self._fold(changes), self._layers(), batch_id=batch_id)
 
-        schema, batch_id = rows.schema.toDDL(), max(batch_id, self._batch_id)
-        record = {"partition": self._partition, "schema": schema, "batch_id": batch_id, "layers": kept}
-        self._versions.commit(version, record)
-        self._version, self._schema, self._batch_id, self._layers = version, schema, batch_id, kept
+    def last_merged(self) -> tuple[set[str], DataFrame]:
+        """The partitions that the last merge touched, and its folded changes."""
+        newest = self._versions.record["newest"]
+        added = {name: stack[-1:] for name, stack in self._layers().items() if stack[-1].folder == newest}
+        return set(added), self._scan(added)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._flatten(self._layers(partitions))
+
+    def _flatten(self, layers: Layers) -> DataFrame:
+        """Fold only the keys of the upper layers; the rest of the large bottom one passes through."""
+        bottom = self._scan({name: stack[:1] for name, stack in layers.items()})
+        if all(len(stack) == 1 for stack in layers.values()):
+            return bottom
+        upper = self._scan({name: stack[1:] for name, stack in layers.items()})
+        changed = self._fold(bottom.join(upper, self._key, "left_semi").unionByName(upper))
+        return bottom.join(upper, self._key, "left_anti").unionByName(changed).select(*bottom.columns)
+
+    def _compact(self) -> None:
+        """Rewrite a layer together with those above it once they have grown as large as it is.
+
+        A partition then has only logarithmically many layers, and no row is rewritten more often.
+        """
+        kept, outgrown = dict(self._layers()), {}
+        for name, stack in self._layers().items():
+            for depth, layer in enumerate(stack[:-1]):
+                if layer.size <= sum(upper.size for upper in stack[depth + 1 :]):
+                    kept[name], outgrown[name] = stack[:depth], stack[depth:]
+                    break
+        if outgrown:
+            self._write(self._flatten(outgrown), kept)

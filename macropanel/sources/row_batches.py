@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +10,9 @@ from pyspark.sql import types as T
 
 from macropanel.functions import json_values
 from macropanel.schemas import OBSERVATIONS
-from macropanel.scratch import cached
-from macropanel.sources.datasets import PLAIN_NAME
+from macropanel.sources.datasets import PLAIN_NAME, Dataset, commit_datasets
 from macropanel.sources.tables import Location
-
-log = logging.getLogger(__name__)
+from macropanel.sources.versions import Versions
 
 NOTED_OBSERVATIONS = T.StructType([*OBSERVATIONS, T.StructField("note", T.StringType())])
 
@@ -31,7 +28,7 @@ def unnest_json_rows(
     the name is absent, the row too short or the cell of another type.
     """
     document = json_values.parse_document(F.col("rows_json"))
-    rows = F.try_variant_get(document, "$", "array<array<variant>>")
+    rows = json_values.content(document, "array<array<variant>>")
     places = F.array(*(F.array_position("column_names", name) - 1 for name in schema.names))
     cells = (F.get("cells", F.col("places")[number]) for number in range(len(schema)))
     return (
@@ -42,35 +39,33 @@ def unnest_json_rows(
     )
 
 
-def folder_name(dataset: Column) -> Column:
-    """A dataset's own name if it is a plain one, otherwise a digest that no plain name can equal."""
-    plain = dataset.rlike(rf"\A{PLAIN_NAME}\z")
-    return F.when(plain, dataset).otherwise(F.concat(F.lit("-"), F.sha2(dataset, 256)))
-
-
 def write_row_batches(
     batches: DataFrame, out_dir: Location, schema: T.StructType = NOTED_OBSERVATIONS
 ) -> DataFrame:
-    """Write each dataset's rows to ``<out_dir>/name=<dataset>``, and read those datasets back.
+    """Write one dataset per ``dataset`` name, all in one pass, and read their rows back.
 
-    All are written in one pass. Each replaces the earlier dataset of its name, even if it turns out
-    to have no rows; datasets that no batch names are left alone.
+    Each replaces the earlier dataset of its name, even if it turns out to have no rows.
     """
-    name = folder_name(F.col("dataset")).alias("name")
-    with cached(unnest_json_rows(batches, schema)) as rows:
-        writer = rows.select("*", name).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(out_dir), mode="overwrite", partitionBy="name")
-        # One row per output folder, the same list that Spark holds to commit the write.
-        sizes = (
-            rows.select("dataset", "row_no")
-            .unionByName(batches.select("dataset"), allowMissingColumns=True)
-            .groupBy("dataset")
-            .agg(name, F.count("row_no").alias("row_count"))
-            .collect()
-        )
-    paths = [f"{out_dir}/name={size.name}" for size in sizes]
-    for size, path in zip(sizes, paths):
-        if size.row_count == 0:
-            rows.limit(0).write.parquet(path, mode="overwrite")
-        log.info("wrote %s: %d rows at %s", size.dataset, size.row_count, path)
-    return batches.sparkSession.read.schema(rows.schema).parquet(*paths)
+    spark, rows = batches.sparkSession, unnest_json_rows(batches, schema)
+    versions = Versions(spark, out_dir)
+    path, name = f"{versions.root}/{versions.new_folder()}", _folder_name(F.col("dataset")).alias("name")
+    rows.select("*", name).write.parquet(path, partitionBy="name")
+    written = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    # One row per output folder, the same list that Spark has just held to commit the write.
+    sizes = (
+        written.unionByName(batches.select("dataset"), allowMissingColumns=True)
+        .groupBy("dataset")
+        .agg(name, F.count("row_no").alias("rows"))
+        .collect()
+    )
+    columns = rows.schema.toDDL()
+    datasets = {size.dataset: Dataset(f"{path}/name={size.name}", columns, size.rows) for size in sizes}
+    commit_datasets(versions, datasets)
+    return written
+
+
+def _folder_name(dataset: Column) -> Column:
+    """A dataset's own name if it is a plain one, otherwise a digest that no plain name can equal."""
+    plain = dataset.rlike(rf"\A{PLAIN_NAME}\z")
+    return F.when(plain, dataset).otherwise(F.concat(F.lit("-"), F.sha2(dataset, 256)))

@@ -2,16 +2,16 @@
 
 A writer puts new data in a folder of its own, then adds one small numbered record that says which
 folders are current. Readers follow the latest record, so a job that stops midway changes nothing.
-Folders of earlier versions stay for readers still using them; expiring them is left to the
-storage's retention rules. There should be one writer at a time.
+Nothing is ever overwritten or removed. There should be one writer at a time.
 """
 
 from __future__ import annotations
 
 import bisect
 import json
+import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,33 +19,42 @@ from pyspark.sql import SparkSession
 from macropanel.sources import files
 from macropanel.sources.tables import Location
 
+_DATA_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{12}")
 
-@dataclass(frozen=True)
-class Versions:
-    """The numbered versions of whatever is stored under ``root``."""
 
-    spark: SparkSession
-    root: Location
+class Versions:
+    """The latest version under ``root``: its ``number`` and ``record``, or 0 and nothing."""
 
-    def latest(self) -> tuple[int, dict[str, Any]]:
-        """The latest version's number and record, or 0 and an empty record before the first."""
+    def __init__(self, spark: SparkSession, root: Location):
+        self._spark, self.root = spark, str(root).rstrip("/")
         # Numbers have no gaps, so a binary search spares listing every version a stream has made.
         limit = 1
         while not self._missing(limit):
             limit *= 2
-        number = bisect.bisect_left(range(1, limit), True, key=self._missing)
-        return number, json.loads(files.read_text(self.spark, self._path(number))) if number else {}
+        self.number = bisect.bisect_left(range(1, limit), True, key=self._missing)
+        self.record = json.loads(files.read_text(spark, self._path(self.number))) if self.number else {}
+
+    def new_folder(self) -> str:
+        """The name of a folder in ``root`` for one attempt at the next version."""
+        return f"v{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, folders: Iterable[str], **changes: Any) -> None:
+        """Add the next version, which uses ``folders`` and whose record differs by ``changes``.
 
-    def new_folder(self, number: int) -> str:
-        """A folder, relative to ``root``, for one attempt at version ``number``."""
-        return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+        Raises ``FileExistsError`` if another writer has added it in the meantime.
+        """
+        text = json.dumps({**self.record, **changes, "folders": sorted(set(folders))}, indent=2)
+        files.create_text(self._spark, self._path(self.number + 1), text)
+        self.number, self.record = self.number + 1, json.loads(text)
 
-    def commit(self, number: int, record: dict[str, Any]) -> None:
-        """Make version ``number`` current; raise ``FileExistsError`` if another writer has."""
-        files.create_text(self.spark, self._path(number), json.dumps(record, indent=2))
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which may be deleted once their readers have finished."""
+        names = (_DATA_FOLDER.fullmatch(name) for name in files.list_names(self._spark, self.root))
+        settled = {name[0] for name in names if name and int(name[1]) <= self.number}
+        return [f"{self.root}/{name}" for name in sorted(settled - set(self.record.get("folders", ())))]
 
     def _path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:06d}.json"
 
     def _missing(self, number: int) -> bool:
-        return not files.exists(self.spark, self._path(number))
+        return not files.exists(self._spark, self._path(number))

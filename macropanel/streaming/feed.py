@@ -10,9 +10,11 @@ from macropanel.operators.blocked import max_before, with_running
 from macropanel.plans.revisions.history import RELEASE_BLOCK_SECONDS, valued_releases
 from macropanel.plans.revisions.merge import RELEASE_COLUMNS, in_force, newest_releases
 from macropanel.schemas import OBSERVATION_KEY
+from macropanel.sources.merged_table import Folding
 from macropanel.streaming.live_table import Derived, LiveTable
 
 LATE_AFTER_SECONDS = 3600
+_SERIES_DAY = ("series_id", "published_day")
 
 
 def _deliveries(updates: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def _deliveries(updates: DataFrame) -> DataFrame:
 
 
 def _fold_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("series_id", "published_day").agg(
+    return rows.groupBy(*_SERIES_DAY).agg(
         *(F.sum(name).alias(name) for name in ("update_count", "withdrawn_count", "late_count")),
         F.max("max_delay_seconds").alias("max_delay_seconds"),
     )
@@ -55,7 +57,7 @@ def revision_alerts(releases: DataFrame, threshold: float = 0.005) -> DataFrame:
 CURRENT_VALUES = LiveTable(
     source="observation_updates",
     prepare=lambda updates: updates.select(*OBSERVATION_KEY, *RELEASE_COLUMNS),
-    fold=newest_releases,
+    folding=Folding(OBSERVATION_KEY, newest_releases),
     partition="year(date)",
     view=in_force,
 )
@@ -64,7 +66,7 @@ CURRENT_VALUES = LiveTable(
 UPDATE_ACTIVITY = LiveTable(
     source="observation_updates",
     prepare=_deliveries,
-    fold=_fold_days,
+    folding=Folding(_SERIES_DAY, _fold_days),
     partition="year(published_day)",
 )
 
@@ -72,7 +74,7 @@ UPDATE_ACTIVITY = LiveTable(
 REVISION_ALERTS = LiveTable(
     source="observation_updates",
     prepare=valued_releases,
-    fold=lambda releases: releases.distinct(),
+    folding=Folding(["update_id"], lambda releases: releases.distinct()),
     partition="year(date)",
     derived=Derived(OBSERVATION_KEY, revision_alerts),
 )

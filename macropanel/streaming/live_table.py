@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from macropanel.scratch import cached
-from macropanel.sources.merged_table import MergedTable, Transform
+from macropanel.operators.lookups import lookup
+from macropanel.sources.merged_table import Folding, MergedTable, PartitionedTable, Transform
 from macropanel.sources.tables import Location, stream_table
 
 
@@ -41,14 +40,14 @@ class Derived:
 class LiveTable:
     """How a stream of the input table ``source`` becomes a stored result.
 
-    ``prepare`` turns the stream into state rows and ``fold`` reduces them to one per key, as
-    ``MergedTable`` describes. Readers get ``view`` of what is ``derived`` from that state or, if
-    nothing is, of the state itself.
+    ``prepare`` turns the stream into rows for the state, a ``MergedTable`` with the given ``folding``
+    and ``partition``. Readers get a ``view`` of what is ``derived`` from that state or, if nothing is,
+    of the state itself.
     """
 
     source: str
     prepare: Transform
-    fold: Transform
+    folding: Folding
     partition: str
     derived: Derived | None = None
     view: Transform = lambda rows: rows
@@ -57,7 +56,7 @@ class LiveTable:
         """Start or resume on ``stream``; without a ``trigger``, stop once it has been caught up with."""
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(functools.partial(self.apply_batch, stream.sparkSession, out_dir))
+            .writeStream.foreachBatch(functools.partial(self._apply, stream.sparkSession, out_dir))
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -75,33 +74,29 @@ class LiveTable:
         stored = self._results(spark, out_dir) if self.derived else self._state(spark, out_dir)
         return self.view(stored.read())
 
-    def apply_batch(
-        self, spark: SparkSession, out_dir: Location, batch: DataFrame, batch_id: int
-    ) -> None:
-        """Bring the stored tables up to date with one batch of prepared rows."""
-        state, changes = self._state(spark, out_dir), self.fold(batch)
-        # The first batch, which may be the whole history, is read only once and needs no cache.
-        with cached(changes) if state.exists else nullcontext():
-            if state.has_applied(batch_id):
-                # Spark saves its own state, such as the ids seen, only as the batch is read.
-                changes.write.save(format="noop", mode="overwrite")
-            else:
-                state.merge(changes, batch_id)
-            if self.derived:
-                self._recompute(state, self._results(spark, out_dir), changes)
-
-    def _recompute(self, state: MergedTable, results: MergedTable, changes: DataFrame) -> None:
+    def _apply(self, spark: SparkSession, out_dir: Location, batch: DataFrame, batch_id: int) -> None:
+        state = self._state(spark, out_dir)
+        if state.has_applied(batch_id):
+            # Spark saves its own state, such as the ids seen, only as the batch is read.
+            batch.write.save(format="noop", mode="append")
+        else:
+            state.merge(batch, batch_id)
+        if self.derived:
+            self._recompute(state, self._results(spark, out_dir))
+
+    def _recompute(self, state: MergedTable, results: PartitionedTable) -> None:
         group, compute = list(self.derived.group), self.derived.compute
-        if not results.exists:
-            results.replace((), compute(state.read()))
-            return
-        partitions, touched = state.partitions_of(changes), changes.select(*group).distinct()
-        kept = results.read(partitions).join(touched, group, "left_anti")
-        fresh = compute(state.read(partitions).join(touched, group, "left_semi"))
-        results.replace(partitions, fresh.unionByName(kept))
+        partitions, changes = state.last_merged()
+        if results.exists:
+            touched = changes.select(*group).distinct()
+            kept = lookup(results.read(partitions), touched, group, "left_anti")
+            rows = compute(lookup(state.read(partitions), touched, group, "left_semi")).unionByName(kept)
+        else:
+            rows = compute(state.read())
+        results.replace(partitions, rows)
 
     def _state(self, spark: SparkSession, out_dir: Location) -> MergedTable:
-        return MergedTable(spark, f"{out_dir}/state", self.partition, self.fold)
+        return MergedTable(spark, f"{out_dir}/state", self.partition, self.folding)
 
-    def _results(self, spark: SparkSession, out_dir: Location) -> MergedTable:
-        return MergedTable(spark, f"{out_dir}/result", self.partition)
+    def _results(self, spark: SparkSession, out_dir: Location) -> PartitionedTable:
+        return PartitionedTable(spark, f"{out_dir}/result", self.partition)

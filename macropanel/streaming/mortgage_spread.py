@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from macropanel.functions.dates import seconds_apart, time_slot
 from macropanel.operators.blocked import max_before, with_running
 from macropanel.operators.filters import filter_series
+from macropanel.operators.lookups import lookup
 from macropanel.plans.revisions.history import RELEASE_BLOCK_SECONDS, SECONDS_PER_DAY, valued_releases
 from macropanel.schemas import MORTGAGE_RATE, YIELD_10Y
+from macropanel.sources.merged_table import Folding
 from macropanel.streaming.live_table import Derived, LiveTable
 
 LOOK_BACK_SECONDS = 7 * SECONDS_PER_DAY
@@ -58,8 +60,7 @@ def _with_best_date(mortgages: DataFrame, yields: DataFrame) -> DataFrame:
         )
 
     best_date = F.array_max(F.filter("spans", has_candidate)["date"])
-    joined = mortgages.join(spans, list(_ENTITY_WEEK), "left")
-    return joined.withColumn("best_date", best_date).drop("spans")
+    return lookup(mortgages, spans, _ENTITY_WEEK).withColumn("best_date", best_date).drop("spans")
 
 
 def _spreads(releases: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _spreads(releases: DataFrame) -> DataFrame:
 MORTGAGE_SPREAD = LiveTable(
     source="observation_updates",
     prepare=_filed_by_week,
-    fold=lambda releases: releases.distinct(),
+    folding=Folding(["update_id", "week"], lambda releases: releases.distinct()),
     partition="week div 4",
     derived=Derived(_ENTITY_WEEK, _spreads),
     view=lambda spreads: spreads.drop("week"),

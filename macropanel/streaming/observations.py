@@ -7,51 +7,52 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import month_start
 from macropanel.operators.filters import filter_valid
-from macropanel.operators.resample import keep_latest_in_period, latest_quote
-from macropanel.plans.report.panel import report_input, valid_months
+from macropanel.operators.resample import latest_quote, latest_quotes
+from macropanel.plans.report.panel import report_input, valid_months_of_quotes
 from macropanel.plans.report.summaries import kpis
-from macropanel.schemas import ENTITY, ENTITY_SERIES
+from macropanel.schemas import ENTITY, ENTITY_SERIES, REPORT_SERIES
+from macropanel.sources.merged_table import Folding
 from macropanel.streaming.live_table import Derived, LiveTable, hash_buckets
 
+_SERIES_MONTH = (*ENTITY_SERIES, "month")
 
-def _counted_once(observations: DataFrame) -> DataFrame:
+
+def _counted_by_month(observations: DataFrame) -> DataFrame:
     dated = filter_valid(observations, not_null=["date", "series_id"])
-    return dated.withColumn("row_count", F.lit(1).cast("bigint"))
+    return dated.withColumns({"month": month_start("date"), "row_count": F.lit(1)})
 
 
 def _fold_months(rows: DataFrame) -> DataFrame:
     return (
-        rows.groupBy(*ENTITY_SERIES, month_start("date"))
+        rows.groupBy(*_SERIES_MONTH)
         .agg(latest_quote().alias("last"), F.sum("row_count").alias("row_count"))
-        .select(*ENTITY_SERIES, "last.*", "row_count")
+        .select(*_SERIES_MONTH, "last.*", "row_count")
     )
 
 
-def _as_months(state: DataFrame) -> DataFrame:
-    return state.select(
-        *ENTITY_SERIES,
-        month_start("date").alias("month"),
-        F.col("date").alias("last_date"),
-        F.col("value").alias("month_value"),
-        "row_count",
+def _as_quotes(observations: DataFrame) -> DataFrame:
+    quotes = (
+        F.when(F.col("series_id") == series_id, F.struct("date", "value")).alias(name)
+        for series_id, name in REPORT_SERIES.items()
     )
+    return report_input(observations).select(*ENTITY, *quotes, month_start("date").alias("date"))
 
 
 # Every series' last observation of each month, with the number of rows the month has had.
 MONTHLY_LAST = LiveTable(
     source="observations",
-    prepare=_counted_once,
-    fold=_fold_months,
-    partition="year(date)",
-    view=_as_months,
+    prepare=_counted_by_month,
+    folding=Folding(_SERIES_MONTH, _fold_months),
+    partition="year(month)",
+    view=lambda months: months.withColumnsRenamed({"date": "last_date", "value": "month_value"}),
 )
 
-# Each entity's headline figures. The report needs only the last observation of each month, so
-# that is all the state holds, and the batch code computes the figures from it.
+# Each entity's headline figures. The report needs only the last observations of each month, so
+# they are all the state holds, and the batch code computes the figures from them.
 KPIS = LiveTable(
     source="observations",
-    prepare=report_input,
-    fold=lambda rows: keep_latest_in_period(rows, ENTITY),
+    prepare=_as_quotes,
+    folding=Folding([*ENTITY, "date"], lambda rows: latest_quotes(rows, REPORT_SERIES.values(), ENTITY)),
     partition=hash_buckets("entity_id"),
-    derived=Derived(ENTITY, lambda state: kpis(valid_months(state))),
+    derived=Derived(ENTITY, lambda quotes: kpis(valid_months_of_quotes(quotes))),
 )

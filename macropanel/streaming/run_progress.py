@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.plans.runs.logs import LINE_KEY, parse_lines
+from macropanel.sources.merged_table import Folding
 from macropanel.streaming.live_table import LiveTable, hash_buckets
 
 
@@ -35,7 +36,7 @@ def _as_progress(state: DataFrame) -> DataFrame:
 RUN_PROGRESS = LiveTable(
     source="run_logs",
     prepare=_distinct_lines,
-    fold=_fold_runs,
+    folding=Folding(["run_id"], _fold_runs),
     partition=hash_buckets("run_id"),
     view=_as_progress,
 )

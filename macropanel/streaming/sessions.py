@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import seconds_apart, time_slot
 from macropanel.schemas import ENTITY, ENTITY_SERIES
+from macropanel.sources.merged_table import Folding
 from macropanel.streaming.live_table import Derived, LiveTable, hash_buckets
 
 LONGEST_PAUSE_SECONDS = 30 * 60
+_SERIES_SLOT = (*ENTITY_SERIES, "slot")
 
 
 def _as_spans(updates: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def _as_spans(updates: DataFrame) -> DataFrame:
 
 
 def _fold_slots(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*ENTITY_SERIES, "slot").agg(
+    return spans.groupBy(*_SERIES_SLOT).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("update_count").alias("update_count"),
@@ -59,7 +61,7 @@ def _releases(slots: DataFrame) -> DataFrame:
 RELEASE_SESSIONS = LiveTable(
     source="observation_updates",
     prepare=_as_spans,
-    fold=_fold_slots,
+    folding=Folding(_SERIES_SLOT, _fold_slots),
     partition=hash_buckets("entity_id"),
     derived=Derived(ENTITY, _releases),
 )

@@ -83,6 +83,9 @@ EVENTS = [
     {"type": "payload", "data": {"progress_pct": 45}},
     {"type": "payload", "data": {"progress_pct": "60"}, "pct": 61},
     {"type": "payload", "data": 7},
+    {"type": "payload", "data": {"lineage": {"inputs": ["a", "a", 5, None], "outputs": ["a", "é"]}}},
+    {"type": "payload", "data": {"lineage": {"inputs": "b"}}},
+    {"type": "log", "data": {"lineage": {"inputs": ["c"]}}},
     {"type": "progress", "pct": 10, "message": "back \"again\""},
     {"type": "progress", "pct": 70.5, "message": "fraction"},
     {"type": "progress", "pct": 2**40},
@@ -202,7 +205,8 @@ def _batches(pick):
     batches += [("only_broken", "[[", names), ("007", json.dumps([[cell] * 6 for cell in CELLS]), names)]
     for dataset in ("", "../up", "a/b", "é", "x" * 300, "Plain", "__HIVE_DEFAULT_PARTITION__"):
         rows = [pick.choices(CELLS, k=pick.randint(0, 7)) for _ in range(8)]
-        batches.append((dataset, json.dumps(rows), pick.choices([*names, "Value", None], k=pick.randint(0, 6))))
+        columns = pick.choices([*names, "Value", None], k=pick.randint(0, 6))
+        batches.append((dataset, json.dumps(rows), columns))
     return [(number, *batch) for number, batch in enumerate(batches)]
 
 

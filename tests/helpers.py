@@ -132,9 +132,9 @@ def failing_commit(after_writing=False):
     """Stop a job at its next commit: just before the version is recorded, or just after."""
     commit = Versions.commit
 
-    def stop(*arguments):
+    def stop(*arguments, **changes):
         if after_writing:
-            commit(*arguments)
+            commit(*arguments, **changes)
         raise OSError("stopped by the test")
 
     with mock.patch.object(Versions, "commit", stop):

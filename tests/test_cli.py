@@ -6,6 +6,8 @@ from macropanel import cli
 from macropanel.plans.report.publish import current_report
 from macropanel.plans.revisions.merge import ObservationStore
 from macropanel.registry import QUERIES
+from macropanel.sources.datasets import current_datasets
+from macropanel.sources.versions import Versions
 from macropanel.streaming.queries import LIVE_TABLES
 from tests.helpers import assert_matches_sql, day
 
@@ -28,7 +30,9 @@ def test_report_and_refresh(spark, run, tmp_path, capsys):
     assert "deposit_loan_gap" in capsys.readouterr().out
     run("refresh --source SOURCE --feed FEED --out OUT")
     report = current_report(spark, tmp_path)
-    assert (report.version, report.start_date, len(report.inputs)) == (2, day("2010-06-01"), 2)
+    assert (report.start_date, len(report.inputs)) == (day("2010-06-01"), 2)
+    run("unused --out OUT")
+    assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("v000001-*")]
 
 
 def test_a_bad_start_date_is_a_usage_error(run):
@@ -43,13 +47,14 @@ def test_merge(spark, run, awkward_dir, tmp_path):
 
 def test_stream(spark, run, awkward_dir, tmp_path):
     run("stream apply_updates --path FEED --out OUT")
-    assert_matches_sql(LIVE_TABLES["apply_updates"].read(spark, tmp_path), "stream_apply_updates", awkward_dir)
+    current = LIVE_TABLES["apply_updates"].read(spark, tmp_path)
+    assert_matches_sql(current, "stream_apply_updates", awkward_dir)
 
 
-def test_commands_that_write_datasets(run, tmp_path):
+def test_commands_that_write_datasets(spark, run, tmp_path):
     for command in ("validate", "ingest", "query revision_stats"):
         run(f"{command} --data DATA --out OUT")
-    written = {path.parent.name for path in tmp_path.glob("*/_SUCCESS")}
+    written = set(current_datasets(Versions(spark, tmp_path)))
     assert written == {"clean", "quarantine", "ingest", "refused", "revision_stats"}
 
 

@@ -70,7 +70,12 @@ def test_a_document_must_be_one_complete_value(spark):
     ],
 )
 def test_json_values_keep_how_they_were_written(spark, reader, cases):
-    assert_maps(spark, lambda text: reader(json_values.parse_document(text)), cases)
+    assert_maps(spark, lambda text: reader(json_values.content(json_values.parse_document(text))), cases)
+
+
+def test_the_last_of_two_members_with_one_name_counts(spark):
+    cases = {'{"a": 1, "a": 2}': 2, '{"A": 1}': None}
+    assert_maps(spark, lambda text: json_values.member(json_values.parse_object(text), "a", "int"), cases)
 
 
 def test_hosts(spark):
@@ -107,8 +112,8 @@ def address_texts():
     texts += ["::", "::ffff:100.64.0.1", "3ffe::100.64.0.1", "3ffe:2:3:4:5:6:7::", "3ffe:2:3:4:5:6:1.2.3.4"]
     pick = random.Random(1)
     for text in pick.choices(texts, k=3000):
-        cut = pick.randrange(len(text) + 1)
-        texts.append(text[:cut] + pick.choice(["", ":", "::", "0", ":1", ".", "g"]) + text[cut + pick.randrange(3) :])
+        cut, insert = pick.randrange(len(text) + 1), pick.choice(["", ":", "::", "0", ":1", ".", "g"])
+        texts.append(text[:cut] + insert + text[cut + pick.randrange(3) :])
     return texts
 
 

@@ -21,7 +21,7 @@ def observations(spark, data_root):
 
 
 def real_rates(spark, histories):
-    rows = [(entity, month(n), rate) for entity, rates in enumerate(histories) for n, rate in enumerate(rates)]
+    rows = [(key, month(n), rate) for key, rates in enumerate(histories) for n, rate in enumerate(rates)]
     return frame(spark, rows[::-1], "entity_id long, date date, real_rate_10y double")
 
 
@@ -90,6 +90,8 @@ def test_hidden_states_are_recovered(spark):
     random = np.random.default_rng(4)
     states = (random.random((20, 200)) < 0.04).cumsum(axis=1) % 2
     histories = [*(random.normal(0, np.where(states, 0.8, 0.1)).cumsum(axis=1)), [1.0], [2.0] * 30]
+    for rates in histories[:20]:
+        rates[::40] += 100
     *simulated, single, flat = by_entity(switching.regime_switching(real_rates(spark, histories)), "date")
 
     assert np.mean([(rows.state == "turbulent") == truth for rows, truth in zip(simulated, states)]) > 0.93
@@ -135,7 +137,11 @@ def test_the_neutral_rate_is_tracked_within_its_band(spark):
 
 @pytest.mark.parametrize(
     ("predict", "bound"),
-    [(outlook.inflation_forecast, 0.8), (outlook.negative_rate_odds, 0.7), (nowcast.deposit_yield_nowcast, 0.5)],
+    [
+        (outlook.inflation_forecast, 0.8),
+        (outlook.negative_rate_odds, 0.7),
+        (nowcast.deposit_yield_nowcast, 0.5),
+    ],
 )
 def test_predictions_beat_their_baseline_and_ignore_later_months(observations, predict, bound):
     result = predict(observations)
@@ -154,7 +160,7 @@ def test_predictions_beat_their_baseline_and_ignore_later_months(observations, p
 
 def test_the_nowcast_never_sees_the_yields_it_estimates(observations):
     held_out = (F.col("series_id") == "MMNRNJ") & (F.col("date") >= nowcast.DEFAULT_CUTOFF)
-    seen, hidden = (nowcast.deposit_yield_nowcast(rows) for rows in (observations, observations.where(~held_out)))
+    seen, hidden = map(nowcast.deposit_yield_nowcast, (observations, observations.where(~held_out)))
     assert hidden.scored_rows == 0
     assert_rows(seen.rows.drop("actual_yield"), hidden.rows.drop("actual_yield"))
 
@@ -242,3 +248,8 @@ def test_sketches_stay_within_their_error(observations):
         distinct = (rows.entity_id.nunique(), len(rows.drop_duplicates(["entity_id", "date"])))
         assert row.row_count == len(rows)
         assert row[3:] == pytest.approx(distinct, rel=0.05, abs=2)
+
+
+def test_coverage_estimates_ignore_order_and_repeats(observations):
+    shuffled = observations.union(observations).repartition(7, "value")
+    assert_rows(*(coverage.coverage_counts(rows).drop("row_count") for rows in (observations, shuffled)))

@@ -94,7 +94,8 @@ def test_interval_join_is_independent_of_its_bins(spark, bin_days):
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_running_aggregates_are_independent_of_their_blocks(spark, block_size):
     pick = random.Random(block_size)
-    rows = [(pick.randint(1, 2), time, pick.choice([None, *range(30)])) for time in pick.sample(range(200), 80)]
+    times = pick.sample(range(200), 80)
+    rows = [(pick.randint(1, 2), time, pick.choice([None, *range(30)])) for time in times]
 
     def values(key, wanted):
         return [value for other, time, value in rows if other == key and wanted(time) and value is not None]
@@ -119,7 +120,8 @@ def test_running_aggregates_are_independent_of_their_blocks(spark, block_size):
 @pytest.mark.parametrize("bands", [1, 4, 300])
 def test_ranks_are_exact_with_a_third_of_the_rows_tied(spark, bands):
     pick = random.Random(bands)
-    rows = [(n, n % 2, pick.choice([1.5, pick.choice([0.0, -0.0, 2.0]), pick.gauss(1, 1)])) for n in range(400)]
+    values = (pick.choice([1.5, pick.choice([0.0, -0.0, 2.0]), pick.gauss(1, 1)]) for _ in range(400))
+    rows = [(n, n % 2, value) for n, value in enumerate(values)]
     expected = [
         (*row, 1 + sum(other[1] == row[1] and other[2] > row[2] for other in rows), 200) for row in rows
     ]
@@ -128,7 +130,7 @@ def test_ranks_are_exact_with_a_third_of_the_rows_tied(spark, bands):
 
 
 def test_median_from_a_tally(spark):
-    groups = {"one": [3.0], "even": [1.0, 1.0, 2.0, 9.0], "tied": [1.0, 4.0, 4.0, 9.0], "odd": [1.0, 2.0, 2.0]}
+    groups = {"one": [3.0], "even": [1.0, 1.0, 2.0, 9.0], "tie": [1.0, 4.0, 4.0, 9.0], "odd": [1.0, 2.0, 2.0]}
     tally = [(name, *entry) for name, values in groups.items() for entry in Counter(values).items()]
     found = ranking.with_median(frame(spark, tally, "name string, x double, n int"), "x", "n", ["name"])
     medians = [(name, statistics.median(values)) for name, values in groups.items()]
@@ -179,12 +181,13 @@ def test_roll_up(spark, parents):
     for head in parents:
         members = {node: above.index(head) for node, above in chains.items() if head in above}
         expected.append((head, len(members), sum(members), max(members.values())))
-    nodes = frame(spark, [(*link, 1, link[0]) for link in parents.items()], "node long, parent long, n long, x long")
+    rows = [(node, parent, 1, node) for node, parent in parents.items()]
+    nodes = frame(spark, rows, "node long, parent long, n long, x long")
     assert_rows(hierarchy.roll_up(nodes, ["n", "x"]), expected)
 
 
 @pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
 def test_chain_ends(spark, parents):
     chains = [chain(parents, node) for node in parents]
-    expected = [(nodes[0], nodes[-1], len(nodes) - 1) for nodes in chains if parents[nodes[-1]] not in parents]
+    expected = [(path[0], path[-1], len(path) - 1) for path in chains if parents[path[-1]] not in parents]
     assert_rows(hierarchy.chain_ends(frame(spark, parents.items(), "node long, parent long")), expected)

@@ -4,11 +4,11 @@ import logging
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel.plans.report import dashboard, publish, summaries
 from macropanel.plans.report.panel import monthly_panel, report_input, valid_months
 from macropanel.plans.report.requests import answer_requests
-from macropanel.sources import datasets
 from tests.helpers import assert_rows, day, moment, month, rows_of, table
 
 
@@ -167,16 +167,14 @@ class TestPublishing:
         def run(rows):
             return publish.publish_report(spark, table(spark, "observations", rows), tmp_path)
 
-        def fail_on_trend(rows, folder, name):
-            if name == "trend":
-                raise OSError("disk lost")
-            return write_dataset(rows, folder, name)
+        def failing_trend(metrics, by):
+            return metrics.select(*by, F.raise_error("disk lost").cast("string").alias("trend"))
 
         with pytest.raises(FileNotFoundError):
             publish.current_report(spark, tmp_path)
-        first, write_dataset = run(worked_case(1)), datasets.write_dataset
-        with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(datasets, "write_dataset", fail_on_trend)
+        first = run(worked_case(1))
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="disk lost"):
+            patch.setitem(summaries.DATASETS, "trend", failing_trend)
             run(worked_case(2))
         assert publish.current_report(spark, tmp_path) == first
 

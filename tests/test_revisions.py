@@ -58,7 +58,8 @@ def test_vintages_skip_repeats_and_withdrawn_spells(spark):
         return moment(f"2024-01-0{day}")
 
     key = (1, month(0), "DGS10")
-    releases = [(1, 1.0, False), (2, 9.0, False), (2, 2.0, False), (3, 7.0, True), (4, 8.0, True), (5, None, False)]
+    releases = [(1, 1.0, False), (2, 9.0, False), (2, 2.0, False)]
+    releases += [(3, 7.0, True), (4, 8.0, True), (5, None, False)]
     updates = [(n, *key, value, gone, at(day), at(9)) for n, (day, value, gone) in enumerate(releases)]
     vintages = observation_vintages(
         table(spark, "observations", [(*key, 1.0)]), table(spark, "observation_updates", updates)

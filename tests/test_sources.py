@@ -1,6 +1,7 @@
 """Reading and writing. The broken JSON is made up for the tests."""
 
 import logging
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,8 @@ from macropanel import scratch
 from macropanel.plans.intake import downloads, validation
 from macropanel.schemas import OBSERVATION_KEY, OBSERVATIONS, UNKEYED_OBSERVATIONS
 from macropanel.sources import catalog, exports, json_records, row_batches
-from macropanel.sources.datasets import write_dataset
-from macropanel.sources.merged_table import MergedTable
+from macropanel.sources.datasets import read_dataset, write_dataset
+from macropanel.sources.merged_table import Folding, MergedTable
 from macropanel.sources.tables import read_table, read_tables
 from macropanel.sources.versions import Versions
 from tests.helpers import assert_rows, day, frame, moment, rows_of, table
@@ -26,6 +27,7 @@ class TestDatasets:
         assert written.row_count == 2
         assert written.read(spark).schema == rows.schema
         assert_rows(spark.read.parquet(written.path), rows)
+        assert_rows(read_dataset(spark, tmp_path, "nested"), rows)
 
     def test_a_sorted_dataset_is_counted_once(self, spark, tmp_path):
         assert write_dataset(spark.range(100).orderBy(F.desc("id")), tmp_path, "sorted").row_count == 100
@@ -36,9 +38,10 @@ class TestDatasets:
             write_dataset(spark.range(1), tmp_path / "a" / "b", name)
 
     def test_the_export_by_year_holds_every_row_unchanged(self, spark, awkward, tmp_path):
-        export = exports.export_by_year(table(spark, "observations", awkward["observations"]), tmp_path, "all")
+        observations = table(spark, "observations", awkward["observations"])
+        export = exports.export_by_year(observations, tmp_path, "all")
         assert_rows(export.read(spark).drop("calendar_year"), awkward["observations"], 0)
-        assert (tmp_path / "all" / "calendar_year=2011").is_dir()
+        assert Path(export.path, "calendar_year=2011").is_dir()
 
 
 class TestCatalog:
@@ -66,12 +69,19 @@ class TestCatalog:
             sizes.append(spark.table("rebuilt_ledger").count())
         assert sizes[0] == sizes[1] > tables[0].count()
 
+    def test_a_managed_table_is_never_dropped(self, spark, tmp_path):
+        spark.range(3).write.saveAsTable("managed_numbers")
+        with pytest.raises(ValueError, match="not an external table"):
+            catalog.create_table(spark.range(1), "managed_numbers", tmp_path)
+        assert spark.table("managed_numbers").count() == 3
+
 
 class TestJson:
     RECORD = '{"date": "2010-01-01", "series_id": "DGS10", "value": 3.5}'
 
     @pytest.mark.parametrize(
-        ("text", "lines", "count"), [(f"[\n{RECORD}]", False, 1), ("[]", False, 0), (f"{RECORD}\n" * 2, True, 2)]
+        ("text", "lines", "count"),
+        [(f"[\n{RECORD}]", False, 1), ("[]", False, 0), (f"{RECORD}\n" * 2, True, 2)],
     )
     def test_files(self, spark, tmp_path, text, lines, count):
         (tmp_path / "records.json").write_text(text)
@@ -99,8 +109,8 @@ class TestJson:
         write(kept="[[1]]", replaced="[[2], [3]]", emptied="[[4]]")
         with caplog.at_level(logging.INFO, "macropanel"):
             write(replaced="[[5]]", emptied="[]")
-        stored = spark.read.parquet(str(tmp_path))
-        assert rows_of(stored.select("dataset", "entity_id")) == [("kept", 1), ("replaced", 5)]
+        for name, entities in {"kept": [(1,)], "replaced": [(5,)], "emptied": []}.items():
+            assert rows_of(read_dataset(spark, tmp_path, name).select("entity_id")) == entities
         assert "wrote replaced: 1 rows" in caplog.text and "wrote emptied: 0 rows" in caplog.text
 
 
@@ -132,17 +142,19 @@ class TestIntake:
 class TestMergedTable:
     @staticmethod
     def open(spark, root, partition="key % 2"):
-        return MergedTable(spark, root, partition, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
-
-    def test_merges_add_up_in_few_layers_and_spare_other_partitions(self, spark, tmp_path):
-        self.open(spark, tmp_path).merge(frame(spark, [(0, 1), (1, 1)], "key int, n long"))
-        untouched = self.open(spark, tmp_path).read({"part=0"}).inputFiles()
-        for total in range(2, 9):
-            self.open(spark, tmp_path, "ignored once created").merge(frame(spark, [(1, 1)], "key int, n long"))
-            reopened = self.open(spark, tmp_path)
-            assert rows_of(reopened.read()) == [(0, 1), (1, total)]
-            assert len(reopened.read({"part=1"}).inputFiles()) == total.bit_count()
-        assert reopened.read({"part=0"}).inputFiles() == untouched
+        adding_up = Folding(["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+        return MergedTable(spark, root, partition, adding_up)
+
+    def test_small_merges_add_up_in_few_layers_and_spare_the_stored_rows(self, spark, tmp_path):
+        stored = self.open(spark, tmp_path)
+        stored.merge(frame(spark, [(key, 1) for key in range(20_000)], "key int, n long"))
+        original_files = set(stored.read().inputFiles())
+        for total in range(2, 10):
+            stored = self.open(spark, tmp_path, "ignored once created")
+            stored.merge(frame(spark, [(1, 1)], "key int, n long"))
+            assert rows_of(stored.read().where("key < 3")) == [(0, 1), (1, total), (2, 1)]
+            assert original_files < set(stored.read().inputFiles())
+            assert len(stored.read().inputFiles()) <= len(original_files) + 3
 
     def test_a_writer_that_has_been_overtaken_is_refused(self, spark, tmp_path):
         slow, quick = self.open(spark, tmp_path), self.open(spark, tmp_path)
@@ -152,17 +164,24 @@ class TestMergedTable:
         assert rows_of(self.open(spark, tmp_path).read()) == [(0, 1)]
 
     def test_the_latest_version_is_found(self, spark, tmp_path):
-        versions = Versions(spark, tmp_path)
-        assert versions.latest() == (0, {})
         for number in range(1, 12):
-            versions.commit(number, {"text": f"é{number}"})
-            assert versions.latest() == (number, {"text": f"é{number}"})
+            Versions(spark, tmp_path).commit([], text=f"é{number}")
+            latest = Versions(spark, tmp_path)
+            assert (latest.number, latest.record["text"]) == (number, f"é{number}")
+
+    def test_folders_in_use_or_being_written_are_not_called_unused(self, spark, tmp_path):
+        _, superseded, _ = (write_dataset(spark.range(1), tmp_path, name) for name in ("a", "b", "b"))
+        versions = Versions(spark, tmp_path)
+        (tmp_path / versions.new_folder()).mkdir()
+        (tmp_path / "notes").mkdir()
+        assert versions.unused_folders() == [str(Path(superseded.path).parent)]
 
 
 class TestSharedFolder:
     @staticmethod
     def session_without_the_setting(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
 
     def test_intermediates_go_where_the_session_says(self, spark):
         folder = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
