@@ -45,6 +45,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macropanel", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Arguments], None], *required: str) -> argparse.ArgumentParser:
@@ -79,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session(arguments: Arguments) -> SparkSession:
-    return build_session(local_settings(arguments.local) if arguments.local else None)
+    local = local_settings(arguments.local) if arguments.local else {}
+    return build_session(local | dict(setting.split("=", 1) for setting in arguments.conf))
 
 
 def _report(arguments: Arguments) -> None:

@@ -37,6 +37,7 @@ def url_host(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
+    """What is left without scheme, authority, query and fragment."""
     return F.regexp_extract(url, rf"\A(?:{_SCHEME})?(?://[^/?#]*)?([^?#]*)", 1)
 
 

@@ -12,6 +12,7 @@ from macropanel.schemas import ENTITY
 
 
 def last_months(count: int) -> WindowSpec:
+    """The window of an entity's ``count`` rows that end with the current one."""
     return in_order(ENTITY).rowsBetween(1 - count, 0)
 
 

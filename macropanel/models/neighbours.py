@@ -60,9 +60,7 @@ def nearest_neighbours(
         "neighbours",
         distinct=F.count_if(is_first),
     )
-    cell_count = min(math.ceil(measured["distinct"] / cell_size), MAX_CELLS)
-    sample = candidates.where(is_first).orderBy(F.xxhash64("entity_id")).limit(cell_count).collect()
-    centres = points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
+    centres = _sample_centres(candidates.where(is_first), measured["distinct"], cell_size)
 
     residents = materialize(candidates.withColumn("cell", _home_cell(centres)), "neighbours")
     at_home = _search(residents.where(is_first), residents, wanted)
@@ -88,6 +86,16 @@ def nearest_neighbours(
     )
 
 
+def _sample_centres(points: DataFrame, point_count: int, cell_size: int) -> Broadcast:
+    """Broadcast at most ``MAX_CELLS`` of the vectors, chosen by hash and so the same in every run."""
+    count = min(math.ceil(point_count / cell_size), MAX_CELLS)
+    lot = F.xxhash64("entity_id") / 2.0**64 + 0.5
+    # Without the filter, every task would send its own best ``count`` to be sorted.
+    likely = points.where(lot * point_count <= 2 * count + 64)
+    sample = likely.orderBy(lot).limit(count).collect()
+    return points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
+
+
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     squares = (rows**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
     return np.maximum(squares - 2 * rows @ others.T, 0)

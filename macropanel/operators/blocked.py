@@ -32,10 +32,12 @@ def max_before(value: Column) -> Running:
 
 
 def min_after(value: Column) -> Running:
+    """The least later value. For a struct that starts with the order, the next row's."""
     return Running(value, F.min, F.least, F.desc)
 
 
 def count_before(condition: Column) -> Running:
+    """The number of earlier rows that meet ``condition``."""
     return Running(condition.cast("bigint"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 

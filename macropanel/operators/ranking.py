@@ -9,7 +9,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.scratch import materialize_measuring
+from macropanel.scratch import materialize
+
+MAX_BANDS = 4096
 
 
 def rank_descending(
@@ -22,19 +24,15 @@ def rank_descending(
     the balance, never the result. A value frequent enough to be a cut gets a band of its own,
     whose rows all tie and can be dealt out freely.
     """
-    bands = bands or rows.sparkSession.sparkContext.defaultParallelism
+    bands = bands or min(rows.sparkSession.sparkContext.defaultParallelism, MAX_BANDS)
+    value = F.col("_value")
     # Adding zero turns -0.0 into 0.0, which the binary search for a band would tell apart.
-    value = F.col(column) + 0.0
-    shares = F.lit([step / bands for step in range(bands)])
-    stored, measured = materialize_measuring(
-        rows, "ranked", cuts=F.percentile_approx(value, shares, 10 * bands)
-    )
-    cuts = sorted(set(measured["cuts"] or [0.0]))
+    stored = materialize(rows, "ranked").withColumn("_value", F.col(column) + 0.0)
+    shares = [step / bands for step in range(bands)]
+    cuts = sorted(set(stored.approxQuantile("_value", shares, 0.25 / bands) or [0.0]))
     edges = {-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf}
 
-    banded = Bucketizer(splits=sorted(edges), inputCol="_value", outputCol="_band").transform(
-        stored.withColumn("_value", value)
-    )
+    banded = Bucketizer(splits=sorted(edges), inputCol="_value", outputCol="_band").transform(stored)
     salt = F.when(value.isin(cuts), F.pmod(F.xxhash64(*rows.columns), F.lit(bands))).otherwise(0)
     cells = banded.withColumns({"_band": F.col("_band").cast("int"), "_salt": salt})
 

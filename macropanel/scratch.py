@@ -63,9 +63,10 @@ def materialize_measuring(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions read them."""
+    """Cache ``rows`` for several jobs, filling the cache first so that concurrent ones do not race to."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -39,6 +39,7 @@ class Dataset:
 
 
 def write_dataset(rows: DataFrame, out_dir: Location, name: str, partition_by: Sequence[str] = ()) -> Dataset:
+    """Write ``rows`` as the dataset ``name``, in place of any earlier one of that name."""
     return write_datasets({name: rows}, out_dir, partition_by)[name]
 
 
@@ -52,11 +53,11 @@ def write_datasets(
     if refused := [name for name in tables if not re.fullmatch(PLAIN_NAME, name)]:
         raise ValueError(f"not plain dataset names: {refused}")
     spark = next(iter(tables.values())).sparkSession
-    versions, write = Versions(spark, out_dir), inheritable_thread_target(spark)
+    versions, in_this_job_group = Versions(spark, out_dir), inheritable_thread_target(spark)
     folder = f"{versions.root}/{versions.new_folder()}"
     with ThreadPoolExecutor() as pool:
         jobs = {
-            name: pool.submit(write(_write_counted), rows, f"{folder}/{name}", partition_by)
+            name: pool.submit(in_this_job_group(_write_counted), rows, f"{folder}/{name}", partition_by)
             for name, rows in tables.items()
         }
     written = {name: job.result() for name, job in jobs.items()}

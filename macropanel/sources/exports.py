@@ -19,6 +19,7 @@ def build_ledger(observations: DataFrame, updates: DataFrame, table: str, out_di
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:
+    """What the ledger holds of each series, from the snapshot and from the feed."""
     return ledger.groupBy("origin", "series_id").agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),

@@ -48,6 +48,7 @@ def response_records(responses: DataFrame, schema: StructType = UNKEYED_OBSERVAT
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
+    """The responses whose body is null, cut off or not a JSON object, unchanged."""
     return responses.where(json_values.parse_object(F.col("body")).isNull())
 
 
