@@ -11,7 +11,7 @@ from macropanel.plans.revisions.history import RELEASE_BLOCK_SECONDS, valued_rel
 from macropanel.plans.revisions.merge import RELEASE_COLUMNS, in_force, newest_releases
 from macropanel.schemas import OBSERVATION_KEY
 from macropanel.sources.merged_table import Folding
-from macropanel.streaming.live_table import Derived, LiveTable
+from macropanel.streaming.live_table import Derived, LiveTable, first_arrivals
 
 LATE_AFTER_SECONDS = 3600
 _SERIES_DAY = ("series_id", "published_day")
@@ -19,7 +19,7 @@ _SERIES_DAY = ("series_id", "published_day")
 
 def _deliveries(updates: DataFrame) -> DataFrame:
     delay = whole_seconds_apart(F.col("received_at"), F.col("published_at"))
-    return updates.dropDuplicates(["update_id"]).select(
+    return first_arrivals(updates).select(
         "series_id",
         F.col("published_at").cast("date").alias("published_day"),
         F.lit(1).alias("update_count"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macropanel.operators.lookups import lookup
@@ -25,6 +26,22 @@ def hash_buckets(column: str, count: int = 16) -> str:
     return f"pmod(xxhash64({column}), {count})"
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, where an aggregation combines them
+    first. In a stream the current time is that of the batch, also when the batch is replayed.
+    """
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(in_one_batch.alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 @dataclass(frozen=True)
 class Derived:
     """A result that is stored too, and recomputed for every ``group`` that a batch touches.
@@ -57,6 +74,7 @@ class LiveTable:
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(functools.partial(self._apply, stream.sparkSession, out_dir))
+            .outputMode("update")
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -77,10 +95,12 @@ class LiveTable:
     def _apply(self, spark: SparkSession, out_dir: Location, batch: DataFrame, batch_id: int) -> None:
         state = self._state(spark, out_dir)
         if state.has_applied(batch_id):
-            # Spark saves its own state, such as the ids seen, only as the batch is read.
+            # Spark saves its own state, such as the rows seen, only as the batch is read.
             batch.write.save(format="noop", mode="append")
         else:
-            state.merge(batch, batch_id)
+            # A stateful stream's own session has adaptive execution off, and would write a file per task
+            # and partition. Appending the batch to an empty table brings it into the caller's session.
+            state.merge(spark.read.schema(batch.schema).parquet().union(batch), batch_id)
         if self.derived:
             self._recompute(state, self._results(spark, out_dir))
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from macropanel.plans.runs.logs import LINE_KEY, parse_lines
 from macropanel.sources.merged_table import Folding
-from macropanel.streaming.live_table import LiveTable, hash_buckets
+from macropanel.streaming.live_table import LiveTable, first_arrivals, hash_buckets
 
 
 def _distinct_lines(logs: DataFrame) -> DataFrame:
     lines = parse_lines(logs).select(*LINE_KEY, "progress", "finished")
-    return lines.dropDuplicates(list(LINE_KEY)).withColumn("line_count", F.lit(1))
+    return first_arrivals(lines).withColumn("line_count", F.lit(1))
 
 
 def _fold_runs(rows: DataFrame) -> DataFrame:

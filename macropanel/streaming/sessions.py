@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import seconds_apart, time_slot
-from macropanel.schemas import ENTITY, ENTITY_SERIES
+from macropanel.schemas import ENTITY, ENTITY_SERIES, OBSERVATION_KEY
 from macropanel.sources.merged_table import Folding
-from macropanel.streaming.live_table import Derived, LiveTable, hash_buckets
+from macropanel.streaming.live_table import Derived, LiveTable, first_arrivals, hash_buckets
 
 LONGEST_PAUSE_SECONDS = 30 * 60
 _SERIES_SLOT = (*ENTITY_SERIES, "slot")
 
 
 def _as_spans(updates: DataFrame) -> DataFrame:
-    return updates.dropDuplicates(["update_id"]).select(
+    return first_arrivals(updates.select("update_id", *OBSERVATION_KEY, "published_at")).select(
         *ENTITY_SERIES,
         time_slot(F.col("published_at"), LONGEST_PAUSE_SECONDS).alias("slot"),
         F.col("published_at").alias("started_at"),

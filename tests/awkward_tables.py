@@ -36,6 +36,7 @@ ENTITIES = [
     (10, "Silent", "branch", "North", 1, 1.0),
 ]
 
+# Made up for the tests, and mostly corrupt on purpose.
 BODIES = [
     None,
     "",
@@ -62,6 +63,7 @@ CELLS = [
     *("2020-02-29", "2021-02-29", "2020-1-01", " 2020-01-01", "2020-01-01T00:00", "it's \"é\"\n📈"),
 ]
 
+# Made up for the tests, user name and password included.
 URLS = [
     *(None, "", "   ", "a.example/x", "ftp://a.example/.env", "http:a.example/x", "http:///x", "https://"),
     *("httpx://a.example/", "http://user@/x", "http://:80/x", "http://[]/x", "//a.example/x", "mailto:a@b"),

@@ -79,6 +79,7 @@ def test_the_last_of_two_members_with_one_name_counts(spark):
 
 
 def test_hosts(spark):
+    # The user name and password are made up for the test.
     cases = {
         "HTTP://User:Pw@A.Example:8080/x@y": "a.example",
         " ht\ttps://open_data.example?q=/": "open_data.example",
