@@ -24,7 +24,10 @@ def direction_label(current: Column, earlier: Column | float) -> Column:
 
 
 def format_fixed(value: Column) -> Column:
-    """Two decimals without digit grouping, exact halves to even, or 'N/A' for null."""
+    """Two decimals without digit grouping, exact halves to even, or 'N/A' for null.
+
+    The digits are exact up to 2 ** 63; beyond it, those after the seventeenth are zeros.
+    """
     # Spark prints only the digits that identify a double, which for a large one stop short of two
     # decimals. Its whole part and its fraction each print exactly.
     large = (F.abs(value) >= 2.0**45) & (F.abs(value) < 2.0**63)

@@ -10,6 +10,9 @@ from macropanel.operators.spine import in_order
 from macropanel.plans.report.panel import MONTHS_PER_YEAR
 from macropanel.schemas import ENTITY
 
+# Far beyond any hyperinflation; it only keeps the exponential of absurd prices finite.
+_MAX_LOG_GROWTH = 100
+
 
 def last_months(count: int) -> WindowSpec:
     """The window of an entity's ``count`` rows that end with the current one."""
@@ -35,10 +38,11 @@ def with_underlying_inflation(panel: DataFrame) -> DataFrame:
     history, growth = in_order(ENTITY), F.col("price_growth")
     log_growth = 100 * (F.log("cpiaucsl") - F.log(F.lag("cpiaucsl").over(history)))
     carried = growth.eqNullSafe(0) | F.lag(growth).over(history).eqNullSafe(0)
-    yearly_growth = MONTHS_PER_YEAR * F.zeroifnull(F.avg(growth).over(last_months(MONTHS_PER_YEAR)))
+    mean_growth = F.zeroifnull(F.avg(growth).over(last_months(MONTHS_PER_YEAR)))
+    yearly_growth = F.least(MONTHS_PER_YEAR * mean_growth / 100, F.lit(_MAX_LOG_GROWTH))
     return (
         panel.withColumn("price_growth", log_growth)
         .withColumn("price_growth", F.when(~carried, growth))
         .transform(despike, "price_growth", "price_growth", span=7)
-        .withColumn("underlying_inflation", 100 * F.expm1(F.least(yearly_growth / 100, F.lit(50))))
+        .withColumn("underlying_inflation", 100 * F.expm1(yearly_growth))
     )

@@ -125,13 +125,13 @@ def _cells_within(centres: Broadcast, radius: Column, reach: float, wanted: int)
         cells = []
         for rows, squares in _blocks(vectors, centres.value):
             block = slice(len(cells), len(cells) + len(rows))
-            home, limit = homes.to_numpy()[block], radii.to_numpy()[block]
+            home, limit = homes.to_numpy()[block], reach * radii.to_numpy()[block]
             if wanted <= len(centres.value):
-                # Centres are points too, which bounds the search from a nearly empty cell.
+                # Centres are points too, so searching as far as the nearest few always finds enough.
                 limit = np.minimum(limit, np.sqrt(np.partition(squares, wanted - 1)[:, wanted - 1]))
             apart = np.sqrt(_squared_distances(centres.value[home], centres.value))
             excess = squares - np.take_along_axis(squares, home[:, None], axis=1)
-            cells += map(np.flatnonzero, excess / np.maximum(2 * apart, 1e-12) <= reach * limit[:, None])
+            cells += map(np.flatnonzero, excess / np.maximum(2 * apart, 1e-12) <= limit[:, None])
         return pd.Series(cells)
 
     return cells_within("vector", "cell", radius)

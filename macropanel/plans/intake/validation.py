@@ -67,12 +67,11 @@ def _rejected(rows: DataFrame, suspects: DataFrame) -> DataFrame:
 
     Copies are counted and repeated instead of numbered, which would gather them in one task.
     """
-    key = F.struct(*OBSERVATION_KEY)
+    renamed = {name: f"suspect_{name}" for name in OBSERVATION_KEY}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     fault = F.coalesce(_own_fault(F.col("value")), F.when(F.col("value") < F.col("best"), "superseded"))
     judged = (
-        # Structs are equal also where both hold a null.
-        rows.withColumn("key", key)
-        .join(suspects.withColumn("key", key).drop(*OBSERVATION_KEY), "key")
+        rows.join(suspects.withColumnsRenamed(renamed), same_key)
         .groupBy(*rows.columns, F.coalesce(fault, F.lit("repeat")).alias("reason"))
         .count()
     )

@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.dates import date_parameter
+from macropanel.functions.dates import date_parameter, month_start
 from macropanel.functions.rates import percent_change, rate_spread
 from macropanel.operators.filters import filter_series, filter_since, filter_valid
-from macropanel.operators.resample import month_end_values, quoted_values
+from macropanel.operators.resample import month_end_values, pivot_last, quoted_values
 from macropanel.operators.spine import fill_calendar, lag_periods
 from macropanel.schemas import DEFAULT_START, ENTITY, REPORT_SERIES
 
@@ -72,6 +72,11 @@ def valid_months(
     return real_rate_metrics(monthly_panel(observations, by, start_date), by)
 
 
+def monthly_quotes(observations: DataFrame, by: Sequence[str] = ENTITY) -> DataFrame:
+    """All that the report needs of the observations: each series' last ``(date, value)`` per month."""
+    return pivot_last(report_input(observations), REPORT_SERIES, month_start("date"), by)
+
+
 def valid_months_of_quotes(quotes: DataFrame, by: Sequence[str] = ENTITY) -> DataFrame:
-    """``valid_months`` from the report's input, already reduced to months by ``pivot_last``."""
+    """``valid_months`` from ``monthly_quotes``."""
     return real_rate_metrics(fill_calendar(quoted_values(quotes, REPORT_SERIES.values()), by), by)

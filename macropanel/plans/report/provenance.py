@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.dates import month_start, months_apart
+from macropanel.functions.dates import months_apart
 from macropanel.operators.recency import latest_valid_row
-from macropanel.operators.resample import pivot_last, quoted_values
+from macropanel.operators.resample import quoted_values
 from macropanel.operators.spine import fill_calendar, lag_periods
-from macropanel.plans.report.panel import MONTHS_PER_YEAR, real_rate_metrics, report_input
+from macropanel.plans.report.panel import MONTHS_PER_YEAR, monthly_quotes, real_rate_metrics
 from macropanel.schemas import ENTITY, REPORT_SERIES
 
 # Each published series' panel column, and the column that says when its value was observed.
@@ -23,7 +23,7 @@ SOURCE_DATES = {
 
 def traced_months(observations: DataFrame) -> DataFrame:
     """The valid months with their ``SOURCE_DATES``, and the ``base_date`` of the price a year earlier."""
-    quotes = pivot_last(report_input(observations), REPORT_SERIES, month_start("date"), ENTITY)
+    quotes = monthly_quotes(observations)
     dates = {
         observed: F.when(F.col(f"{name}.value").isNotNull(), F.col(f"{name}.date"))
         for name, observed in SOURCE_DATES.items()

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import month_start, seconds_apart, time_slot
 from macropanel.operators.blocked import count_before, max_before, min_after, with_running
-from macropanel.operators.resample import daily_values, latest_quotes, pivot_last
+from macropanel.operators.resample import daily_values, latest_quotes
 from macropanel.operators.spine import in_order
-from macropanel.plans.report.panel import report_input, valid_months_of_quotes
+from macropanel.plans.report.panel import monthly_quotes, report_input, valid_months_of_quotes
 from macropanel.plans.report.summaries import kpis
 from macropanel.plans.revisions.merge import RELEASE_COLUMNS
 from macropanel.schemas import ENTITY, OBSERVATION_KEY, REPORT_SERIES
@@ -135,4 +135,4 @@ def _monthly_candidates(observations: DataFrame, updates: DataFrame) -> DataFram
     replaced = updates.groupBy(*OBSERVATION_KEY).agg(F.min("known_from").alias("known_until"))
     snapshot = daily_values(observations, ENTITY).join(replaced, list(OBSERVATION_KEY), "left")
     known = versions.unionByName(snapshot, allowMissingColumns=True)
-    return pivot_last(known, REPORT_SERIES, month_start("date"), [*ENTITY, "known_from", "known_until"])
+    return monthly_quotes(known, [*ENTITY, "known_from", "known_until"])

@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files in ``folder``."""
     file_system, location = _locate(spark, folder)

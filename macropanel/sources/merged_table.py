@@ -15,6 +15,9 @@ from macropanel.sources.versions import Versions
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Changes up to this size are within what Spark broadcasts by default.
+SMALL_CHANGE_BYTES = 10 * 1024**2
+
 
 class Layer(NamedTuple):
     """What one write added to a partition."""
@@ -119,11 +122,13 @@ class MergedTable(PartitionedTable):
         return self._flatten(self._layers(partitions))
 
     def _flatten(self, layers: Layers) -> DataFrame:
-        """Fold only the keys of the upper layers; the rest of the large bottom one passes through."""
+        """One row per key. Under small upper layers, the rest of the bottom one needs no shuffle."""
         bottom = self._scan({name: stack[:1] for name, stack in layers.items()})
         if all(len(stack) == 1 for stack in layers.values()):
             return bottom
         upper = self._scan({name: stack[1:] for name, stack in layers.items()})
+        if sum(layer.size for stack in layers.values() for layer in stack[1:]) > SMALL_CHANGE_BYTES:
+            return self._fold(bottom.unionByName(upper))
         changed = self._fold(bottom.join(upper, self._key, "left_semi").unionByName(upper))
         return bottom.join(upper, self._key, "left_anti").unionByName(changed).select(*bottom.columns)
 

@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.schemas import TABLES
+from macropanel.sources import files
 
 Location = str | os.PathLike[str]
 Source = Location | DataFrame
@@ -33,8 +34,10 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses a plain file but takes a pattern, so the last segment is made one.
-    return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", str(path)))
+    if files.is_file(spark, str(path)):
+        # A stream refuses the name of a single file, but takes a pattern that matches only that file.
+        path = re.sub(r"[^/]+\Z", r"{\g<0>}", str(path))
+    return reader.parquet(str(path))
 
 
 def open_source(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,7 +19,7 @@ _SERIES_DAY = ("series_id", "published_day")
 
 def _deliveries(updates: DataFrame) -> DataFrame:
     delay = whole_seconds_apart(F.col("received_at"), F.col("published_at"))
-    return first_arrivals(updates).select(
+    return updates.select(
         "series_id",
         F.col("published_at").cast("date").alias("published_day"),
         F.lit(1).alias("update_count"),
@@ -65,6 +65,7 @@ CURRENT_VALUES = LiveTable(
 # Volume, withdrawals and delivery delays per series and day of publication.
 UPDATE_ACTIVITY = LiveTable(
     source="observation_updates",
+    intake=first_arrivals,
     prepare=_deliveries,
     folding=Folding(_SERIES_DAY, _fold_days),
     partition="year(published_day)",

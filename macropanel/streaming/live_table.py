@@ -57,22 +57,23 @@ class Derived:
 class LiveTable:
     """How a stream of the input table ``source`` becomes a stored result.
 
-    ``prepare`` turns the stream into rows for the state, a ``MergedTable`` with the given ``folding``
-    and ``partition``. Readers get a ``view`` of what is ``derived`` from that state or, if nothing is,
-    of the state itself.
+    ``intake`` runs on the stream itself, so it can remember earlier batches. ``prepare`` then turns each
+    batch into rows for the state, a ``MergedTable`` with the given ``folding`` and ``partition``. Readers
+    get a ``view`` of what is ``derived`` from that state or, if nothing is, of the state itself.
     """
 
     source: str
     prepare: Transform
     folding: Folding
     partition: str
+    intake: Transform = lambda stream: stream
     derived: Derived | None = None
     view: Transform = lambda rows: rows
 
     def start(self, stream: DataFrame, out_dir: Location, **trigger: Any) -> StreamingQuery:
         """Start or resume on ``stream``; without a ``trigger``, stop once it has been caught up with."""
         return (
-            self.prepare(stream)
+            self.intake(stream)
             .writeStream.foreachBatch(functools.partial(self._apply, stream.sparkSession, out_dir))
             .outputMode("update")
             .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -100,7 +101,8 @@ class LiveTable:
         else:
             # A stateful stream's own session has adaptive execution off, and would write a file per task
             # and partition. Appending the batch to an empty table brings it into the caller's session.
-            state.merge(spark.read.schema(batch.schema).parquet().union(batch), batch_id)
+            rows = spark.read.schema(batch.schema).parquet().union(batch)
+            state.merge(self.prepare(rows), batch_id)
         if self.derived:
             self._recompute(state, self._results(spark, out_dir))
 

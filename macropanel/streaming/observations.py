@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.dates import month_start
 from macropanel.operators.filters import filter_valid
 from macropanel.operators.resample import latest_quote, latest_quotes
-from macropanel.plans.report.panel import report_input, valid_months_of_quotes
+from macropanel.plans.report.panel import monthly_quotes, valid_months_of_quotes
 from macropanel.plans.report.summaries import kpis
 from macropanel.schemas import ENTITY, ENTITY_SERIES, REPORT_SERIES
 from macropanel.sources.merged_table import Folding
@@ -30,14 +30,6 @@ def _fold_months(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_quotes(observations: DataFrame) -> DataFrame:
-    quotes = (
-        F.when(F.col("series_id") == series_id, F.struct("date", "value")).alias(name)
-        for series_id, name in REPORT_SERIES.items()
-    )
-    return report_input(observations).select(*ENTITY, *quotes, month_start("date").alias("date"))
-
-
 # Every series' last observation of each month, with the number of rows the month has had.
 MONTHLY_LAST = LiveTable(
     source="observations",
@@ -51,7 +43,7 @@ MONTHLY_LAST = LiveTable(
 # they are all the state holds, and the batch code computes the figures from them.
 KPIS = LiveTable(
     source="observations",
-    prepare=_as_quotes,
+    prepare=monthly_quotes,
     folding=Folding([*ENTITY, "date"], lambda rows: latest_quotes(rows, REPORT_SERIES.values(), ENTITY)),
     partition=hash_buckets("entity_id"),
     derived=Derived(ENTITY, lambda quotes: kpis(valid_months_of_quotes(quotes))),

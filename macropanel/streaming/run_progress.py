@@ -11,8 +11,7 @@ from macropanel.streaming.live_table import LiveTable, first_arrivals, hash_buck
 
 
 def _distinct_lines(logs: DataFrame) -> DataFrame:
-    lines = parse_lines(logs).select(*LINE_KEY, "progress", "finished")
-    return first_arrivals(lines).withColumn("line_count", F.lit(1))
+    return first_arrivals(parse_lines(logs).select(*LINE_KEY, "progress", "finished"))
 
 
 def _fold_runs(rows: DataFrame) -> DataFrame:
@@ -35,7 +34,8 @@ def _as_progress(state: DataFrame) -> DataFrame:
 
 RUN_PROGRESS = LiveTable(
     source="run_logs",
-    prepare=_distinct_lines,
+    intake=_distinct_lines,
+    prepare=lambda lines: lines.withColumn("line_count", F.lit(1)),
     folding=Folding(["run_id"], _fold_runs),
     partition=hash_buckets("run_id"),
     view=_as_progress,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import seconds_apart, time_slot
-from macropanel.schemas import ENTITY, ENTITY_SERIES, OBSERVATION_KEY
+from macropanel.schemas import ENTITY, ENTITY_SERIES
 from macropanel.sources.merged_table import Folding
 from macropanel.streaming.live_table import Derived, LiveTable, first_arrivals, hash_buckets
 
@@ -20,7 +20,7 @@ _SERIES_SLOT = (*ENTITY_SERIES, "slot")
 
 
 def _as_spans(updates: DataFrame) -> DataFrame:
-    return first_arrivals(updates.select("update_id", *OBSERVATION_KEY, "published_at")).select(
+    return updates.select(
         *ENTITY_SERIES,
         time_slot(F.col("published_at"), LONGEST_PAUSE_SECONDS).alias("slot"),
         F.col("published_at").alias("started_at"),
@@ -60,6 +60,7 @@ def _releases(slots: DataFrame) -> DataFrame:
 
 RELEASE_SESSIONS = LiveTable(
     source="observation_updates",
+    intake=first_arrivals,
     prepare=_as_spans,
     folding=Folding(_SERIES_SLOT, _fold_slots),
     partition=hash_buckets("entity_id"),

@@ -158,6 +158,14 @@ def test_predictions_beat_their_baseline_and_ignore_later_months(observations, p
     assert at_the_time and at_the_time == pytest.approx({key: with_hindsight[key] for key in at_the_time})
 
 
+@pytest.mark.parametrize("first_month", [100, 130], ids=["nothing ever moved", "nothing to learn from"])
+def test_a_flat_history_is_predicted_to_stay_flat(spark, first_month):
+    rows = [(1, month(n), series, 4.0) for n in range(first_month, 150) for series in ("DGS10", "CPIAUCSL")]
+    flat = table(spark, "observations", rows)
+    assert_rows(outlook.inflation_forecast(flat).rows.select("forecast_6m").distinct(), [(0.0,)])
+    assert_rows(outlook.negative_rate_odds(flat).rows.select("probability").distinct(), [(0.0,)])
+
+
 def test_the_nowcast_never_sees_the_yields_it_estimates(observations):
     held_out = (F.col("series_id") == "MMNRNJ") & (F.col("date") >= nowcast.DEFAULT_CUTOFF)
     seen, hidden = map(nowcast.deposit_yield_nowcast, (observations, observations.where(~held_out)))
@@ -228,6 +236,12 @@ def test_the_default_reach_finds_nearly_all_neighbours(spark, dimensions):
     assert len(found & {(entity, peer) for entity, _, peer, _ in true_neighbours(vectors)}) > 0.97 * 7500
 
 
+def test_pairs_far_from_everything_else_still_get_all_their_peers(spark):
+    vectors = np.random.default_rng(9).normal(size=(300, 30))
+    vectors[:60] += np.vstack([100 * np.eye(30), 130 * np.eye(30)])
+    assert found_neighbours(spark, vectors, cell_size=8).count() == 1500
+
+
 def test_sketches_stay_within_their_error(observations):
     usable = observations.dropna().withColumn("year", F.year("date")).toPandas()
     years = dict(list(usable.groupby(["series_id", "year"])))

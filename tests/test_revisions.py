@@ -7,6 +7,7 @@ from macropanel.plans.report.publish import current_report, publish_report
 from macropanel.plans.revisions.history import observation_vintages
 from macropanel.plans.revisions.merge import ObservationStore, apply_updates
 from macropanel.plans.revisions.refresh import changed_months, refresh_report
+from macropanel.sources import merged_table
 from macropanel.sources.tables import read_tables
 from tests.helpers import assert_matches_sql, assert_rows, failing_commit, moment, month, table
 
@@ -16,7 +17,11 @@ def snapshot_and_feed(spark, awkward_dir):
     return read_tables(spark, awkward_dir, "observations", "observation_updates")
 
 
-def test_the_feed_may_come_in_any_portions_and_twice(spark, awkward, awkward_dir, tmp_path):
+@pytest.mark.parametrize("small_change_bytes", [merged_table.SMALL_CHANGE_BYTES, 0])
+def test_the_feed_may_come_in_any_portions_and_twice(
+    spark, awkward, awkward_dir, tmp_path, monkeypatch, small_change_bytes
+):
+    monkeypatch.setattr(merged_table, "SMALL_CHANGE_BYTES", small_change_bytes)
     newest_first = sorted(awkward["observation_updates"], key=lambda row: row[6], reverse=True)
     for portion in (newest_first[:200], newest_first[600:], newest_first[150:650], newest_first[:50]):
         store = ObservationStore(spark, tmp_path)
