@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.llm import decontamination, mixing, simhash, vector_search
-from macropanel.llm.documents import read_corpus_table
+from macropanel.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    pii,
+    repeats,
+    secret_scan,
+    simhash,
+    starter_examples,
+    toxicity,
+    vector_search,
+)
+from macropanel.llm.documents import in_fold, read_corpus_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -45,3 +56,81 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), share=1.0, max_copies=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "inclusion", "copies")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model learned from six sevenths of the corpus."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that occur more than once."""
+    cut = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the strictly checked ones."""
+    model = pii.fit_pii_model(starter_examples.pii_examples(spark))
+    found = pii.find_pii(read_corpus_table(spark, data_dir, "documents"), model)
+    base = F.filter("pii", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listing(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            text = F.concat_ws(":", span.kind, span.start, span.end).alias("text")
+            return F.struct(F.array_position(F.lit(list(pii.KINDS)), span.kind), span.start, span.end, text)
+
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+    digest = F.sha2(listing(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.BASE_KINDS), digest, listing(F.col("pii")).alias("spans"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidate credentials, those that the forest keeps, and a digest of the redacted text."""
+    model = secret_scan.fit_secret_model(starter_examples.secret_findings(spark))
+    found = secret_scan.redact_secrets(read_corpus_table(spark, data_dir, "documents"), model, path_column="source")
+    spans = F.transform("secrets", lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return found.select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("bigint").alias("n_secrets"),
+        F.array_join(spans, ",").alias("spans"),
+        F.sha2("text", 256).alias("redacted_sha256"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model, learned from the labels of two thirds of the documents."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity_model(toxicity.labelled_sample(docs, labels.where(~in_fold(3, 1))))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of training."""
+    score = toxicity.toxicity(F.col("text"), toxicity_model(spark, data_dir))
+    return (
+        read_corpus_table(spark, data_dir, "documents")
+        .select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    )
