@@ -8,6 +8,7 @@ A text's score is calibrated from its worst word. Scoring is one scan without a
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ THRESHOLD = 0.7
 _SENTENCE_END = r"[.!?]\s|\n"
 _STEM_LENGTHS = (4, 5, 7)
 _SHORT_TEXT_WORDS = 20
+_DISGUISE_COST = 0.03
 _TEXT_BYTES_AT_ONCE = 8 << 20
 
 
@@ -113,7 +115,7 @@ def labelled_sample(
 
 
 def fit_toxicity_model(
-    sample: DataFrame, landmarks: int = 512, passes: int = 3, cost: float = 10.0, seed: int = 0
+    sample: DataFrame, landmarks: int = 512, passes: int = 4, cost: float = 10.0, seed: int = 0
 ) -> ToxicityModel:
     """Fit on a bounded ``sample (text, toxic)`` of sentences or documents, as ``labelled_sample`` gives.
 
@@ -137,7 +139,7 @@ def fit_toxicity_model(
         worst = sentences.worst_words(values)
         clearly = usable[worst] & toxic[example] & (np.append(values, 0)[worst] >= 0.5)
         accused = np.append(examples.worst_words(values)[toxic], worst[clearly])
-        insults = np.unique(accused[usable[accused]])
+        insults = accused[usable[accused]]
         cleared = np.setdiff1d(worst[usable[worst] & ~toxic[example]], clean)
         clean = np.append(clean, cleared[np.argsort(-values[cleared], kind="stable")[: 2 * landmarks]])
         if not len(insults) or not len(clean):
@@ -206,17 +208,21 @@ def _fit_machine(
 ) -> tuple[np.ndarray, float]:
     """Fit the worst words of toxic sentences against those of clean ones.
 
-    Landmarks are the most suspect insults, then the clean words that look worst. A well-attested insult
-    is also shown with a letter inserted at each place, so that the margin lies beyond its disguises.
+    A well-attested insult is also shown with a letter inserted at each place, so that the margin lies beyond
+    its disguises. Up to half the landmarks are insults and disguises; the others, clean words that look worst.
     """
-    disguised = [
-        f"{word[:place]}{random.choice(list('qxz0'))}{word[place:]}"
-        for word in words.take(insults[suspicion[insults] >= 0.5]).to_pylist()
+    insults, votes = np.unique(insults, return_counts=True)
+    trust = np.sqrt(votes) * suspicion[insults] ** 2
+    disguised = {
+        f"{word[:place]}{random.choice(list(string.ascii_lowercase))}{word[place:]}": _DISGUISE_COST * weight
+        for word, weight in zip(words.take(insults).to_pylist(), trust)
         for place in range(1, len(word))
-    ]
-    shown = pa.concat_arrays([words.take(insults), pa.array(disguised, words.type), words.take(clean)])
+        if weight >= 1
+    }
+    shown = pa.concat_arrays([words.take(insults), pa.array(disguised.keys(), words.type), words.take(clean)])
     signs = np.repeat([1, -1], [len(insults) + len(disguised), len(clean)])
-    costs = cost * np.concatenate([suspicion[insults] ** 2, np.full(len(disguised), 0.05), (1 - suspicion[clean]) ** 3])
-    chosen = insults[np.argsort(-suspicion[insults] * random.uniform(0.5, 1, len(insults)))[: 2 * landmarks // 3]]
-    chosen = np.append(chosen, clean[np.argsort(-values[clean], kind="stable")])[:landmarks]
-    return string_kernel.fit_svm(shown, signs, costs, words.take(chosen))
+    costs = cost * np.concatenate([trust, list(disguised.values()), 1 - suspicion[clean]])
+    by_trust = np.argsort(-trust * random.uniform(0.5, 1, len(insults)))
+    rude = np.append(by_trust, len(insults) + random.permutation(len(disguised)))
+    polite = len(rude) + np.argsort(-values[clean], kind="stable")
+    return string_kernel.fit_svm(shown, signs, costs, shown.take(np.append(rude[: landmarks // 2], polite)[:landmarks]))
