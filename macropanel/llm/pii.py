@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from macropanel.llm import trees
 from macropanel.llm.documents import whole_text
-from macropanel.llm.spans import find_matches, let, redact, widest_first
+from macropanel.llm.spans import find_matches, redact, widest_first
 
 CONTEXT_CHARACTERS = 32
 
@@ -120,11 +120,14 @@ def fit_pii_model(
     them, and set each kind's threshold to the least probability above one half that keeps ``precision``.
     Without examples the model selects nothing beyond the base spans.
     """
-    spans = F.col("spans")
-    is_listed = F.exists(spans, lambda s: (s.kind == F.col("kind")) & (s.start == F.col("start")) & (s.end == F.col("end")))
+    kind, start, end = F.col("kind"), F.col("start"), F.col("end")
+    around = F.filter("spans", lambda span: (span.kind == kind) & (span.start <= start) & (span.end >= end))
+    is_listed = F.exists(around, lambda span: span.end - span.start == end - start).eqNullSafe(True)
     rows = (
-        examples.select(F.xxhash64("text").alias("draw"), spans, F.inline(_candidates(whole_text())))
-        .select("draw", "kind", "features", is_listed.eqNullSafe(True).alias("label"))
+        examples.select(F.xxhash64("text").alias("draw"), "spans", F.inline(_candidates(whole_text())))
+        # A part of a true span is neither right nor wrong.
+        .where(is_listed | F.get(around, 0).isNull())
+        .select("draw", "kind", "features", is_listed.alias("label"))
         .orderBy("draw", "kind", "features", "label")
         .limit(max_candidates)
         .collect()
