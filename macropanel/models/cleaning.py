@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.functions.rates import median_of_sorted
-from macropanel.operators.spine import in_order
+from macropanel.functions.dates import month_number, months_apart
+from macropanel.functions.rates import clip, median_of_sorted
+from macropanel.operators.spine import in_order, so_far
 from macropanel.plans.report.panel import MONTHS_PER_YEAR
 from macropanel.schemas import ENTITY
 
 # Far beyond any hyperinflation; it only keeps the exponential of absurd prices finite.
 _MAX_LOG_GROWTH = 100
+_LEAST_SPREAD = 0.25
 
 
 def last_months(count: int) -> WindowSpec:
-    """The window of an entity's ``count`` rows that end with the current one."""
-    return in_order(ENTITY).rowsBetween(1 - count, 0)
+    """The window of an entity's ``count`` calendar months that end with the current one, whichever have rows."""
+    return Window.partitionBy(*ENTITY).orderBy(month_number("date")).rangeBetween(1 - count, 0)
 
 
 def despike(months: DataFrame, column: str, name: str, span: int, tolerance: float = 2.0) -> DataFrame:
-    """Add ``name``: ``column``, or its median over the last ``span`` rows where it is far off or null."""
+    """Add ``name``: ``column``, or its median over the last ``span`` months if it is far off or null."""
     value, median = F.col(column), median_of_sorted(F.col("_recent"), F.size("_recent"))
     return (
         months.withColumn("_recent", F.sort_array(F.collect_list(column).over(last_months(span))))
@@ -29,20 +31,42 @@ def despike(months: DataFrame, column: str, name: str, span: int, tolerance: flo
     )
 
 
+def mark_priced(observed: DataFrame) -> DataFrame:
+    """Add ``priced_on`` before a panel is filled, so that a carried price can be told from an observed one."""
+    return observed.withColumn("priced_on", F.when(F.col("cpiaucsl") > 0, F.col("date")))
+
+
+def price_pace(months: int) -> Column:
+    """The yearly log growth, in percent, of the prices observed in the last ``months``; null if there are none."""
+    recent = last_months(months)
+    growth, elapsed = F.sum(F.expr("price_growth * growth_months")).over(recent), F.sum("growth_months").over(recent)
+    return MONTHS_PER_YEAR * growth / elapsed
+
+
 def with_underlying_inflation(panel: DataFrame) -> DataFrame:
-    """Add each month's cleaned log ``price_growth``, and ``underlying_inflation`` over a year of it.
+    """Add ``underlying_inflation``, over a year of cleaned price growth, to a panel that has ``priced_on``.
 
-    An unchanged price is taken to have been carried forward, so neither that month's growth nor the
-    catching-up in the next is believed.
+    Growth is measured from one observed price to the next and spread over the months between, whatever
+    the cadence. Inflation is null, not zero, where no price has been observed for a year.
     """
-    history, growth = in_order(ENTITY), F.col("price_growth")
-    log_growth = 100 * (F.log("cpiaucsl") - F.log(F.lag("cpiaucsl").over(history)))
-    carried = growth.eqNullSafe(0) | F.lag(growth).over(history).eqNullSafe(0)
-    mean_growth = F.zeroifnull(F.avg(growth).over(last_months(MONTHS_PER_YEAR)))
-    yearly_growth = F.least(MONTHS_PER_YEAR * mean_growth / 100, F.lit(_MAX_LOG_GROWTH))
+    quote = F.when(F.col("priced_on") == F.col("date"), F.struct("date", "cpiaucsl"))
+    previous = F.last(quote, ignorenulls=True).over(in_order(ENTITY).rowsBetween(Window.unboundedPreceding, -1))
+    log_growth = 100 * (F.log("cpiaucsl") - F.log("previous.cpiaucsl"))
+    yearly_growth = clip(price_pace(MONTHS_PER_YEAR) / 100, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
     return (
-        panel.withColumn("price_growth", log_growth)
-        .withColumn("price_growth", F.when(~carried, growth))
+        panel.withColumn("previous", previous)
+        .withColumn("growth_months", months_apart(quote["date"], "previous.date"))
+        .withColumn("price_growth", log_growth / F.col("growth_months"))
         .transform(despike, "price_growth", "price_growth", span=7)
         .withColumn("underlying_inflation", 100 * F.expm1(yearly_growth))
+        .drop("previous")
     )
+
+
+def within_own_spread(value: Column, multiple: float) -> Column:
+    """``value``, held within a ``multiple`` of the size that is usual for its entity so far.
+
+    The usual size is a geometric mean, which one wild month hardly moves but a lasting change does.
+    """
+    limit = multiple * F.exp(F.avg(F.log(F.abs(value) + _LEAST_SPREAD)).over(so_far(ENTITY)))
+    return F.signum(value) * F.least(F.abs(value), limit)

@@ -2,7 +2,8 @@
 
 Plain k-means reads all points once per step, dozens of times. Points in a plane can instead be
 summed on a grid of fixed size, on which restarts and steps cost next to nothing. Steps over the
-points themselves then finish the job, usually in one pass.
+points themselves then finish the job, usually in one pass. Every step lowers the squared error, so both
+loops end.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ RATE_RANGE = (-10.0, 20.0)
 
 _GRID_LINES = 200
 _RESTARTS = 5
-_MAX_STEPS = 100
 _SETTLED = 0.02
 
 
@@ -41,7 +41,7 @@ def rate_regimes(metrics: DataFrame, count: int = 4, seed: int = 0) -> DataFrame
     cells = _means(points, F.floor(x / pitch), F.floor(y / pitch))[:, 2:]
     centres = _cluster_cells(cells[:, :2], cells[:, 2], count, seed) if len(cells) else np.zeros((1, 2))
 
-    for _ in range(_MAX_STEPS):
+    while True:
         centres = centres[np.argsort(centres[:, 0])]
         found = _means(points, _nearest(centres))
         regimes, means = found[:, 0].astype(int), found[:, 1:3]
@@ -81,13 +81,12 @@ def _cluster_cells(cells: np.ndarray, weights: np.ndarray, count: int, seed: int
         while len(centres) < count and odds.any():
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * squared_distances(centres).min(axis=0)
-        for _ in range(_MAX_STEPS):
+        while True:
             nearest = squared_distances(centres).argmin(axis=0)
             shares = weights * (nearest == np.unique(nearest)[:, None])
             centres, previous = shares @ cells / shares.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, previous):
-                break
-        return centres
+            if centres.shape == previous.shape and np.allclose(centres, previous, rtol=0, atol=1e-9):
+                return centres
 
     runs = (run() for _ in range(_RESTARTS))
     return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=0))

@@ -67,6 +67,6 @@ def _rate_of_return(payments: np.ndarray) -> np.ndarray:
         total = shares.sum(axis=1)
         step = (largest + np.log(total)) * total / (shares @ months)
         log_rate += step
-        if (np.abs(step) < 1e-9).all():
-            break
-    return np.expm1(log_rate)
+        if not (np.abs(step) >= 1e-9).any():
+            return np.expm1(log_rate)
+    raise ArithmeticError("a mortgage's rate of return did not converge")

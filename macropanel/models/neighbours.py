@@ -1,20 +1,21 @@
 """Each entity's closest peers, without comparing all pairs.
 
-Space is divided into cells around a random sample of the points, so dense regions get many cells and
-all hold about equally few points. A point first finds how far its neighbours are in its own cell,
-and then looks into every other cell whose wall is near enough to hide a closer one.
+Space is divided into a tree of cells. An overfull cell is split around a few of its own points, so
+dense regions get more levels and every leaf holds few points. A point first finds how far its
+neighbours are in its own leaf, and then descends into every cell whose wall is near enough to hide a
+closer one. It is compared only with the centres of the cells it enters.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import date_parameter, months_apart
@@ -22,9 +23,11 @@ from macropanel.operators.lookups import lookup
 from macropanel.schemas import ENTITY
 from macropanel.scratch import materialize, materialize_measuring
 
-# The cell centres are broadcast. This bounds them to 10 MB for paths of three years.
-MAX_CELLS = 32_768
-_DISTANCES_PER_BLOCK = 2_000_000
+# A cell is split into at most this many, and its visitors are dealt into groups of about this size.
+BRANCHING = 256
+GROUP_SIZE = 2048
+# A cell is overfull at this multiple of the size that a split aims at.
+_OVERFULL = 6
 
 
 def similar_entities(
@@ -42,40 +45,34 @@ def similar_entities(
     return nearest_neighbours(materialize(paths, "paths"), peers)
 
 
-def nearest_neighbours(
-    points: DataFrame, peers: int, reach: float = 0.5, cell_size: int = 128
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, peers: int, reach: float = 0.4, cell_size: int = 512) -> DataFrame:
     """For each ``entity_id``, the ``peers`` others with the nearest ``vector``, by exact distance.
 
-    A cell is searched if its wall lies within ``reach`` times the distance of the farthest peer found
-    at home. With 1 the result is exact; 0.5 finds about 99 percent of the true peers in far fewer cells.
+    A cell is entered if its wall lies within ``reach`` times the distance of the farthest peer found
+    at home. With 1 the result is exact; 0.4 finds nearly all true peers in far fewer cells.
     """
     # A point counts as its own nearest neighbour until the end. Equal points share one search, and
     # only the first few of them can be anybody's peer, because ties go to the least id.
     wanted = peers + 1
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("entity_id"))
-    is_first = F.col("copy") == 1
-    candidates, measured = materialize_measuring(
-        points.withColumn("copy", copy).where(F.col("copy") <= wanted),
-        "neighbours",
-        distinct=F.count_if(is_first),
-    )
-    centres = _sample_centres(candidates.where(is_first), measured["distinct"], cell_size)
-
-    residents = materialize(candidates.withColumn("cell", _home_cell(centres)), "neighbours")
-    at_home = _search(residents.where(is_first), residents, wanted)
-    radius = F.coalesce(F.get("distances", wanted - 1), F.lit(math.inf))
-    visits = at_home.withColumn("cell", F.explode(_cells_within(centres, radius, reach, wanted)))
-    found = (
-        _search(visits, residents, wanted)
-        .groupBy("vector")
-        .agg(F.flatten(F.collect_list(F.arrays_zip("distances", "peer_ids"))).alias("found"))
-        .withColumn("found", F.slice(F.sort_array("found"), 1, wanted))
-    )
-
+    candidates = points.select("entity_id", "vector", copy.alias("copy")).where(F.col("copy") <= wanted)
+    residents, levels = _grow_cells(candidates, cell_size)
+
+    asking = residents.where("copy = 1").drop("copy")
+    found = at_home = materialize(_search(asking, residents, wanted), "neighbours")
+    if levels:
+        radius = F.coalesce(F.get("distances", wanted - 1), F.lit(math.inf))
+        visits = asking.join(at_home.select("entity_id", (reach * radius).alias("limit")), "entity_id")
+        visits = visits.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
+        for centres in levels:
+            visits = materialize(_descend(visits, centres, functools.partial(_within_limit, wanted)), "visits")
+        found = at_home.union(_search(visits.where("cell != home"), residents, wanted))
+
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "peer_ids")))), 1, wanted)
+    by_vector = found.groupBy("entity_id").agg(nearest.alias("found")).join(asking, "entity_id")
     others = F.filter("found", lambda peer: peer["peer_ids"] != F.col("entity_id"))
     return (
-        lookup(points, found, ["vector"], "inner")
+        lookup(points, by_vector.select("vector", "found"), ["vector"], "inner")
         .select("entity_id", F.posexplode(F.slice(others, 1, peers)).alias("position", "peer"))
         .select(
             "entity_id",
@@ -86,84 +83,89 @@ def nearest_neighbours(
     )
 
 
-def _sample_centres(points: DataFrame, point_count: int, cell_size: int) -> Broadcast:
-    """Broadcast at most ``MAX_CELLS`` of the vectors, chosen by hash and so the same in every run."""
-    count = min(math.ceil(point_count / cell_size), MAX_CELLS)
-    lot = F.xxhash64("entity_id") / 2.0**64 + 0.5
-    # Without the filter, every task would send its own best ``count`` to be sorted.
-    likely = points.where(lot * point_count <= 2 * count + 64)
-    sample = likely.orderBy(lot).limit(count).collect()
-    return points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
-
+def _grow_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points with their leaf ``cell``, and for each level the centres of the cells that it splits."""
+    residents, levels = materialize(points.withColumn("cell", F.lit("")), "residents"), []
+    lot = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("entity_id", "cell"), "entity_id"))
+    while True:
+        distinct = residents.where("copy = 1")
+        overfull = distinct.groupBy("cell").count().where(F.col("count") > _OVERFULL * cell_size)
+        drawn = distinct.withColumn("lot", lot).where(F.col("lot") <= BRANCHING).join(overfull, "cell")
+        centres, measured = materialize_measuring(
+            drawn.where(F.col("lot") * cell_size <= F.col("count")), "centres", size=F.count("*")
+        )
+        if not measured["size"]:
+            return residents, levels
+        levels.append(centres)
+        residents = materialize(_descend(residents, centres, _nearest_centre), "residents")
 
-def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (rows**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
-    return np.maximum(squares - 2 * rows @ others.T, 0)
 
+def _meet(
+    rows: DataFrame, hosts: DataFrame, work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Run ``work`` on bounded groups of each cell's ``rows``, each together with the cell's few ``hosts``."""
+    groups = rows.groupBy("cell").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
+    dealt = lookup(rows, groups, ["cell"]).withColumn("group", F.pmod(F.xxhash64("entity_id"), F.col("groups")))
+    each_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    repeated = hosts.join(groups, "cell").select("cell", each_group, "entity_id", "vector")
+    repeated = repeated.toDF("host_cell", "host_group", "host_id", "place")
+    grouped = dealt.groupBy("cell", "group").cogroup(repeated.groupBy("host_cell", "host_group"))
+    return grouped.applyInPandas(work, schema)
+
+
+def _descend(
+    rows: DataFrame, centres: DataFrame, enters: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+) -> DataFrame:
+    """Move the rows of each split cell into the parts that ``enters`` marks. A part is named after its centre."""
+    columns = rows.columns
 
-def _blocks(vectors: pd.Series, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of ``vectors`` with their squared distances to ``others``, in bounded memory."""
-    rows, step = np.stack(vectors.to_numpy()), max(_DISTANCES_PER_BLOCK // len(others), 1)
-    for start in range(0, len(rows), step):
-        yield rows[start : start + step], _squared_distances(rows[start : start + step], others)
+    def step(arrived: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+        if parts.empty:
+            return arrived[columns]
+        parts = parts.sort_values("host_id")
+        row, part = np.nonzero(enters(arrived, parts))
+        names = parts["host_cell"] + "/" + parts["host_id"].astype(str)
+        return arrived[columns].iloc[row].assign(cell=names.to_numpy()[part])
 
+    return _meet(rows, centres, step, rows.schema.toDDL())
 
-def _home_cell(centres: Broadcast) -> Column:
-    @F.pandas_udf("int")
-    def home_cell(vectors: pd.Series) -> pd.Series:
-        homes = [squares.argmin(axis=1) for _, squares in _blocks(vectors, centres.value)]
-        return pd.Series(np.concatenate(homes))
 
-    return home_cell("vector")
+def _squared_distances(rows: pd.Series, others: pd.Series) -> np.ndarray:
+    """Measured from the first of ``others``, so that points far from the origin lose no precision."""
+    left, right = (np.stack(side.to_numpy()) - others.iloc[0] for side in (rows, others))
+    return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0)
 
 
-def _cells_within(centres: Broadcast, radius: Column, reach: float, wanted: int) -> Column:
-    """The point's own cell and all whose wall with it is nearer than ``reach`` times ``radius``."""
+def _nearest_centre(points: pd.DataFrame, centres: pd.DataFrame) -> np.ndarray:
+    """A centre always lives in its own part, whatever the rounding, so every split makes progress."""
+    squares = _squared_distances(points["vector"], centres["place"])
+    squares[points["entity_id"].to_numpy()[:, None] == centres["host_id"].to_numpy()] = -1
+    return squares.argmin(axis=1)[:, None] == np.arange(len(centres))
 
-    @F.pandas_udf("array<int>")
-    def cells_within(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        cells = []
-        for rows, squares in _blocks(vectors, centres.value):
-            block = slice(len(cells), len(cells) + len(rows))
-            home, limit = homes.to_numpy()[block], reach * radii.to_numpy()[block]
-            if wanted <= len(centres.value):
-                # Centres are points too, so searching as far as the nearest few always finds enough.
-                limit = np.minimum(limit, np.sqrt(np.partition(squares, wanted - 1)[:, wanted - 1]))
-            apart = np.sqrt(_squared_distances(centres.value[home], centres.value))
-            excess = squares - np.take_along_axis(squares, home[:, None], axis=1)
-            cells += map(np.flatnonzero, excess / np.maximum(2 * apart, 1e-12) <= limit[:, None])
-        return pd.Series(cells)
 
-    return cells_within("vector", "cell", radius)
+def _within_limit(wanted: int, visitors: pd.DataFrame, centres: pd.DataFrame) -> np.ndarray:
+    """The nearest part, and all whose wall with it is no farther away than the visitor's ``limit``."""
+    squares, limit = _squared_distances(visitors["vector"], centres["place"]), visitors["limit"].to_numpy()
+    if wanted <= len(centres):
+        # Centres are points too, so searching as far as the nearest few always finds enough.
+        limit = np.minimum(limit, np.sqrt(np.partition(squares, wanted - 1)[:, wanted - 1]))
+    apart = np.sqrt(_squared_distances(centres["place"], centres["place"]))[squares.argmin(axis=1)]
+    excess = squares - squares.min(axis=1, keepdims=True)
+    return excess / np.maximum(2 * apart, 1e-12) <= limit[:, None] * (1 + 1e-9)
 
 
 def _search(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
     """Give each visitor the ``peer_ids`` and rising ``distances`` of its cell's nearest residents."""
 
     def search_cell(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
-        if visiting.empty or living.empty:
-            return pd.DataFrame()
-        vectors, count = np.stack(living["place"].to_numpy()), min(wanted, len(living))
-        peer_ids, distances = [], []
-        for rows, squares in _blocks(visiting["vector"], vectors):
-            # Whatever rounding might have misplaced is measured exactly, and ties go to the least id.
-            slack = 1e-12 * (rows**2).sum(axis=1, keepdims=True)
-            close = squares <= np.partition(squares, count - 1)[:, [count - 1]] * (1 + 1e-12) + slack
-            breadth = close.sum(axis=1).max()
-            nearest = np.argpartition(squares, breadth - 1)[:, :breadth]
-            ids = living["peer_id"].to_numpy()[nearest]
-            exact = np.linalg.norm(rows[:, None] - vectors[nearest], axis=2)
-            order = np.lexsort((ids, exact))[:, :count]
-            peer_ids.extend(np.take_along_axis(ids, order, axis=1))
-            distances.extend(np.take_along_axis(exact, order, axis=1))
-        return visiting.assign(peer_ids=peer_ids, distances=distances)
-
-    homes = residents.select("cell", "entity_id", "vector").toDF("home", "peer_id", "place")
-    return (
-        visitors.select("cell", "vector")
-        .groupBy("cell")
-        .cogroup(homes.groupBy("home"))
-        .applyInPandas(
-            search_cell, "cell int, vector array<double>, peer_ids array<bigint>, distances array<double>"
-        )
-    )
+        squares, count = _squared_distances(visiting["vector"], living["place"]), min(wanted, len(living))
+        # Whatever rounding might have misplaced is measured exactly, and ties go to the least id.
+        bound = np.partition(squares, count - 1)[:, [count - 1]]
+        row, host = np.nonzero(squares <= bound + 1e-12 * (bound + squares[:, :1]))
+        gaps = np.stack(visiting["vector"].to_numpy())[row] - np.stack(living["place"].to_numpy())[host]
+        exact, ids = np.linalg.norm(gaps, axis=1), living["host_id"].to_numpy()[host]
+        firsts = np.searchsorted(row, np.arange(len(visiting)))[:, None] + np.arange(count)
+        best = np.lexsort((ids, exact, row))[firsts]
+        return visiting[["entity_id"]].assign(peer_ids=list(ids[best]), distances=list(exact[best]))
+
+    return _meet(visitors, residents, search_cell, "entity_id bigint, peer_ids array<bigint>, distances array<double>")

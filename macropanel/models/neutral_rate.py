@@ -14,19 +14,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.rates import clip, percent_change
-from macropanel.models.cleaning import with_underlying_inflation
+from macropanel.functions.rates import percent_change
+from macropanel.models.cleaning import mark_priced, with_underlying_inflation
 from macropanel.models.histories import fit_histories
-from macropanel.operators.filters import filter_catalogued, filter_since
-from macropanel.operators.resample import daily_points
-from macropanel.operators.spine import lag_months, so_far
-from macropanel.plans.report.panel import MONTHS_PER_YEAR, monthly_panel
-from macropanel.schemas import DEFAULT_START, ENTITY, ENTITY_SERIES, POLICY_RATE, PRICE_INDEX
+from macropanel.operators.filters import filter_catalogued
+from macropanel.operators.resample import daily_points, month_end_values
+from macropanel.operators.spine import fill_calendar, lag_months
+from macropanel.plans.report.panel import MONTHS_PER_YEAR
+from macropanel.schemas import ENTITY, ENTITY_SERIES, POLICY_RATE, PRICE_INDEX
 
 SIGNALS = ("policy", "market", "growth")
 
 _BAND_90 = 1.645
-_MAX_DEVIATION = 5.0
+# A reading counts as at most this many times its series' median deviation, which tames mistyped figures.
+_MAX_DEVIATIONS, _LEAST_DEVIATION = 6.0, 0.25
 _LEAST_VARIANCE = 0.01
 _VAGUE_VARIANCE = 25.0
 
@@ -39,7 +40,7 @@ def neutral_rate(
     The signals say how the rate moves; its level is the entity's typical real policy rate or,
     without one, its typical real market yield. ``drift`` is the standard deviation of its monthly
     step and ``persistence`` the share of a gap that is left after a month. Both are given, because
-    histories this short cannot tell them apart. Months need a year of prices behind them.
+    histories this short cannot tell them apart. Every month from the first price to the last is estimated.
     """
     model = functools.partial(_kalman_smoother, drift=drift, persistence=persistence)
     inputs, outputs = ["level", *SIGNALS], ["neutral_rate", "standard_error"]
@@ -64,7 +65,7 @@ def _nominal_readings(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     used = catalog.select("series_id", signal.alias("signal")).dropna()
     months = (
-        daily_points(filter_catalogued(filter_since(observations, DEFAULT_START), used), ENTITY)
+        daily_points(filter_catalogued(observations, used), ENTITY)
         .repartition(*ENTITY)
         .groupBy(*ENTITY_SERIES, F.trunc("date", "month").alias("month"))
         .agg(F.median("value").alias("value"))
@@ -80,23 +81,28 @@ def _nominal_readings(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _monthly_signals(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """A gap-free calendar with each signal's mean deviation from its series' typical real value."""
-    prices = monthly_panel(observations, series={PRICE_INDEX: "cpiaucsl"})
+    prices = fill_calendar(mark_priced(month_end_values(observations, {PRICE_INDEX: "cpiaucsl"}, ENTITY)), ENTITY)
+    # The first year has no year behind it, so all its months take the inflation measured over it.
+    entity, underlying = Window.partitionBy(*ENTITY), F.col("underlying_inflation")
+    opening = F.max_by(underlying, F.when(F.col("first_year"), F.col("date"))).over(entity)
     inflation = (
         with_underlying_inflation(prices)
-        .withColumn("priced_months", F.count("cpiaucsl").over(so_far(ENTITY)))
-        .where(F.col("priced_months") > MONTHS_PER_YEAR)
+        .withColumn("first_year", F.col("date") <= F.add_months(F.min("priced_on").over(entity), MONTHS_PER_YEAR))
+        .withColumn("underlying_inflation", F.when(F.col("first_year"), opening).otherwise(underlying))
     )
+    series, deviation = Window.partitionBy(*ENTITY_SERIES), F.col("real") - F.col("typical")
+    limit = _MAX_DEVIATIONS * F.greatest(F.median(F.abs(deviation)).over(series), F.lit(_LEAST_DEVIATION))
 
     def mean_of(signal: str, column: str) -> Column:
         return F.avg(F.when(F.col("signal") == signal, F.col(column)))
 
-    levels = (mean_of(signal, "typical").over(Window.partitionBy(*ENTITY)) for signal in SIGNALS[:2])
+    levels = (mean_of(signal, "typical").over(entity) for signal in SIGNALS[:2])
     return (
         inflation.join(_nominal_readings(observations, catalog), [*ENTITY, "date"], "left")
         .withColumn("real", F.col("nominal") - F.col("underlying_inflation"))
         .repartition(*ENTITY)
-        .withColumn("typical", F.median("real").over(Window.partitionBy(*ENTITY_SERIES)))
-        .withColumn("deviation", clip(F.col("real") - F.col("typical"), -_MAX_DEVIATION, _MAX_DEVIATION))
+        .withColumn("typical", F.median("real").over(series))
+        .withColumn("deviation", F.signum(deviation) * F.least(F.abs(deviation), limit))
         .withColumn("level", F.coalesce(*levels))
         .where(F.col("level").isNotNull())
         .groupBy(*ENTITY, "date", "level")
@@ -137,4 +143,10 @@ def _kalman_smoother(
         mean = own_mean + np.einsum("eij,ej->ei", pull, mean - own_mean * fade)
         spread = own_spread + pull @ (spread - expected) @ pull.mT
         rate[t], variance[t] = mean[:, 0], spread[:, 0, 0]
-    return [level + rate, np.sqrt(variance)]
+
+    # Every signal is centred on ``level``, so the filter takes each as confirming it, though only one measures it.
+    observed = readings.count(axis=0)
+    of_mean = gap_variance / (1 + observed * (1 - persistence) / (1 + persistence))
+    unconfirmed = 1 - 1 / np.maximum((observed > 0).sum(axis=1), 1)
+    level_variance = unconfirmed * of_mean[np.arange(entities), (observed > 0).argmax(axis=1)]
+    return [level + rate, np.sqrt(variance + level_variance)]

@@ -17,8 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import date_parameter
-from macropanel.functions.rates import clip
-from macropanel.models.cleaning import despike, last_months, with_underlying_inflation
+from macropanel.models.cleaning import (
+    despike,
+    mark_priced,
+    price_pace,
+    with_underlying_inflation,
+    within_own_spread,
+)
 from macropanel.models.evaluation import Evaluated, evaluate
 from macropanel.operators.resample import month_end_values
 from macropanel.operators.spine import fill_calendar, lag_months, so_far
@@ -32,8 +37,9 @@ DEFAULT_CUTOFF = dt.date(2021, 1, 1)
 # How far the pace of prices over each number of months is ahead of their pace over the last year.
 _MOMENTUM = {f"momentum_{months}m": months for months in (1, 3, 6, 24)}
 _RATE_FEATURES = ("reported_rate", "underlying_rate", "usual_rate")
-# Features and targets are held within this many points, so that no wild month steers the fit.
-_LIMIT = 5.0
+# So that no wild month steers the fit, features and targets are held within this many times their
+# entity's usual size. The reported rate is not cleaned of mistyped figures, and is held tighter.
+_SPREADS, _REPORTED_SPREADS = 4.0, 1.5
 
 
 def inflation_forecast(observations: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> Evaluated:
@@ -45,8 +51,7 @@ def inflation_forecast(observations: DataFrame, cutoff: str | dt.date = DEFAULT_
     features, change = list(_MOMENTUM), F.lit(0.0)
     training, months = _split(observations, cutoff, features)
     if training is not None:
-        label = clip(F.col("underlying_6m") - F.col("underlying_inflation"), -_LIMIT, _LIMIT)
-        change = _fit(LinearRegression(regParam=0.001, solver="normal"), training, features, label)
+        change = _fit(LinearRegression(regParam=0.001, solver="normal"), training, features, F.col("change_6m"))
     forecast = (F.col("underlying_inflation") + change).alias("forecast_6m")
     rows = months.select(*ENTITY, "date", "inflation_yoy", forecast, "actual_6m")
     return evaluate(rows, "actual_6m", "forecast_6m", "inflation_yoy")
@@ -86,7 +91,7 @@ def _split(
 ) -> tuple[DataFrame | None, DataFrame]:
     """The months to learn from, if there are any, and those to predict, with their ``features``."""
     before_cutoff = F.col("date") < F.lit(date_parameter(cutoff).replace(day=1))
-    observed = month_end_values(report_input(observations), REPORT_SERIES, ENTITY)
+    observed = mark_priced(month_end_values(report_input(observations), REPORT_SERIES, ENTITY))
     # A month that only a later observation brings into the panel must not be learned from either.
     known_through = F.max(F.when(before_cutoff, F.col("date"))).over(Window.partitionBy(*ENTITY))
     panel = fill_calendar(observed.withColumn("known_through", known_through), ENTITY)
@@ -103,6 +108,7 @@ def _split(
         *(now for now, _ in outcomes.values()),
         *outcomes,
         *features,
+        within_own_spread(F.col("underlying_6m") - F.col("underlying_inflation"), _SPREADS).alias("change_6m"),
         (outcome_known & F.col("actual_6m").isNotNull()).alias("learnable"),
     )
     stored, measured = materialize_measuring(months, "features", learnable=F.count_if("learnable"))
@@ -110,21 +116,17 @@ def _split(
 
 
 def _with_features(panel: DataFrame) -> DataFrame:
-    """The panel's valid months with every feature."""
-
-    def pace(months: int) -> Column:
-        return MONTHS_PER_YEAR * F.avg("price_growth").over(last_months(months))
-
-    def limited(feature: Column) -> Column:
-        return clip(F.zeroifnull(feature), -_LIMIT, _LIMIT)
-
+    """The panel's valid months with every feature. Without recent prices, reported inflation stands in."""
+    momentum = {name: price_pace(months) - price_pace(MONTHS_PER_YEAR) for name, months in _MOMENTUM.items()}
+    underlying_rate = F.col("steady_yield") - F.col("underlying_inflation")
     return (
         with_underlying_inflation(panel)
-        .withColumns({name: pace(months) - pace(MONTHS_PER_YEAR) for name, months in _MOMENTUM.items()})
-        .withColumns({name: limited(F.col(name)) for name in _MOMENTUM})
+        .withColumns(momentum)
+        .withColumns({name: F.zeroifnull(within_own_spread(F.col(name), _SPREADS)) for name in momentum})
         .transform(despike, "dgs10", "steady_yield", span=3, tolerance=0.0)
         .transform(real_rate_metrics)
-        .withColumn("reported_rate", clip(F.col("real_rate_10y"), -2, 2))
-        .withColumn("underlying_rate", limited(F.col("steady_yield") - F.col("underlying_inflation")))
+        .withColumn("underlying_inflation", F.coalesce("underlying_inflation", "inflation_yoy"))
+        .withColumn("reported_rate", within_own_spread(F.col("real_rate_10y"), _REPORTED_SPREADS))
+        .withColumn("underlying_rate", within_own_spread(underlying_rate, _SPREADS))
         .withColumn("usual_rate", F.avg("underlying_rate").over(so_far(ENTITY)))
     )

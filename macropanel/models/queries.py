@@ -12,9 +12,11 @@ from macropanel.models import (
     neutral_rate,
     nowcast,
     outlook,
+    savings,
     switching,
     trend,
 )
+from macropanel.plans.rates.queries import savings_real_value
 from macropanel.plans.report.queries import monthly_panel, real_rate_metrics
 from macropanel.sources.tables import read_table, read_tables
 
@@ -72,3 +74,8 @@ def rate_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's five closest peers by its real rate over 2021 to 2023."""
     return neighbours.similar_entities(real_rate_metrics(spark, data_dir))
+
+
+def savings_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a deposit of 100 may be worth after inflation in three, five and ten years."""
+    return savings.savings_outlook(savings_real_value(spark, data_dir))

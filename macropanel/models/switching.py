@@ -1,25 +1,33 @@
 """Calm and turbulent spells of the real rate, as a hidden Markov model per entity (Hamilton, 1989).
 
 In both states the rate's monthly change follows a Student t distribution around zero; only the
-scale differs. So that mistyped figures do not define a state of their own, the tails are heavy and
-implausibly large changes count as unknown.
+scale differs. In either state a change may instead be a rare outlier of any magnitude, which explains
+a mistyped figure without opening a spell for it. No change is discarded.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.models.histories import fit_histories
 
 _DEGREES_OF_FREEDOM = 5
+_PEAK_DENSITY = 8 / (3 * math.pi * math.sqrt(_DEGREES_OF_FREEDOM))
 _LEAST_SCALE = 0.01
+# Turbulent moves are at least this many times calm ones, so an even history is not split at random.
+_LEAST_CONTRAST = 2.0
+# The chance of an outlier, per unit of the logarithm of its size and per direction.
+_OUTLIER_DENSITY = 0.002
+# The search for the turbulent scale starts from the wildest stretch of this many months.
+_SPELL_MONTHS = 9
 # Imagined months of evidence, which keep a short history from giving certain or collapsed estimates.
-_PRIOR_MOVES = np.array([[9.0, 0.5], [0.5, 9.0]])
-_PRIOR_MONTHS = 2.0
+_PRIOR_STAYS, _PRIOR_SWITCHES, _PRIOR_MONTHS = 9.0, 0.5, 2.0
 
 OUTPUTS = (
     "turbulent_probability",
@@ -30,56 +38,69 @@ OUTPUTS = (
 )
 
 
-def regime_switching(metrics: DataFrame, iterations: int = 25, max_change: float = 10.0) -> DataFrame:
+def regime_switching(metrics: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Each valid month's ``state`` and the probability, given the whole history, that it is turbulent.
 
     Every row repeats its entity's fitted model: the typical monthly change in each state, in
-    percentage points, and the monthly odds of switching either way.
+    percentage points, and the monthly odds of switching either way. Each entity is refitted until no
+    parameter changes by more than the share ``tolerance``.
     """
-    model = functools.partial(_baum_welch, iterations=iterations, max_change=max_change)
+    model = functools.partial(_baum_welch, tolerance=tolerance)
     state = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return fit_histories(metrics, model, ["real_rate_10y"], OUTPUTS).withColumn("state", state)
 
 
-def _baum_welch(
-    _lengths: np.ndarray, rates: np.ndarray, iterations: int, max_change: float
-) -> list[np.ndarray]:
-    changes = np.diff(rates, axis=0, prepend=np.nan)[..., None]
-    seen = np.abs(changes) <= max_change
-    squares = np.where(seen, changes, 0) ** 2
+def _baum_welch(_lengths: np.ndarray, rates: np.ndarray, tolerance: float) -> list[np.ndarray]:
+    """Parameters have a row per state, calm first, and a column per entity; months come before both."""
+    changes = np.diff(rates, axis=0, prepend=np.nan)[:, None]
+    seen, squares = ~np.isnan(changes), np.nan_to_num(changes**2)
     typical = np.ma.median(np.ma.array(squares, mask=~seen), axis=0).filled(0) + _LEAST_SCALE**2
-    variance = prior_variance = typical * [1.0, 6.0]
-    odds = np.tile(_normalized(_PRIOR_MOVES), (rates.shape[1], 1, 1))
-
-    for _ in range(iterations):
-        trust = (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + squares / variance)
-        density = trust ** ((_DEGREES_OF_FREEDOM + 1) / 2) / np.sqrt(variance)
-        states, moves = _forward_backward(np.where(seen, density + np.finfo(float).tiny, 1), odds)
-        odds = _normalized(_PRIOR_MOVES + (moves * seen[1:, :, None]).sum(axis=0))
-        spread = _PRIOR_MONTHS * prior_variance + (states * trust * squares).sum(axis=0)
-        variance = spread / (_PRIOR_MONTHS + (states * seen).sum(axis=0))
-
-    entities, (calm, turbulent) = np.arange(len(odds)), np.argsort(variance, axis=1).T
-    return [
-        states[:, entities, turbulent],
-        np.sqrt(variance[entities, calm]),
-        np.sqrt(variance[entities, turbulent]),
-        odds[entities, calm, turbulent],
-        odds[entities, turbulent, calm],
-    ]
-
-
-def _forward_backward(density: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each month's state, and of each pair of states in neighbouring months."""
-    past, future = np.empty_like(density), np.ones_like(density)
-    past[0] = _normalized(density[0])
-    for t in range(1, len(density)):
-        past[t] = _normalized(np.einsum("ei,eij->ej", past[t - 1], odds) * density[t])
-    for t in range(len(density) - 1, 0, -1):
-        future[t - 1] = _normalized(np.einsum("eij,ej->ei", odds, density[t] * future[t]))
-    pairs = past[:-1, :, :, None] * odds * (density * future)[1:, :, None, :]
-    return _normalized(past * future), pairs / pairs.sum(axis=(2, 3), keepdims=True)
-
-
-def _normalized(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=-1, keepdims=True)
+    stretches = sliding_window_view(np.pad(squares[:, 0], ((0, _SPELL_MONTHS), (0, 0))), _SPELL_MONTHS, axis=0)
+    prior = np.vstack([typical, np.maximum(6 * typical, np.median(stretches, axis=2).max(axis=0))])
+    variance = prior.copy()
+    leaving = np.full(prior.shape, _PRIOR_SWITCHES / (_PRIOR_STAYS + _PRIOR_SWITCHES))
+
+    moving = np.arange(rates.shape[1])
+    while len(moving):
+        own_squares, own_seen, *before = (each[..., moving] for each in (squares, seen, variance, leaving))
+        states, switches, regular, trust = _expectations(own_squares, own_seen, *before)
+        months = states * regular * own_seen
+        spread = _PRIOR_MONTHS * prior[:, moving] + (months * trust * own_squares).sum(axis=0)
+        variance[:, moving] = _variances(spread, _PRIOR_MONTHS + months.sum(axis=0))
+        chances = _PRIOR_STAYS + _PRIOR_SWITCHES + (states[:-1] * own_seen[1:]).sum(axis=0)
+        leaving[:, moving] = (_PRIOR_SWITCHES + (switches * own_seen[1:]).sum(axis=0)) / chances
+        shift = np.abs(np.array([variance[:, moving], leaving[:, moving]]) / before - 1)
+        moving = moving[shift.max(axis=(0, 1)) > tolerance]
+
+    states = _expectations(squares, seen, variance, leaving)[0]
+    return [states[:, 1], *np.sqrt(variance), *leaving]
+
+
+def _variances(spread: np.ndarray, months: np.ndarray) -> np.ndarray:
+    """The likeliest variances of the two states that are at least ``_LEAST_CONTRAST`` apart."""
+    free, contrast = spread / months, np.array([[1], [_LEAST_CONTRAST**2]])
+    tied = contrast * (spread / contrast).sum(axis=0) / months.sum(axis=0)
+    return np.where(free[1] >= contrast[1] * free[0], free, tied)
+
+
+def _expectations(
+    squares: np.ndarray, seen: np.ndarray, variance: np.ndarray, leaving: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Per month and state: the chances of being in it, of leaving it and of no outlier; and the change's weight."""
+    trust = (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + squares / variance)
+    shape = (1 + squares / variance / _DEGREES_OF_FREEDOM) ** (-(_DEGREES_OF_FREEDOM + 1) / 2)
+    regular = _PEAK_DENSITY * shape / np.sqrt(variance)
+    density = regular + _OUTLIER_DENSITY / np.sqrt(squares + variance.max(axis=0))
+    evidence = np.where(seen[:, 0], density[:, 1] / density[:, 0], 1)
+
+    # With two states, the forward and backward passes need only the odds of the second to the first.
+    (up, down), (stay_low, stay_high) = leaving, 1 - leaving
+    past, future = evidence.copy(), evidence.copy()
+    for earlier, later in zip(past, past[1:]):
+        later *= (up + stay_high * earlier) / (stay_low + down * earlier)
+    for later, earlier in zip(future[::-1], future[-2::-1]):
+        earlier *= (down + stay_high * later) / (stay_low + up * later)
+    odds, before, after = past * future / evidence, past[:-1], future[1:]
+    total = stay_low + up * after + before * (down + stay_high * after)
+    states = np.stack([1 / (1 + odds), odds / (1 + odds)], axis=1)
+    return states, np.stack([up * after / total, before * down / total], axis=1), regular / density, trust

@@ -1,6 +1,7 @@
 """The models against brute force, against simulated truth, and on held-out months."""
 
 import functools
+import itertools
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from macropanel.models import clusters, factors, mortgages, neighbours, nowcast, outlook, switching, trend
 from macropanel.models.neutral_rate import neutral_rate
+from macropanel.models.savings import savings_outlook
 from macropanel.plans.report.panel import valid_months
 from macropanel.plans.series import coverage
 from macropanel.sources.tables import read_table
@@ -101,6 +103,27 @@ def test_hidden_states_are_recovered(spark):
     assert set(flat.state) == {"calm"}
 
 
+def test_a_spell_of_huge_moves_is_turbulent_and_a_lone_typo_is_not(spark):
+    random = np.random.default_rng(10)
+    changes = random.normal(0, 0.1, (2, 150))
+    changes[0, 50:90] = random.uniform(11, 25, 40) * random.choice([-1, 1], 40)
+    histories = changes[[0, 1, 1]].cumsum(axis=1)
+    histories[1, 70] += 40
+    wild, mistyped, correct = by_entity(switching.regime_switching(real_rates(spark, histories)), "date")
+    assert np.flatnonzero(wild.state == "turbulent").tolist() == list(range(50, 90))
+    assert 11 < wild.turbulent_scale.iloc[0] < 25
+    assert list(mistyped.state) == list(correct.state) and set(mistyped.state[50:90]) == {"calm"}
+
+
+def test_the_fit_of_the_states_has_converged(observations):
+    metrics = valid_months(observations)
+    usual, tighter = (
+        np.concatenate([rows.turbulent_probability for rows in by_entity(result, "date")])
+        for result in (switching.regime_switching(metrics), switching.regime_switching(metrics, tolerance=1e-8))
+    )
+    assert np.abs(usual - tighter).max() < 0.005
+
+
 def test_a_history_is_fitted_the_same_in_any_company(spark):
     random = np.random.default_rng(5)
     histories = [random.standard_t(2, months).cumsum() for months in (40, 64)]
@@ -123,7 +146,7 @@ def test_the_neutral_rate_is_tracked_within_its_band(spark):
                 rows += [(entity, month(n), "FEDFUNDS", policy * (10 if n == 30 else 1))]
                 rows += [(entity, month(n, d), "DGS10", random.normal(market, 0.1)) for d in (3, 12, 25)]
                 rows += [(entity, month(n), "OUTPUT", output[n])] * (n % 3 == 0)
-        truths.append((neutral[12:], gaps[12:, 0]))
+        truths.append((neutral, gaps[:, 0]))
     result = neutral_rate(table(spark, "observations", rows), table(spark, "series_catalog", CATALOG))
     found = result.orderBy("entity_id", "date").toPandas()
     truth, policy_error = np.concatenate(truths, axis=1)
@@ -135,6 +158,21 @@ def test_the_neutral_rate_is_tracked_within_its_band(spark):
     assert doubt[month(80)] > doubt[month(40)]
 
 
+def test_steady_inflation_is_seen_at_any_cadence_and_size_and_from_the_first_month(spark):
+    cases = {1: (1, 6.0), 2: (3, 6.0), 3: (12, 6.0), 4: (3, 80.0)}
+    rows = []
+    for entity, (cadence, inflation) in cases.items():
+        for n in range(-12, 157):
+            rows += [(entity, month(n), series, inflation + 1) for series in ("FEDFUNDS", "DGS10")]
+            rows += [(entity, month(n), "CPIAUCSL", (1 + inflation / 100) ** (n / 12))] * (n % cadence == 0)
+    steady = table(spark, "observations", rows)
+    neutral = neutral_rate(steady, table(spark, "series_catalog", CATALOG)).toPandas()
+    np.testing.assert_allclose(neutral.neutral_rate, 1, atol=0.01)
+    assert neutral.date.min() == day("2009-01-01")
+    for rows, (_, inflation) in zip(by_entity(outlook.inflation_forecast(steady).rows), cases.values(), strict=True):
+        np.testing.assert_allclose(rows.forecast_6m, inflation, atol=0.01)
+
+
 @pytest.mark.parametrize(
     ("predict", "bound"),
     [
@@ -173,6 +211,34 @@ def test_the_nowcast_never_sees_the_yields_it_estimates(observations):
     assert_rows(seen.rows.drop("actual_yield"), hidden.rows.drop("actual_yield"))
 
 
+def test_a_month_with_only_a_held_out_yield_does_not_move_the_nowcast(spark):
+    rows = [(1, month(n), series, n / 50) for n in range(60, 108) for series in ("FEDFUNDS", "MMNRNJ")]
+    rows += [(1, month(110), "FEDFUNDS", 9.0)]
+    held_out = [(1, month(n), "MMNRNJ", 1.0) for n in (108, 109)]
+    hidden, seen = (table(spark, "observations", rows + more) for more in ([], held_out))
+    assert_rows(nowcast.deposit_yield_nowcast(hidden).rows, nowcast.deposit_yield_nowcast(seen).rows)
+
+
+def test_the_savings_outlook_matches_the_exact_distribution(spark):
+    factors = {1: [0.5, 0.97, 1.02, 1.3] * 6, 2: [1.01] * 24, 3: [1.01] * 23}
+    rows = [(2, month(36), None), (2, month(37), -5.0)]
+    for entity, own in factors.items():
+        balances = [100.0] * 12
+        for factor in own:
+            balances.append(balances[-12] * factor)
+        rows += [(entity, month(n), balance) for n, balance in enumerate(balances)]
+    balances = frame(spark, rows, "entity_id long, date date, real_balance double")
+    found = savings_outlook(balances).collect()
+    assert sorted(row[:3] for row in found) == [(entity, years, 24) for entity in (1, 2) for years in (3, 5, 10)]
+    for row in found:
+        years = itertools.repeat(np.unique(factors[row.entity_id]), row.horizon_years)
+        outcomes = 100 * functools.reduce(np.multiply.outer, years)
+        assert row.loss_probability == pytest.approx((outcomes < 100).mean(), abs=0.015)
+        for share, value in zip((0.05, 0.5, 0.95), row[4:]):
+            assert (outcomes < value - 1e-7).mean() - 0.015 <= share <= (outcomes <= value + 1e-7).mean() + 0.015
+    assert_rows(savings_outlook(balances.repartition(3)), found, 0)
+
+
 def test_factors_are_the_singular_vectors_of_the_standardized_months(observations):
     metrics = valid_months(observations)
     months = metrics.select(*factors.VARIABLES).dropna().toPandas()
@@ -231,11 +297,25 @@ def test_full_reach_finds_the_exact_neighbours_among_copies_and_strays(spark, co
 @pytest.mark.parametrize("dimensions", [2, 36])
 def test_the_default_reach_finds_nearly_all_neighbours(spark, dimensions):
     vectors = np.random.default_rng(8).normal(size=(1500, dimensions)).cumsum(axis=1)
-    found = {(row.entity_id, row.peer_id) for row in found_neighbours(spark, vectors).collect()}
+    found = {(row.entity_id, row.peer_id) for row in found_neighbours(spark, vectors, cell_size=128).collect()}
     assert len(found) == 7500
     assert len(found & {(entity, peer) for entity, _, peer, _ in true_neighbours(vectors)}) > 0.97 * 7500
 
 
+def test_cells_of_several_levels_and_small_groups_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BRANCHING", 6)
+    monkeypatch.setattr(neighbours, "GROUP_SIZE", 100)
+    vectors = 1e6 + np.random.default_rng(11).normal(size=(500, 3))
+    assert_rows(found_neighbours(spark, vectors, reach=1, cell_size=10), true_neighbours(vectors))
+
+
+def test_recall_holds_among_a_hundred_thousand_paths(spark):
+    vectors = np.random.default_rng(12).normal(size=(100_000, 36)).cumsum(axis=1)
+    sampled = by_entity(found_neighbours(spark, vectors).where("entity_id < 200"))
+    fifths = [np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors[:200]]
+    assert np.mean([rows.distance <= fifth + 1e-9 for rows, fifth in zip(sampled, fifths, strict=True)]) > 0.95
+
+
 def test_pairs_far_from_everything_else_still_get_all_their_peers(spark):
     vectors = np.random.default_rng(9).normal(size=(300, 30))
     vectors[:60] += np.vstack([100 * np.eye(30), 130 * np.eye(30)])
