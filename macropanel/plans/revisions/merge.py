@@ -6,6 +6,8 @@ maximum is indifferent to order and repetition, so the feed can come in any port
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from macropanel.sources.tables import Location
 RELEASE_COLUMNS = ("published_at", "update_id", "withdrawn", "value")
 
 
-def newest_releases(releases: DataFrame) -> DataFrame:
+def newest_releases(releases: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
     """Each observation's newest release, which may be a withdrawal."""
     newest = F.max(F.struct(*RELEASE_COLUMNS)).alias("newest")
-    return releases.groupBy(*OBSERVATION_KEY).agg(newest).select(*OBSERVATION_KEY, "newest.*")
+    return releases.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
 def in_force(releases: DataFrame) -> DataFrame:
@@ -30,11 +32,12 @@ def in_force(releases: DataFrame) -> DataFrame:
     return standing.select(*OBSERVATION_KEY, "value", "update_id", "published_at")
 
 
-def apply_updates(observations: DataFrame, updates: DataFrame) -> DataFrame:
-    """The observations after the feed, one row per entity, series and date."""
-    newest = newest_releases(updates)
-    untouched = daily_values(observations, ENTITY).join(newest, list(OBSERVATION_KEY), "left_anti")
-    return untouched.unionByName(in_force(newest).select(*untouched.columns))
+def apply_updates(observations: DataFrame, updates: DataFrame, by: Sequence[str] = ENTITY) -> DataFrame:
+    """The observations after the feed, one row per panel, series and date."""
+    key = [*by, "series_id", "date"]
+    newest = newest_releases(updates, key)
+    untouched = daily_values(observations, by).join(newest, key, "left_anti")
+    return untouched.unionByName(newest.where(~F.col("withdrawn")).select(*untouched.columns))
 
 
 class ObservationStore:
@@ -57,7 +60,7 @@ class ObservationStore:
             F.lit(False).alias("withdrawn"),
             "value",
         )
-        self._table.replace((), snapshot)
+        self._table.create(snapshot)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply ``updates``, at a cost that follows their size and not the store's."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -31,42 +31,68 @@ Layers = Mapping[str, Sequence[Layer]]
 
 @dataclass(frozen=True)
 class Folding:
-    """``fold`` reduces any rows, in any order, to one per ``key``, whose columns are never null."""
+    """``fold`` reduces any rows, in any order, to the current ones of each ``key``, which is never null."""
 
     key: Sequence[str]
     fold: Transform
 
 
-class PartitionedTable:
-    """Parquet rows under ``root``. Every change becomes visible all at once, or not at all.
+class MergedTable:
+    """Parquet rows under ``root``. A merge only adds a layer, which reading folds into the rest.
 
-    ``partition`` is a SQL expression that gives each row one of a modest number of integers, such as
-    its year. An existing table keeps the one it was created with.
+    Every change becomes visible all at once, or not at all. ``partition`` is a SQL expression that gives
+    each row one of a modest number of integers, such as its year; an existing table keeps the one it was
+    created with. Files are sorted by ``cluster_by``, so that a filter on those columns skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, root: Location, partition: str):
+    def __init__(
+        self, spark: SparkSession, root: Location, partition: str, folding: Folding, cluster_by: Sequence[str] = ()
+    ):
         self._spark, self._versions = spark, Versions(spark, root)
         self._partition = self._versions.record.get("partition", partition)
+        self._key, self._fold, self._cluster_by = list(folding.key), folding.fold, cluster_by
 
     @property
     def exists(self) -> bool:
         return self._versions.number > 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those in ``partitions``."""
-        return self._scan(self._layers(partitions))
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether a stream's batch was the last merged, as after a stop and a replay."""
+        return batch_id == self._versions.record.get("batch_id")
+
+    def create(self, folded: DataFrame) -> None:
+        """Make rows that need no folding the whole table, without shuffling them again."""
+        self._write(folded, {}, rebalance=False)
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Merge in ``changes``, creating the table if need be."""
+        self.merge_folded(self._fold(changes), batch_id)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``, creating the table if need be."""
-        self._write(rows, {name: layers for name, layers in self._layers().items() if name not in partitions})
+    def merge_folded(self, folded: DataFrame, batch_id: int | None = None) -> None:
+        """``merge`` changes that folding would leave as they are."""
+        self._compact()
+        self._write(folded, self._layers(), batch_id=batch_id)
+
+    def last_merged(self) -> DataFrame:
+        """The folded changes of the last merge."""
+        return self._scan({name: stack[-1:] for name, stack in self._last_touched().items()})
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._flatten(self._layers())
+
+    def read_last_touched(self, narrow: Transform) -> DataFrame:
+        """The current rows of the partitions that the last merge touched, among the keys that ``narrow`` keeps."""
+        return self._fold(narrow(self._scan(self._last_touched())))
 
-    def _layers(self, partitions: Collection[str] | None = None) -> Layers:
+    def _layers(self) -> Layers:
         """Each partition's layers, oldest first."""
-        return {
-            name: [Layer(*layer) for layer in layers]
-            for name, layers in self._versions.record.get("layers", {}).items()
-            if partitions is None or name in partitions
-        }
+        stacks = self._versions.record.get("layers", {})
+        return {name: [Layer(*layer) for layer in stack] for name, stack in stacks.items()}
+
+    def _last_touched(self) -> Layers:
+        newest = self._versions.record["newest"]
+        return {name: stack for name, stack in self._layers().items() if stack[-1].folder == newest}
 
     def _scan(self, layers: Layers) -> DataFrame:
         root = self._versions.root
@@ -75,13 +101,15 @@ class PartitionedTable:
         paths = [f"{root}/{layer.folder}/{name}" for name in layers for layer in layers[name]]
         return self._spark.read.schema(self._versions.record["schema"]).parquet(*paths)
 
-    def _write(self, rows: DataFrame, beneath: Layers, **details: Any) -> None:
+    def _write(self, rows: DataFrame, beneath: Layers, rebalance: bool = True, **details: Any) -> None:
         """Write ``rows`` on top of the layers ``beneath``, then commit both as the next version."""
         folder, layers = self._versions.new_folder(), dict(beneath)
         path = f"{self._versions.root}/{folder}"
-        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        placed = rows.withColumn("part", F.expr(self._partition)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(path)
+        placed = rows.withColumn("part", F.expr(self._partition))
+        if rebalance:
+            # This gathers a small partition into one file and splits a large one among tasks.
+            placed = placed.hint("rebalance", "part")
+        placed.sortWithinPartitions("part", *self._cluster_by).write.partitionBy("part").parquet(path)
         for name in files.list_names(self._spark, path):
             if name.startswith("part="):
                 added = Layer(folder, files.size(self._spark, f"{path}/{name}"))
@@ -95,34 +123,8 @@ class PartitionedTable:
             **details,
         )
 
-
-class MergedTable(PartitionedTable):
-    """A table with one row per key. A merge only adds a layer, which reading folds into the rest."""
-
-    def __init__(self, spark: SparkSession, root: Location, partition: str, folding: Folding):
-        super().__init__(spark, root, partition)
-        self._key, self._fold = list(folding.key), folding.fold
-
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether a stream's batch was the last merged, as after a stop and a replay."""
-        return batch_id == self._versions.record.get("batch_id")
-
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge in ``changes``, creating the table if need be."""
-        self._compact()
-        self._write(self._fold(changes), self._layers(), batch_id=batch_id)
-
-    def last_merged(self) -> tuple[set[str], DataFrame]:
-        """The partitions that the last merge touched, and its folded changes."""
-        newest = self._versions.record["newest"]
-        added = {name: stack[-1:] for name, stack in self._layers().items() if stack[-1].folder == newest}
-        return set(added), self._scan(added)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self._flatten(self._layers(partitions))
-
     def _flatten(self, layers: Layers) -> DataFrame:
-        """One row per key. Under small upper layers, the rest of the bottom one needs no shuffle."""
+        """The folded rows. Under small upper layers, the rest of the bottom one needs no shuffle."""
         bottom = self._scan({name: stack[:1] for name, stack in layers.items()})
         if all(len(stack) == 1 for stack in layers.values()):
             return bottom

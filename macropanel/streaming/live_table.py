@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macropanel.operators.lookups import lookup
-from macropanel.sources.merged_table import Folding, MergedTable, PartitionedTable, Transform
+from macropanel.sources.merged_table import Folding, MergedTable, Transform
 from macropanel.sources.tables import Location, stream_table
 
+# Up to this many touched groups are listed in a filter that lets the scan of the state skip the others.
+LISTED_GROUPS = 1000
+
 
 def hash_buckets(column: str, count: int = 16) -> str:
     """A partition expression for keys that have no date."""
@@ -46,12 +49,19 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class Derived:
     """A result that is stored too, and recomputed for every ``group`` that a batch touches.
 
-    Recomputing lets a late row change or retract earlier results. A group lies in one partition.
+    Recomputing lets a late row change or retract earlier results. A batch appends the new rows of its
+    groups and a marker for each, which supersedes the group's older rows even if it now has none. A group
+    decides its partition.
     """
 
     group: Sequence[str]
     compute: Transform
 
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """The rows, markers included, of each group's latest batch."""
+        latest = rows.groupBy(*self.group).agg(F.max("_batch").alias("_batch"))
+        return lookup(rows, latest, latest.columns, "left_semi").select(*rows.columns)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -90,8 +100,9 @@ class LiveTable:
 
     def read(self, spark: SparkSession, out_dir: Location) -> DataFrame:
         """The result as of the last complete batch."""
-        stored = self._results(spark, out_dir) if self.derived else self._state(spark, out_dir)
-        return self.view(stored.read())
+        if not self.derived:
+            return self.view(self._state(spark, out_dir).read())
+        return self.view(self._results(spark, out_dir).read().where("NOT _marker").drop("_marker", "_batch"))
 
     def _apply(self, spark: SparkSession, out_dir: Location, batch: DataFrame, batch_id: int) -> None:
         state = self._state(spark, out_dir)
@@ -104,21 +115,29 @@ class LiveTable:
             rows = spark.read.schema(batch.schema).parquet().union(batch)
             state.merge(self.prepare(rows), batch_id)
         if self.derived:
-            self._recompute(state, self._results(spark, out_dir))
+            self._recompute(state, self._results(spark, out_dir), batch_id)
+
+    def _recompute(self, state: MergedTable, results: MergedTable, batch_id: int) -> None:
+        def stamped(rows: DataFrame, marker: bool = False) -> DataFrame:
+            return rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_marker": F.lit(marker)})
+
+        def of_touched_groups(rows: DataFrame) -> DataFrame:
+            leading = [row[0] for row in touched.select(group[0]).distinct().take(LISTED_GROUPS + 1)]
+            if len(leading) <= LISTED_GROUPS:
+                rows = rows.where(F.col(group[0]).isin(leading))
+            return lookup(rows, touched, group, "left_semi")
 
-    def _recompute(self, state: MergedTable, results: PartitionedTable) -> None:
         group, compute = list(self.derived.group), self.derived.compute
-        partitions, changes = state.last_merged()
-        if results.exists:
-            touched = changes.select(*group).distinct()
-            kept = lookup(results.read(partitions), touched, group, "left_anti")
-            rows = compute(lookup(state.read(partitions), touched, group, "left_semi")).unionByName(kept)
-        else:
-            rows = compute(state.read())
-        results.replace(partitions, rows)
+        if not results.exists:
+            results.merge_folded(stamped(compute(state.read())), batch_id)
+        elif not results.has_applied(batch_id):
+            touched = state.last_merged().select(*group).distinct()
+            rows = stamped(compute(state.read_last_touched(of_touched_groups)))
+            results.merge_folded(rows.unionByName(stamped(touched, marker=True), allowMissingColumns=True), batch_id)
 
     def _state(self, spark: SparkSession, out_dir: Location) -> MergedTable:
-        return MergedTable(spark, f"{out_dir}/state", self.partition, self.folding)
+        cluster_by = self.derived.group if self.derived else ()
+        return MergedTable(spark, f"{out_dir}/state", self.partition, self.folding, cluster_by)
 
-    def _results(self, spark: SparkSession, out_dir: Location) -> PartitionedTable:
-        return PartitionedTable(spark, f"{out_dir}/result", self.partition)
+    def _results(self, spark: SparkSession, out_dir: Location) -> MergedTable:
+        return MergedTable(spark, f"{out_dir}/result", self.partition, Folding(self.derived.group, self.derived.latest))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from macropanel.schemas import TABLES
+from macropanel.sources.versions import Versions
 from macropanel.streaming.queries import LIVE_TABLES
 from tests.helpers import arrow_table, assert_matches_sql, failing_commit, moment, month, rows_of
 
@@ -42,6 +43,23 @@ def update(update_id, time, value=1.0, series="DGS10", withdrawn=False):
     return (update_id, 1, month(0), series, value, withdrawn, published, published)
 
 
+@pytest.mark.parametrize("name", ["kpis", "release_sessions", "revision_alerts"])
+def test_a_small_batch_writes_only_its_own_groups(spark, deliver, data_root, tmp_path, name):
+    live, data_dir = LIVE_TABLES[name], data_root / "sf0.01"
+    rows = list(zip(*pq.read_table(data_dir / f"{live.source}.parquet").to_pydict().values()))
+    few = rows[:: len(rows) // 49]
+    del rows[:: len(rows) // 49]
+    earlier_files = set(deliver(name, rows).inputFiles())
+    result = deliver(name, few)
+    assert_matches_sql(result, f"stream_{name}", data_dir)
+    assert earlier_files < set(result.inputFiles())
+
+    versions = Versions(spark, tmp_path / "out" / "result")
+    written = spark.read.parquet(f"{versions.root}/{versions.record['newest']}").select(*live.derived.group)
+    places = [TABLES[live.source].names.index(column) for column in live.derived.group]
+    assert set(rows_of(written)) <= {tuple(row[place] for place in places) for row in few}
+
+
 def test_a_late_update_does_not_revive_a_withdrawn_key(deliver):
     assert deliver("apply_updates", [update(1, "10:00")]).count() == 1
     assert deliver("apply_updates", [update(3, "12:00", withdrawn=True)]).isEmpty()
