@@ -6,7 +6,7 @@ remembers how each value was written, so a field can be accepted only if it has
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,15 @@ from macropanel.functions.dates import iso_date
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# What Spark's parser accepts at most: bytes of a document, characters of a name or number, and levels.
+_MAX_BYTES, _MAX_NAME, _MAX_NUMBER, _MAX_DEPTH = 16 << 20, 50_000, 1000, 1000
+
+
+def reading_json(rows: DataFrame) -> DataFrame:
+    """Start a job that parses ``rows``. Of members with one name the last is to count, which is a session setting."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
 
 
 def parse_document(text: Column) -> Column:
@@ -21,14 +30,38 @@ def parse_document(text: Column) -> Column:
 
     Spark stops reading after the first value and ignores what follows. The text is therefore
     parsed inside an array, followed by its own hash, which is the second element only if nothing
-    came between. Of members with the same name the last counts; Spark offers that only as a
-    session setting, which this turns on.
+    came between. A text that looks complete but is too large or deep for the parser raises an
+    error, so that it is never mistaken for a broken one.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    refusal = F.raise_error(F.concat(F.lit("JSON beyond the parser's size or depth limits: "), F.left(text, F.lit(80))))
+
+    def is_sealed(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(pair.isNotNull(), intact).when(_beyond_limits(text), refusal)
+
     # Filtering a one-element array names the parsed value, so the text is parsed only once.
-    return F.get(F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal), 0)
+    return F.get(F.filter(F.array(sealed), is_sealed), 0)
+
+
+def _beyond_limits(text: Column) -> Column:
+    """Whether a text closes all its brackets and exceeds a limit of the parser."""
+
+    def nest(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    long_token = text.rlike(rf'[{{,]\s*+"[^"]{{{_MAX_NAME},}}+"\s*+:|(?<![0-9.])[0-9.]{{{_MAX_NUMBER}}}')
+    too_large = (F.octet_length(text) >= _MAX_BYTES) | long_token
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^\[\]{{}}"]++', ""), "")
+    return F.aggregate(brackets, F.lit([0, 0]), nest, lambda end: (end[0] == 0) & ((end[1] >= _MAX_DEPTH) | too_large))
+
+
+def shorten_numbers(text: Column) -> Column:
+    """JSON with its bare numbers cut to 18 digits in a row, up to which a variant recalls how each was written."""
+    shortened = F.regexp_replace(text, rf"({_STRING})|([0-9]{{18}})[0-9]++", "$1$2")
+    return F.when(text.rlike("[0-9]{19}"), shortened).otherwise(text)
 
 
 def parse_object(text: Column) -> Column:
@@ -108,15 +141,13 @@ def as_field(value: Column, field: T.StructField) -> Column:
 
 
 def value_kind(value: Column) -> Column:
-    """'boolean', 'bigint', 'double', 'date', 'string' or 'json'; null for a JSON null."""
+    """'boolean', 'bigint', 'double', 'date', 'string' or 'json'; null for a JSON null. See ``shorten_numbers``."""
     written = F.schema_of_variant(value)
-    # Integers beyond 64 bits are stored as decimals without a fraction.
-    long_integer = written.endswith(",0)") & (F.abs(as_number(value)) >= 2.0**63)
     return (
         F.when(written == "VOID", None)
         .when(written == "BOOLEAN", "boolean")
         .when(written == "STRING", F.when(as_date(value).isNull(), "string").otherwise("date"))
-        .when((written == "BIGINT") | long_integer, "bigint")
+        .when(written == "BIGINT", "bigint")
         .when((written == "DOUBLE") | written.startswith("DECIMAL"), "double")
         .otherwise("json")
     )

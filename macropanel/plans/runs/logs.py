@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import iso_timestamp, whole_seconds_apart
-from macropanel.functions.json_values import as_bare_integer, as_string, member, parse_object
+from macropanel.functions.json_values import as_bare_integer, as_string, member, parse_object, reading_json
 from macropanel.operators.blocked import min_after, with_running
 from macropanel.operators.filters import compute_once
 from macropanel.operators.ranking import with_median
@@ -35,7 +35,7 @@ def parse_lines(logs: DataFrame) -> DataFrame:
         return F.when(percent.isNotNull(), reported)
 
     kind = text("type")
-    return compute_once(logs, "event", parse_object(F.col("line_text"))).select(
+    return compute_once(reading_json(logs), "event", parse_object(F.col("line_text"))).select(
         *LINE_KEY,
         event.isNotNull().alias("is_event"),
         iso_timestamp(text("ts")).alias("logged_at"),
@@ -145,7 +145,7 @@ def run_lineage(logs: DataFrame) -> DataFrame:
     read, made = (member(event, f"data.lineage.{side}", "array<variant>") for side in ("inputs", "outputs"))
     roles = F.create_map(F.lit("input"), read, F.lit("output"), made)
     return (
-        compute_once(logs, "event", parse_object(F.col("line_text")))
+        compute_once(reading_json(logs), "event", parse_object(F.col("line_text")))
         .where(as_string(member(event, "type")) == "payload")
         .select("run_id", F.explode(roles).alias("role", "names"))
         .select("run_id", "role", F.explode(F.transform("names", as_string)).alias("name"))

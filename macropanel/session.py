@@ -22,6 +22,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Of JSON members with one name, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Most jobs share the panel's stages, whose compiled code would not survive in the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time it takes to build a plan.

@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import time
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.functions.dates import date_parameter
 from macropanel.operators.filters import filter_series, filter_since
 from macropanel.schemas import TABLES
-from macropanel.scratch import materialize
+from macropanel.scratch import materialize, shared_folder
 from macropanel.sources.files import absolute
 from macropanel.sources.tables import Location, table_path
 
@@ -45,8 +47,28 @@ def bind(rows: DataFrame, name: str) -> DataFrame:
 def load_query(
     spark: SparkSession, name: str, sql: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Bind the result of ``sql`` to ``name``. ``parameters`` fill its ``:markers`` as values."""
-    return bind(spark.sql(sql, args=dict(parameters or {})), name)
+    """Run any query and bind its whole result to ``name``. ``parameters`` fill its ``:markers`` as values.
+
+    The result is stored first, so it keeps its rows when the sources change, and a statement that fails
+    leaves the earlier working table in place.
+    """
+    started = time.perf_counter()
+    stored = _snapshot(spark.sql(sql, args=dict(parameters or {})))
+    log.info("ran in %.1f s: %s", time.perf_counter() - started, " ".join(sql.split()))
+    return bind(stored, name)
+
+
+def _snapshot(rows: DataFrame) -> DataFrame:
+    """Store any columns: by position, as names may repeat, and as a checkpoint if Parquet lacks a type."""
+    try:
+        return materialize(rows.toDF(*map("c{}".format, range(len(rows.columns)))), "loaded").toDF(*rows.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE":
+            raise
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def load_series(

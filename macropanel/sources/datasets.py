@@ -23,6 +23,7 @@ from macropanel.sources.versions import Versions
 log = logging.getLogger(__name__)
 
 PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}"
+MANIFEST = "name string, path string, schema string, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,20 @@ def write_datasets(
     return written
 
 
+def write_split(rows: DataFrame, out_dir: Location, columns: Mapping[str, Sequence[str]]) -> dict[str, Dataset]:
+    """Write several datasets in one pass. Each takes the rows whose ``dataset`` is its name, and its ``columns``."""
+    versions, counts = Versions(rows.sparkSession, out_dir), Observation()
+    folder = f"{versions.root}/{versions.new_folder()}"
+    counted = rows.observe(counts, *(F.count_if(F.col("dataset") == name).alias(name) for name in columns))
+    counted.write.parquet(folder, partitionBy="dataset")
+    written = {
+        name: Dataset(f"{folder}/dataset={name}", rows.select(*own).schema.toDDL(), counts.get[name])
+        for name, own in columns.items()
+    }
+    commit_datasets(versions, written)
+    return written
+
+
 def _write_counted(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Dataset:
     """Rows are counted as they are written, so the count costs no second pass."""
     observation = Observation()
@@ -79,14 +94,43 @@ def commit_datasets(versions: Versions, written: Mapping[str, Dataset], **detail
         name: asdict(dataset) | {"path": dataset.path.removeprefix(f"{versions.root}/")}
         for name, dataset in written.items()
     }
-    folders = (entry["path"].split("/")[0] for entry in entries.values())
-    versions.commit(folders, **details, datasets=entries)
+    folders = [entry["path"].split("/")[0] for entry in entries.values()]
+    versions.commit(folders + versions.record.get("manifest_folders", []), **details, datasets=entries)
     for name, dataset in written.items():
         log.info("wrote %s: %d rows at %s", name, dataset.row_count, dataset.path)
 
 
+def commit_manifest(versions: Versions, folder: str, written: DataFrame) -> None:
+    """Make any number of datasets current, which ``written`` lists with the columns of ``MANIFEST``.
+
+    Their list is kept as Parquet in the version's ``folder``, so neither a record nor this process holds it.
+    """
+    spark, path = written.sparkSession, f"{folder}/manifest"
+    kept = read_manifest(spark, versions).join(written, "name", "left_anti")
+    named, seen, is_new = versions.record.get("datasets", {}), Observation(), F.col("path").startswith(folder)
+    kept.unionByName(written).observe(
+        seen,
+        F.collect_set(F.substring_index("path", "/", 1)).alias("folders"),
+        F.collect_set(F.when(is_new & F.col("name").isin(*named), F.col("name"))).alias("replaced"),
+    ).write.parquet(f"{versions.root}/{path}")
+
+    entries = {name: entry for name, entry in named.items() if name not in seen.get["replaced"]}
+    listed = sorted({folder, *seen.get["folders"]})
+    folders = [entry["path"].split("/")[0] for entry in entries.values()]
+    versions.commit(folders + listed, datasets=entries, manifest=path, manifest_folders=listed)
+    if log.isEnabledFor(logging.INFO):
+        for row in read_manifest(spark, versions).where(is_new).toLocalIterator():
+            log.info("wrote %s: %d rows at %s/%s", row.name, row.row_count, versions.root, row.path)
+
+
+def read_manifest(spark: SparkSession, versions: Versions) -> DataFrame:
+    """The datasets that ``commit_manifest`` has listed, with their paths relative to the output folder."""
+    paths = [f"{versions.root}/{versions.record['manifest']}"] if "manifest" in versions.record else []
+    return spark.read.schema(MANIFEST).parquet(*paths)
+
+
 def current_datasets(versions: Versions) -> dict[str, Dataset]:
-    """The datasets of an output folder's latest version, by name."""
+    """The datasets that an output folder's latest version names itself; they take precedence over its manifest."""
     return {
         name: Dataset(**entry | {"path": f"{versions.root}/{entry['path']}"})
         for name, entry in versions.record.get("datasets", {}).items()
@@ -95,7 +139,9 @@ def current_datasets(versions: Versions) -> dict[str, Dataset]:
 
 def read_dataset(spark: SparkSession, out_dir: Location, name: str) -> DataFrame:
     """The current dataset ``name``; raises ``FileNotFoundError`` if none has been completed."""
-    datasets = current_datasets(Versions(spark, out_dir))
-    if name not in datasets:
-        raise FileNotFoundError(f"no dataset {name!r} has been completed at {out_dir}")
-    return datasets[name].read(spark)
+    versions = Versions(spark, out_dir)
+    if name in (datasets := current_datasets(versions)):
+        return datasets[name].read(spark)
+    if listed := read_manifest(spark, versions).where(F.col("name") == name).first():
+        return Dataset(f"{versions.root}/{listed.path}", listed.schema, listed.row_count).read(spark)
+    raise FileNotFoundError(f"no dataset {name!r} has been completed at {out_dir}")

@@ -6,18 +6,20 @@ is one complete JSON object: a cut-off body gives no records, because nobody can
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macropanel.functions import json_values
+from macropanel.functions.json_values import reading_json
 from macropanel.operators.filters import compute_once
 from macropanel.schemas import UNKEYED_OBSERVATIONS
-from macropanel.sources.datasets import Dataset, write_datasets
+from macropanel.sources.datasets import Dataset, write_split
 from macropanel.sources.tables import Location
 
 # The query service stops a JSON answer at this many records without saying so.
 RESPONSE_ROW_CAP = 1000
+_RECORD_PLACE = ("response_id", "row_no", "entity_id")
 
 
 def read_json_files(
@@ -32,32 +34,37 @@ def read_json_files(
 
 def response_records(responses: DataFrame, schema: StructType = UNKEYED_OBSERVATIONS) -> DataFrame:
     """One row per record, typed by ``schema``; a member that is missing or does not fit is null."""
-    shape = ", ".join(f"`{name}`: variant" for name in schema.names)
-    body = json_values.parse_object(F.col("body"))
-    records = json_values.member(body, "rows", f"array<struct<{shape}>>")
+    records = F.posexplode(_records(json_values.parse_object(F.col("body")), schema)).alias("row_no", "record")
     return (
-        responses.select("response_id", "entity_id", F.posexplode(records).alias("row_no", "record"))
+        reading_json(responses)
+        .select("response_id", "entity_id", records)
         .where(F.col("record").isNotNull())
-        .select(
-            "response_id",
-            "row_no",
-            "entity_id",
-            *(json_values.as_field(F.col("record")[field.name], field) for field in schema),
-        )
+        .select(*_RECORD_PLACE, *_typed_members(schema))
     )
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The responses whose body is null, cut off or not a JSON object, unchanged."""
-    return responses.where(json_values.parse_object(F.col("body")).isNull())
+def _records(document: Column, schema: StructType) -> Column:
+    shape = ", ".join(f"`{name}`: variant" for name in schema.names)
+    return json_values.member(document, "rows", f"array<struct<{shape}>>")
+
+
+def _typed_members(schema: StructType) -> list[Column]:
+    return [json_values.as_field(F.col("record")[field.name], field) for field in schema]
 
 
 def load_responses(responses: DataFrame, out_dir: Location) -> dict[str, Dataset]:
-    """Write the datasets ``records`` and, for the bodies that cannot be read, ``quarantine``."""
-    return write_datasets(
-        {"records": response_records(responses), "quarantine": unreadable_responses(responses)},
-        out_dir,
+    """Write the datasets ``records`` and, for the bodies that cannot be read, ``quarantine``, in one pass."""
+    schema, unreadable = UNKEYED_OBSERVATIONS, F.col("document").isNull()
+    records = F.posexplode_outer(_records(F.col("document"), schema)).alias("row_no", "record")
+    rows = (
+        compute_once(reading_json(responses), "document", json_values.parse_object(F.col("body")))
+        .withColumn("dataset", F.when(unreadable, "quarantine").otherwise("records"))
+        .withColumn("body", F.when(unreadable, F.col("body")))
+        .select(*responses.columns, "dataset", records)
+        .where("dataset = 'quarantine' OR record IS NOT NULL")
+        .select(*responses.columns, "dataset", "row_no", *_typed_members(schema))
     )
+    return write_split(rows, out_dir, {"records": [*_RECORD_PLACE, *schema.names], "quarantine": responses.columns})
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
@@ -74,18 +81,23 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        compute_once(responses, "document", json_values.parse_object(F.col("body")))
+        compute_once(reading_json(responses), "document", json_values.parse_object(F.col("body")))
         .withColumns(sizes)
         .select("response_id", status.alias("status"), *sizes)
     )
 
 
+def untyped_records(body: Column) -> Column:
+    """The elements of a body's 'rows' as maps of their members; null for those that are no objects."""
+    return json_values.member(json_values.parse_object(body), "rows", "array<map<string, variant>>")
+
+
 def infer_field_types(responses: DataFrame) -> DataFrame:
     """The fields of each working table, typed from every record and not from a sample."""
-    body = json_values.parse_object(F.col("body"))
-    records = json_values.member(body, "rows", "array<map<string, variant>>")
     kinds = (
-        responses.select("target_name", F.explode(records).alias("record"))
+        reading_json(responses)
+        .withColumn("body", json_values.shorten_numbers(F.col("body")))
+        .select("target_name", F.explode(untyped_records(F.col("body"))).alias("record"))
         .select("target_name", F.explode("record").alias("field", "value"))
         .groupBy("target_name", "field", json_values.value_kind(F.col("value")).alias("kind"))
         .count()

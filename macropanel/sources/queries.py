@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.operators.resample import daily_points, monthly_values
 from macropanel.schemas import DEFAULT_START, ENTITY, REPORT_SERIES
 from macropanel.scratch import new_folder
-from macropanel.sources import catalog, exports, json_records, row_batches
+from macropanel.sources import catalog, exports, inferred_tables, json_records, row_batches
 from macropanel.sources.datasets import write_dataset
 from macropanel.sources.tables import open_source, read_table, table_path
 
@@ -28,6 +28,14 @@ YEARLY_MEANS_BY_KIND = """
     GROUP BY ALL
 """
 
+DESCRIBED_RATES = """
+    SELECT entity_id, date, series_id, value, title, entity_name, tags, publisher
+    FROM IDENTIFIER(:observations)
+    JOIN IDENTIFIER(:series_catalog) USING (series_id)
+    LEFT JOIN IDENTIFIER(:entities) USING (entity_id)
+    WHERE unit = 'percent' AND date >= DATE '2010-01-01'
+"""
+
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen columns of the observations, read by catalog name."""
@@ -46,6 +54,13 @@ def load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.load_series(spark, "report_input", table, REPORT_SERIES, DEFAULT_START)
 
 
+def load_caller_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate since 2010 with its series and entity, loaded by a caller's SQL into a working table."""
+    names = ("observations", "series_catalog", "entities")
+    tables = {name: catalog.register_table(spark, data_dir, name) for name in names}
+    return catalog.load_query(spark, "described_rates", DESCRIBED_RATES, tables)
+
+
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' monthly values, stored as the working table ``monthly_values``."""
     observations = read_table(spark, data_dir, "observations")
@@ -108,6 +123,12 @@ def infer_json_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_records.infer_field_types(read_table(spark, data_dir, "query_responses"))
 
 
+def load_inferred_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the working tables loaded from JSON with inferred columns and types."""
+    tables = inferred_tables.load_inferred_tables(read_table(spark, data_dir, "query_responses"))
+    return inferred_tables.table_cells(spark, tables)
+
+
 def unnest_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positional rows of every batch, named and typed."""
     return row_batches.unnest_json_rows(read_table(spark, data_dir, "row_batches"))

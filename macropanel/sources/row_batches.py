@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from macropanel.functions import json_values
 from macropanel.schemas import OBSERVATIONS
-from macropanel.sources.datasets import PLAIN_NAME, Dataset, commit_datasets
+from macropanel.sources.datasets import PLAIN_NAME, commit_manifest
 from macropanel.sources.tables import Location
 from macropanel.sources.versions import Versions
 
@@ -25,16 +25,18 @@ def unnest_json_rows(
     """One row per inner array of ``rows_json``, with its position ``row_no`` and the columns ``keep``.
 
     Each field of ``schema`` takes the cell at its name's place in ``column_names``. It is null if
-    the name is absent, the row too short or the cell of another type.
+    the name is absent, the row too short or the cell of another type. A batch that is anything but an
+    array of arrays gives no rows.
     """
     document = json_values.parse_document(F.col("rows_json"))
-    rows = json_values.content(document, "array<array<variant>>")
+    elements = json_values.content(document, "array<array<variant>>")
+    rows = F.get(F.filter(F.array(elements), lambda each: F.forall(each, F.isnotnull)), 0)
     places = F.array(*(F.array_position("column_names", name) - 1 for name in schema.names))
     cells = (F.get("cells", F.col("places")[number]) for number in range(len(schema)))
     return (
-        batches.withColumn("places", places.cast("array<int>"))
+        json_values.reading_json(batches)
+        .withColumn("places", places.cast("array<int>"))
         .select(*keep, "places", F.posexplode(rows).alias("row_no", "cells"))
-        .where(F.col("cells").isNotNull())
         .select(*keep, "row_no", *map(json_values.as_field, cells, schema))
     )
 
@@ -48,20 +50,19 @@ def write_row_batches(
     """
     spark, rows = batches.sparkSession, unnest_json_rows(batches, schema)
     versions = Versions(spark, out_dir)
-    path, name = f"{versions.root}/{versions.new_folder()}", _folder_name(F.col("dataset")).alias("name")
-    rows.select("*", name).write.parquet(path, partitionBy="name")
+    folder, name = versions.new_folder(), _folder_name(F.col("dataset"))
+    path = f"{versions.root}/{folder}/rows"
+    # Rebalancing gathers a small dataset into one file and splits a large one among tasks.
+    rows.withColumn("_name", name).hint("rebalance", "_name").write.parquet(path, partitionBy="_name")
     written = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    # One row per output folder, the same list that Spark has just held to commit the write.
-    sizes = (
+    counts = (
         written.unionByName(batches.select("dataset"), allowMissingColumns=True)
         .groupBy("dataset")
-        .agg(name, F.count("row_no").alias("rows"))
-        .collect()
+        .agg(F.count("row_no").alias("row_count"))
     )
-    columns = rows.schema.toDDL()
-    datasets = {size.dataset: Dataset(f"{path}/name={size.name}", columns, size.rows) for size in sizes}
-    commit_datasets(versions, datasets)
+    places = {"path": F.concat(F.lit(f"{folder}/rows/_name="), name), "schema": F.lit(rows.schema.toDDL())}
+    commit_manifest(versions, folder, counts.withColumns(places).withColumnRenamed("dataset", "name"))
     return written
 
 

@@ -6,6 +6,7 @@ WITH listed AS (
     SELECT batch_id, dataset, column_names,
            unnest(range(len(inner_rows)))::INTEGER AS row_no, unnest(inner_rows) AS inner_row
     FROM listed
+    WHERE list_bool_and([coalesce(json_type(element) = 'ARRAY', false) FOR element IN inner_rows])
 ), named AS (
     SELECT batch_id, dataset, row_no, json_extract(inner_row, '$[*]') AS cells,
            cells[list_position(column_names, 'entity_id')] AS entity_cell,
@@ -14,7 +15,6 @@ WITH listed AS (
            cells[list_position(column_names, 'value')] AS value_cell,
            cells[list_position(column_names, 'note')] AS note_cell
     FROM numbered
-    WHERE json_type(inner_row) = 'ARRAY'
 )
 SELECT batch_id, dataset, row_no,
        CASE WHEN regexp_full_match(entity_cell ->> '$', '[+-]?\d+')

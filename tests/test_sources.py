@@ -5,12 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from macropanel import scratch
 from macropanel.plans.intake import downloads, validation
 from macropanel.schemas import OBSERVATION_KEY, OBSERVATIONS, UNKEYED_OBSERVATIONS
-from macropanel.sources import catalog, exports, json_records, row_batches
+from macropanel.sources import catalog, exports, inferred_tables, json_records, row_batches
 from macropanel.sources.datasets import read_dataset, write_dataset
 from macropanel.sources.merged_table import Folding, MergedTable
 from macropanel.sources.tables import read_table, read_tables
@@ -55,6 +56,28 @@ class TestCatalog:
         loaded = catalog.load_query(spark, "loaded", "SELECT :text AS text", {"text": "' OR 1=1 --"})
         assert loaded.first().text == "' OR 1=1 --"
 
+    def test_a_loaded_query_outlives_its_source_and_a_failing_statement(self, spark, tmp_path, caplog):
+        catalog.create_table(spark.range(3), "changing", tmp_path)
+        with caplog.at_level(logging.INFO, "macropanel"):
+            catalog.load_query(spark, "loaded", "SELECT id FROM changing WHERE id > 0")
+        assert "s: SELECT id FROM changing" in caplog.text and "loaded loaded: 2 rows" in caplog.text
+        catalog.insert_rows(spark.range(5), "changing")
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            catalog.load_query(spark, "loaded", "SELECT 1 / id FROM changing")
+        assert rows_of(spark.table("loaded")) == [(1,), (2,)]
+
+    @pytest.mark.parametrize(
+        "sql",
+        [
+            "SELECT id, id, count(*) FROM range(2) GROUP BY id",
+            "SELECT NULL, array()",
+            "SELECT map(1, id) FROM range(0)",
+        ],
+    )
+    def test_a_loaded_query_may_have_any_columns(self, spark, sql):
+        loaded = catalog.load_query(spark, "loaded", sql)
+        assert (loaded.dtypes, rows_of(loaded)) == (spark.sql(sql).dtypes, rows_of(spark.sql(sql)))
+
     def test_a_working_table_can_be_replaced_queried_and_dropped(self, spark):
         catalog.stage_table(spark.range(3), "numbers")
         catalog.stage_table(spark.table("numbers").where("id > 0"), "numbers")
@@ -88,6 +111,49 @@ class TestJson:
         records = json_records.read_json_files(spark, tmp_path, UNKEYED_OBSERVATIONS, lines)
         assert_rows(records, [(day("2010-01-01"), "DGS10", 3.5)] * count)
 
+    def test_files_without_a_schema(self, spark, tmp_path):
+        (tmp_path / "records.json").write_text('[{"n": 1, "value": 3}, {"value": 3.5, "ok": true}]')
+        records = json_records.read_json_files(spark, tmp_path)
+        assert records.dtypes == [("n", "bigint"), ("ok", "boolean"), ("value", "double")]
+
+    def test_working_tables_get_the_columns_and_types_of_their_records(self, spark):
+        bodies = [
+            (
+                "a.b",
+                '{"rows": [7, {"n": 1, "N": "2024-01-31", "n": 2, "any": "x"},'
+                ' {"n": 99999999999999999999, "any": [1]}]}',
+            ),
+            ("a.b", '{"rows": [{"n": "cut off'),
+            ("A.B", '{"rows": [{"x": 1e999, "void": null}, {"x": 2}]}'),
+            ("none", '{"columns": ["z", "a"], "rows": []}'),
+        ]
+        responses = [(number, 9, name, moment("2024-01-01"), body) for number, (name, body) in enumerate(bodies)]
+        tables = inferred_tables.load_inferred_tables(table(spark, "query_responses", responses))
+        assert {target: spark.table(each.name).dtypes[2:] for target, each in tables.items()} == {
+            "a.b": [("N", "date"), ("any", "string"), ("n", "bigint")],
+            "A.B": [("void", "string"), ("x", "double")],
+            "none": [("z", "string"), ("a", "string")],
+        }
+        cells = inferred_tables.table_cells(spark, tables).collect()
+        expected = [("a.b", 0, 1, "n", "bigint", 2), ("a.b", 0, 1, "N", "date", day("2024-01-31"))]
+        expected += [("a.b", 0, 1, "any", "json", '"x"'), ("a.b", 0, 2, "any", "json", "[1]")]
+        expected += [("A.B", 2, 1, "x", "double", 2.0)]
+        assert_rows([[cell for cell in row if cell is not None] for row in cells], expected)
+
+    @pytest.mark.parametrize("limit", ["size", "depth", "number", "name"])
+    def test_a_body_beyond_the_parser_is_never_called_malformed(self, spark, limit):
+        member = {
+            "size": f'"{"a" * 21_000_000}"',
+            "depth": "[" * 1100 + "]" * 1100,
+            "number": "1" * 1100,
+            "name": f'{{"{"a" * 60_000}": 1}}',
+        }[limit]
+        body = f'{{"rows": [], "extra": {member}}}'
+        whole, cut_off = ([(1, 9, "t", moment("2024-01-01"), text)] for text in (body, body[:-1]))
+        assert json_records.audit_responses(table(spark, "query_responses", cut_off)).first().status == "malformed"
+        with pytest.raises(PySparkException, match="beyond the parser"):
+            json_records.audit_responses(table(spark, "query_responses", whole)).collect()
+
     def test_unreadable_bodies_are_quarantined_whole(self, spark, tmp_path):
         bodies = [f'{{"rows": [7, {self.RECORD}]}}', f'{{"rows": [{self.RECORD}, {{"da', None, "{}"]
         responses = [(number, 9, "t", moment("2024-01-01"), body) for number, body in enumerate(bodies)]
@@ -113,6 +179,16 @@ class TestJson:
             assert rows_of(read_dataset(spark, tmp_path, name).select("entity_id")) == entities
         assert "wrote replaced: 1 rows" in caplog.text and "wrote emptied: 0 rows" in caplog.text
 
+    def test_many_dataset_names_stay_out_of_the_version_record(self, spark, tmp_path):
+        for name in ("set 0", "plain"):
+            batches = [(number, f"set {number}", f"[[{number}]]", ["entity_id"]) for number in range(1, 40)]
+            write_dataset(spark.range(5), tmp_path, "plain")
+            row_batches.write_row_batches(table(spark, "row_batches", [*batches, (0, name, "[[0]]", [])]), tmp_path)
+        versions = Versions(spark, tmp_path)
+        assert "set " not in str(versions.record) and len(versions.unused_folders()) == 2
+        assert read_dataset(spark, tmp_path, "set 39").first().entity_id == 39
+        assert [read_dataset(spark, tmp_path, name).count() for name in ("set 0", "plain")] == [1, 1]
+
 
 class TestIntake:
     def test_clean_and_rejected_rows_are_exactly_the_input(self, spark, awkward, awkward_dir, tmp_path):
