@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.functions.dates import date_parameter
 from macropanel.plans.intake.downloads import plan_ingest, write_ingest_lists
 from macropanel.plans.intake.validation import validate_observations
-from macropanel.plans.report.publish import publish_report
+from macropanel.plans.report.publish import current_report, publish_report
 from macropanel.plans.report.summaries import kpi_summary
 from macropanel.plans.revisions.merge import ObservationStore
 from macropanel.plans.revisions.refresh import refresh_report
@@ -71,9 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take in at once")
 
-    query, sql = command(_query, "data"), command(_sql, "data")
+    query, sql = command(_query, "data"), command(_sql)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that 'list' shows")
     sql.add_argument("text", help="a statement in Spark SQL")
+    sql.add_argument("--data", help=_OPTIONS["data"])
+    sql.add_argument("--report", help="the folder of a published report, whose datasets go by their names")
     for answering in (query, sql):
         answering.add_argument("--out", help="write the whole result here instead of showing its start")
     command(_list)
@@ -134,10 +136,12 @@ def _query(arguments: Arguments) -> None:
 
 
 def _sql(arguments: Arguments) -> None:
-    """Run SQL over the input tables."""
+    """Run SQL over the input tables, the newest published report, or both."""
     spark, data_dir = _session(arguments), arguments.data
-    present = (name for name in TABLES if files.exists(spark, table_path(data_dir, name)))
+    present = (name for name in TABLES if data_dir and files.exists(spark, table_path(data_dir, name)))
     tables = {name: read_table(spark, data_dir, name) for name in present}
+    if arguments.report:
+        tables |= current_report(spark, arguments.report).read(spark)
     _deliver(query_tables(spark, arguments.text, **tables), arguments.out, "result")
 
 

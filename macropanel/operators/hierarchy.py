@@ -7,6 +7,7 @@ the table keeps one row per node and the passes grow with the logarithm of the l
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -57,7 +58,9 @@ def roll_up(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
             "least": F.struct("node", F.lit(0).cast("bigint").alias("links")),
         }
     )
-    reach, reached = 1, None
+    reach, reached, settled = 1, None, []
+    # A node that nothing reaches and that has nowhere to jump takes no part in later passes.
+    is_settled = ~F.col("reached") & F.col("jump").isNull()
     while True:
         state, measured = materialize_measuring(
             _double_reach(state, amounts, reach),
@@ -65,25 +68,29 @@ def roll_up(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
             reached=F.count_if("reached"),
             unsettled=F.count_if(F.col("reached") & F.col("new_least")),
         )
-        if measured["reached"] == 0:
-            return state.select("node", *amounts, "height")
         # Jumps reach fewer nodes in every pass, until only the nodes on loops are left.
-        if measured["reached"] == reached and measured["unsettled"] == 0:
-            off_loops = state.where(~F.col("reached")).select("node", *amounts, "height")
-            return off_loops.unionByName(_loop_totals(state, amounts))
-        reach, reached = 2 * reach, measured["reached"]
+        if measured["reached"] in (0, reached) and measured["unsettled"] == 0:
+            results = [rows.select("node", *amounts, "height") for rows in (*settled, state.where(~F.col("reached")))]
+            loops = [_loop_totals(state, amounts)] if measured["reached"] else []
+            return functools.reduce(DataFrame.unionByName, results + loops)
+        settled.append(state.where(is_settled))
+        state, reach, reached = state.where(~is_settled), 2 * reach, measured["reached"]
 
 
 def _with_jump(links: DataFrame) -> DataFrame:
     """Add ``jump``: the parent, if it has a row."""
-    known = links.select(F.col("node").alias("jump"))
-    return links.join(known, F.col("parent") == F.col("jump"), "left")
+    return _follow(links, "parent", links.select(F.col("node").alias("parent"), F.col("node").alias("jump")))
 
 
 def _look_ahead(state: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``ahead``: the ``columns`` of the node that each node jumps to."""
-    targets = state.select(F.col("node").alias("jump"), F.struct(*columns).alias("ahead"))
-    return state.join(targets, "jump", "left")
+    return _follow(state, "jump", state.select(F.col("node").alias("jump"), F.struct(*columns).alias("ahead")))
+
+
+def _follow(rows: DataFrame, link: str, targets: DataFrame) -> DataFrame:
+    """A left join on ``link``, which rows without one bypass, so that they do not all meet under null."""
+    linked = rows.where(F.col(link).isNotNull()).join(targets, link, "left")
+    return linked.unionByName(rows.where(F.col(link).isNull()), allowMissingColumns=True)
 
 
 def _double_reach(state: DataFrame, amounts: Sequence[str], reach: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.filters import filter_valid
@@ -32,15 +32,18 @@ def recency_rank(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 def band_averages(rows: DataFrame, column: str, size: int, by: Sequence[str]) -> DataFrame:
     """``recent_avg`` of the newest ``size`` values and ``prior_avg`` of the ``size`` before.
 
-    A short band averages what it has, and an empty one is null.
+    A short band averages what it has, and an empty one is null. Equal values average to exactly
+    themselves, so rounding cannot give a flat history a direction.
     """
+
+    def mean(in_band: Column) -> Column:
+        value = F.when(in_band, F.col(column))
+        return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
     recent = F.col("recency") <= size
     return (
         recency_rank(rows, column, by)
         .where(F.col("recency") <= 2 * size)
         .groupBy(*by)
-        .agg(
-            F.avg(F.when(recent, F.col(column))).alias("recent_avg"),
-            F.avg(F.when(~recent, F.col(column))).alias("prior_avg"),
-        )
+        .agg(mean(recent).alias("recent_avg"), mean(~recent).alias("prior_avg"))
     )

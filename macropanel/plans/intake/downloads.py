@@ -78,9 +78,8 @@ def plan_ingest(requests: DataFrame, addresses: DataFrame) -> DataFrame:
         .select("latest.request_id", F.lit("stored").alias("stored"))
     )
     outcome = F.coalesce("refusal", "stored", F.lit("overwritten"))
-    return judged.join(winners, "request_id", "left").select(
-        "request_id", "user_id", "url", outcome.alias("outcome"), "destination"
-    )
+    plan = judged.join(winners, "request_id", "left").withColumn("outcome", outcome)
+    return materialize(plan.select("request_id", "user_id", "url", "outcome", "destination"), "ingest-plan")
 
 
 def write_ingest_lists(plan: DataFrame, out_dir: Location) -> dict[str, Dataset]:

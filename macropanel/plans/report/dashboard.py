@@ -4,16 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.reshape import attach_summary, pivot_values, union_labeled
 from macropanel.operators.spine import in_order
+from macropanel.plans.report.publish import current_report
 from macropanel.schemas import ENTITY
-
+from macropanel.sources.catalog import query_tables
+from macropanel.sources.tables import Location
+
+# What the dashboard asks of each dataset.
+STATEMENTS = {
+    "fisher_gap": "SELECT * FROM fisher_gap ORDER BY date",
+    "deposit_vs_loan": "SELECT * FROM deposit_vs_loan",
+    "trend": "SELECT * FROM trend",
+    "kpis": "SELECT * FROM kpis",
+}
 _REAL_YIELDS = {"mortgage_30y": "mortgage_real_yield", "deposit_savings": "deposit_real_yield"}
 
 
+def query_report(spark: SparkSession, out_dir: Location, sql: str) -> DataFrame:
+    """Answer ``sql`` over the newest complete report in ``out_dir``, whose datasets go by their plain names.
+
+    All four names are bound from one version record, so they never mix two publications.
+    """
+    return query_tables(spark, sql, **current_report(spark, out_dir).read(spark))
+
+
 def stacked(tables: Mapping[str, DataFrame], by: Sequence[str] = ENTITY) -> DataFrame:
     """All datasets in one table, each row labelled with its ``dataset``."""
     stack = union_labeled(tables, "dataset")

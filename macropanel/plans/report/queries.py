@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macropanel.plans.report import dashboard, panel, provenance, publish, requests, summaries
-from macropanel.schemas import ENTITY
+from macropanel.schemas import DEFAULT_START, ENTITY
 from macropanel.scratch import new_folder
 from macropanel.sources.datasets import write_dataset
 from macropanel.sources.json_records import response_records
@@ -80,6 +82,18 @@ def report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_rows(_publish_all(spark, table_path(data_dir, "observations")))
 
 
+def dashboard_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's answers after each of two publications to one folder, from 2010 and from 2015."""
+    out_dir = new_folder(spark, "report")
+
+    def answers(start_date: dt.date) -> DataFrame:
+        publish.publish_report(spark, table_path(data_dir, "observations"), out_dir, start_date)
+        tables = {name: dashboard.query_report(spark, out_dir, sql) for name, sql in dashboard.STATEMENTS.items()}
+        return dashboard.stacked(tables).select(F.lit(start_date).alias("start_date"), "*")
+
+    return answers(DEFAULT_START).union(answers(dt.date(2015, 1, 1)))
+
+
 def report_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly dataset of a report published from the JSON responses."""
     records = response_records(read_table(spark, data_dir, "query_responses"))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.dates import month_start, seconds_apart, time_slot
+from macropanel.functions.dates import month_number, month_start, seconds_apart, time_slot
 from macropanel.operators.blocked import count_before, max_before, min_after, with_running
 from macropanel.operators.resample import daily_values, latest_quotes
 from macropanel.operators.spine import in_order
-from macropanel.plans.report.panel import monthly_quotes, report_input, valid_months_of_quotes
+from macropanel.plans.report.panel import MONTHS_PER_YEAR, monthly_quotes, report_input, valid_months_of_quotes
 from macropanel.plans.report.summaries import kpis
 from macropanel.plans.revisions.merge import RELEASE_COLUMNS
 from macropanel.schemas import ENTITY, OBSERVATION_KEY, REPORT_SERIES
-from macropanel.scratch import materialize
+from macropanel.scratch import materialize, materialize_measuring
 
 SECONDS_PER_DAY = 86_400
 # An observation's updates meet in one task only if they are published within one such block.
@@ -96,23 +96,18 @@ def _states(observations: DataFrame, updates: DataFrame) -> DataFrame:
 def real_rate_as_known(observations: DataFrame, updates: DataFrame) -> DataFrame:
     """Each entity's headline real rate at the end of every month in which updates were published.
 
-    ``cutoff`` is the next month's first day. Observations are reduced to months and shuffled before
-    they are repeated per cutoff, so more cutoffs cost neither another scan nor a larger shuffle.
+    ``cutoff`` is the next month's first day. Each table is scanned once, and a month is repeated only for
+    the cutoffs whose headline it can still decide, usually those of the following year or so.
     """
-    first_cutoff = F.add_months(month_start(F.col("published_at").cast("date")), 1)
-    dated = updates.withColumn("known_from", first_cutoff)
-    # Twelve values a year, however large the feed is.
-    cutoffs = dated.agg(F.collect_set("known_from")).scalar()
-
-    cutoff, by = F.col("cutoff"), ["entity_id", "cutoff"]
-    as_known = (
-        _monthly_candidates(report_input(observations), report_input(dated))
-        .repartition(*ENTITY)
-        .withColumn("cutoffs", cutoffs)
-        .withColumn("cutoff", F.explode("cutoffs"))
-        .where(F.col("known_from").isNull() | (F.col("known_from") <= cutoff))
-        .where(F.col("known_until").isNull() | (cutoff < F.col("known_until")))
-    )
+    first_cutoff = F.add_months(month_start(F.col("published_at").cast("date")), 1).alias("known_from")
+    newest = updates.groupBy(*OBSERVATION_KEY, first_cutoff).agg(F.max(F.struct(*RELEASE_COLUMNS)).alias("release"))
+    # There are twelve cutoffs a year, however large the feed is.
+    cutoffs = F.collect_set("known_from").cast("array<string>")
+    releases, measured = materialize_measuring(newest, "releases", cutoffs=cutoffs)
+
+    by = ["entity_id", "cutoff"]
+    candidates = _monthly_candidates(report_input(observations), report_input(releases))
+    as_known = deciding_months(candidates, F.lit(list(measured["cutoffs"])).cast("array<date>"))
     metrics = valid_months_of_quotes(latest_quotes(as_known, REPORT_SERIES.values(), by), by)
     return kpis(metrics, by).select(
         "cutoff",
@@ -123,16 +118,53 @@ def real_rate_as_known(observations: DataFrame, updates: DataFrame) -> DataFrame
     )
 
 
-def _monthly_candidates(observations: DataFrame, updates: DataFrame) -> DataFrame:
+def deciding_months(candidates: DataFrame, cutoffs: Column) -> DataFrame:
+    """Repeat each monthly candidate for every ``cutoff`` at which it is known and may matter to the headline.
+
+    A month is settled from the last cutoff that changes it. Once a positive price, a yield in the year
+    from then and any month at least a year later are all settled, a valid month exists whose figures
+    need nothing from before that price.
+    """
+    final = F.col("known_until").isNull()
+    settled = F.coalesce(F.max(F.greatest("known_from", "known_until")), F.array_min(cutoffs))
+    months = (
+        candidates.repartition(*ENTITY)
+        .groupBy(*ENTITY, month_number("date").alias("number"))
+        .agg(
+            F.collect_list(F.struct(*candidates.drop(*ENTITY).columns)).alias("candidates"),
+            F.when(F.max(F.when(final, F.col("cpiaucsl")))["value"] > 0, settled).alias("price"),
+            F.when(F.max(F.when(final, F.col("dgs10")))["value"].isNotNull(), settled).alias("yield"),
+            F.when(F.bool_or(final), settled).alias("month"),
+        )
+    )
+    newest_first = Window.partitionBy(*ENTITY).orderBy(F.desc("number"))
+    needs = (
+        F.col("price"),
+        F.min("yield").over(newest_first.rangeBetween(-MONTHS_PER_YEAR, 0)),
+        F.min("month").over(newest_first.rangeBetween(Window.unboundedPreceding, -MONTHS_PER_YEAR)),
+    )
+    all_settled = F.when(needs[0].isNotNull() & needs[1].isNotNull() & needs[2].isNotNull(), F.greatest(*needs))
+
+    def matters(cutoff: Column) -> Column:
+        known, gone = F.col("known_from"), F.least("known_until", "obsolete_from")
+        return (known.isNull() | (known <= cutoff)) & (gone.isNull() | (cutoff < gone))
+
+    return (
+        months.withColumn("base_from", all_settled)
+        .withColumn("obsolete_from", F.min("base_from").over(newest_first.rangeBetween(Window.unboundedPreceding, -1)))
+        .select(*ENTITY, "obsolete_from", F.inline("candidates"))
+        .withColumn("cutoff", F.explode(F.filter(cutoffs, matters)))
+    )
+
+
+def _monthly_candidates(observations: DataFrame, releases: DataFrame) -> DataFrame:
     """The observations that may end their month at some cutoff, with the cutoffs they are known at."""
     versions = (
-        updates.groupBy(*OBSERVATION_KEY, "known_from")
-        .agg(F.max(F.struct(*RELEASE_COLUMNS)).alias("release"))
-        .withColumn("known_until", F.lead("known_from").over(in_order(OBSERVATION_KEY, "known_from")))
+        releases.withColumn("known_until", F.lead("known_from").over(in_order(OBSERVATION_KEY, "known_from")))
         .where(~F.col("release.withdrawn"))
         .select(*OBSERVATION_KEY, "release.value", "known_from", "known_until")
     )
-    replaced = updates.groupBy(*OBSERVATION_KEY).agg(F.min("known_from").alias("known_until"))
+    replaced = releases.groupBy(*OBSERVATION_KEY).agg(F.min("known_from").alias("known_until"))
     snapshot = daily_values(observations, ENTITY).join(replaced, list(OBSERVATION_KEY), "left")
     known = versions.unionByName(snapshot, allowMissingColumns=True)
     return monthly_quotes(known, [*ENTITY, "known_from", "known_until"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macropanel.plans.report.dashboard import stacked
 from macropanel.plans.report.publish import publish_report
 from macropanel.plans.revisions import history, merge, refresh
 from macropanel.scratch import new_folder
@@ -45,3 +46,11 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     before = publish_report(spark, source, out_dir).datasets["fisher_gap"]
     after = refresh.refresh_report(spark, source, feed, out_dir).datasets["fisher_gap"]
     return refresh.changed_months(before.read(spark), after.read(spark))
+
+
+def refresh_single_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with all observations as one panel, read back after a refresh from the feed."""
+    source, feed = (table_path(data_dir, name) for name in _SNAPSHOT_AND_FEED)
+    out_dir = new_folder(spark, "report")
+    publish_report(spark, source, out_dir, by=())
+    return stacked(refresh.refresh_report(spark, source, feed, out_dir).read(spark), ())

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.plans.report.panel import report_input, valid_months
+from macropanel.functions.dates import month_start
+from macropanel.plans.report.panel import monthly_quotes, report_input, valid_months_of_quotes
 from macropanel.plans.report.publish import UNPUBLISHED_COLUMNS, Report, current_report, write_report
 from macropanel.plans.report.summaries import fisher_gap, report_tables
 from macropanel.plans.revisions.merge import apply_updates
@@ -18,27 +21,34 @@ def refresh_report(spark: SparkSession, source: Source, feed: Source, out_dir: L
     """Republish the report in ``out_dir`` as a full run on ``source`` with ``feed`` applied would.
 
     ``source`` is what the report was first published from and ``feed`` holds all updates since. Only
-    entities with an update are recomputed; the others keep their rows. The earlier report stays
-    current until the new one is complete.
+    panels with an update are recomputed; the others keep their rows. A report without keys is one panel.
+    The earlier report stays current until the new one is complete.
     """
     earlier = current_report(spark, out_dir)
-    if earlier.by != ENTITY:
-        raise ValueError(f"only a report by {ENTITY} can be refreshed, not one by {earlier.by}")
-
-    updates = report_input(open_source(spark, feed), earlier.start_date)
-    touched = materialize(updates.select(*ENTITY).distinct(), "touched")
-    updated = apply_updates(open_source(spark, source), updates)
-    # Spark moves this join down to the scan if few entities are touched, and else runs it on daily values.
-    months = valid_months(updated.join(touched, "entity_id", "left_semi"), ENTITY, earlier.start_date)
+    by = list(earlier.by)
+    observations, updates = (report_input(open_source(spark, each), earlier.start_date) for each in (source, feed))
+    touched = materialize(updates.select(*by, month_start("date").alias("date")).distinct(), "touched")
+    months = valid_months_of_quotes(_updated_quotes(observations, updates, touched, by), by)
 
     with cached(months.drop(*UNPUBLISHED_COLUMNS)) as metrics:
-        recomputed = report_tables(metrics)
-        tables = {
-            name: rows.join(touched, "entity_id", "left_anti").unionByName(recomputed[name])
-            for name, rows in earlier.read(spark).items()
-        }
-        tables["fisher_gap"] = fisher_gap(tables["fisher_gap"].repartition(*ENTITY))
-        return write_report(tables, out_dir, [source, feed], earlier.start_date, ENTITY)
+        tables = report_tables(metrics, by)
+        if by:
+            panels = touched.select(*by).distinct()
+            for name, rows in earlier.read(spark).items():
+                tables[name] = rows.join(panels, by, "left_anti").unionByName(tables[name])
+            tables["fisher_gap"] = fisher_gap(tables["fisher_gap"].repartition(*by), by)
+        return write_report(tables, out_dir, [source, feed], earlier.start_date, by)
+
+
+def _updated_quotes(observations: DataFrame, updates: DataFrame, touched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The month-end quotes of the ``touched`` panels. Only months with an update are looked at day by day."""
+    key = [*by, "date"]
+    as_they_were = monthly_quotes(observations, by).join(touched, key, "left_anti")
+    if by:
+        as_they_were = as_they_were.join(touched.select(*by).distinct(), list(by), "left_semi")
+    dated = observations.withColumn("month", month_start("date"))
+    revisited = dated.join(touched.toDF(*by, "month"), [*by, "month"], "left_semi")
+    return as_they_were.unionByName(monthly_quotes(apply_updates(revisited, updates, by), by))
 
 
 def changed_months(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -3,13 +3,14 @@
 import pytest
 
 from macropanel import cli
+from macropanel.plans.report.dashboard import STATEMENTS
 from macropanel.plans.report.publish import current_report
 from macropanel.plans.revisions.merge import ObservationStore
 from macropanel.registry import QUERIES
-from macropanel.sources.datasets import current_datasets
+from macropanel.sources.datasets import current_datasets, read_dataset
 from macropanel.sources.versions import Versions
 from macropanel.streaming.queries import LIVE_TABLES
-from tests.helpers import assert_matches_sql, day
+from tests.helpers import assert_matches_sql, assert_rows, day, failing_commit
 
 
 @pytest.fixture
@@ -35,6 +36,19 @@ def test_report_and_refresh(spark, run, tmp_path, capsys):
     assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("v000001-*")]
 
 
+def test_the_dashboard_reads_the_newest_complete_report_by_name(spark, run, tmp_path, monkeypatch):
+    run("report --source SOURCE --out OUT")
+    run("report --source SOURCE --out OUT --start-date 2010-06-01")
+    newest = current_report(spark, tmp_path).read(spark)
+    with failing_commit(), pytest.raises(OSError):
+        run("report --source SOURCE --out OUT --start-date 2011-01-01")
+
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark.newSession())
+    for name, sql in STATEMENTS.items():
+        run("sql --report OUT --out", str(tmp_path / "answers"), sql)
+        assert_rows(read_dataset(spark, tmp_path / "answers", "result"), newest[name])
+
+
 def test_a_bad_start_date_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("report --source SOURCE --out OUT --start-date yesterday")

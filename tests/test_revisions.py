@@ -1,12 +1,15 @@
 """Merging the feed and refreshing the report, also in portions and after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel.plans.report import dashboard
+from macropanel.plans.report.panel import monthly_quotes
 from macropanel.plans.report.publish import current_report, publish_report
-from macropanel.plans.revisions.history import observation_vintages
+from macropanel.plans.revisions.history import deciding_months, observation_vintages
 from macropanel.plans.revisions.merge import ObservationStore, apply_updates
 from macropanel.plans.revisions.refresh import changed_months, refresh_report
+from macropanel.schemas import ENTITY
 from macropanel.sources import merged_table
 from macropanel.sources.tables import read_tables
 from tests.helpers import assert_matches_sql, assert_rows, failing_commit, moment, month, table
@@ -43,19 +46,29 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, snapshot_and_feed, awkw
     assert_matches_sql(store.read(), "merge_observation_updates", awkward_dir)
 
 
-def test_a_refresh_equals_a_full_run_and_survives_a_stop(spark, snapshot_and_feed, tmp_path):
-    observations, updates = snapshot_and_feed
+@pytest.mark.parametrize("by", [ENTITY, ()])
+def test_a_refresh_equals_a_full_run_and_survives_a_stop(spark, snapshot_and_feed, tmp_path, by):
+    observations, updates = (rows if by else rows.drop("entity_id") for rows in snapshot_and_feed)
     out_dir, start_date = tmp_path / "refreshed", "2010-03-10"
-    first = publish_report(spark, observations, out_dir, start_date)
+    first = publish_report(spark, observations, out_dir, start_date, by)
     with failing_commit(), pytest.raises(OSError):
         refresh_report(spark, observations, updates, out_dir)
     assert current_report(spark, out_dir) == first
 
     once, twice = (refresh_report(spark, observations, updates, out_dir).read(spark) for _ in range(2))
-    in_full = publish_report(spark, apply_updates(observations, updates), tmp_path / "full", start_date)
+    in_full = publish_report(spark, apply_updates(observations, updates, by), tmp_path / "full", start_date, by)
     for refreshed in (once, twice):
-        assert_rows(dashboard.stacked(refreshed), dashboard.stacked(in_full.read(spark)))
-    assert changed_months(once["fisher_gap"], twice["fisher_gap"]).isEmpty()
+        assert_rows(dashboard.stacked(refreshed, by), dashboard.stacked(in_full.read(spark), by))
+    if by:
+        assert changed_months(once["fisher_gap"], twice["fisher_gap"]).isEmpty()
+
+
+def test_a_cutoff_needs_only_its_last_year_however_long_the_history(spark):
+    rows = [(1, month(n), series, 5.0) for n in range(160) for series in ("DGS10", "CPIAUCSL")]
+    known = {"known_from": F.add_months("date", 1), "known_until": F.lit(None).cast("date")}
+    candidates = monthly_quotes(table(spark, "observations", rows).withColumns(known), [*ENTITY, *known])
+    months = deciding_months(candidates, F.lit([month(n) for n in range(41, 161)]))
+    assert_rows(months.groupBy("cutoff").count().drop("cutoff"), [(13,)] * 120)
 
 
 def test_vintages_skip_repeats_and_withdrawn_spells(spark):
