@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,6 +97,9 @@ def assert_matches_sql(frame, name, data_dir):
     for column, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_nested(got.type):
             assert got.to_pylist() == wanted.to_pylist(), column
+        elif column == "json_value":
+            got, wanted = ([text and json.loads(text) for text in side.to_pylist()] for side in (got, wanted))
+            assert got == wanted, column
         elif got.type == wanted.type == pa.float64():
             assert got.is_null() == wanted.is_null(), column
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=column)
@@ -114,6 +119,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Gather the plan of everything that is written as Parquet, by batches of streams too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a test."""

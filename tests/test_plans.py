@@ -1,8 +1,11 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from macropanel.operators.hierarchy import roll_up
 from macropanel.operators.resample import period_last_value
 from macropanel.plans.intake.downloads import screen_urls
 from macropanel.plans.rates.spreads import spread_to_parent
@@ -10,7 +13,7 @@ from macropanel.plans.report.requests import answer_requests
 from macropanel.registry import QUERIES
 from macropanel.schemas import ENTITY
 from macropanel.scratch import materialize
-from tests.helpers import day, plan_of, settings
+from tests.helpers import day, frame, plan_of, settings, written_plans
 
 
 @pytest.mark.parametrize(
@@ -51,6 +54,24 @@ def test_json_is_parsed_once(spark, awkward_dir, name):
     assert plan_of(QUERIES[name](spark, awkward_dir)).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("name", ["read_json_records", "write_rows"])
+def test_json_that_is_written_is_parsed_once(spark, awkward_dir, name):
+    with written_plans() as plans:
+        QUERIES[name](spark, awkward_dir)
+    assert "".join(plans).count("parseJson") == 1
+
+
+def test_a_hierarchy_joins_no_null_jump_and_sets_settled_nodes_aside(spark):
+    chain, leaves = ([(n, n - 1 if n else None, 1) for n in range(20)], [(n, 0, 1) for n in range(20, 1000)])
+    nodes = materialize(frame(spark, chain + leaves, "node long, parent long, n long"), "nodes")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        totals = roll_up(nodes, ["n"])
+    assert totals.where("node = 0").first() == (0, 1000, 19)
+    filtered_first = r"Exchange hashpartitioning\(jump.*\n(.*Project.*\n)?.*isnotnull\(jump"
+    assert all(re.search(filtered_first, plan) for plan in plans[1:])
+    assert len(plans) > 4 and spark.read.parquet(*totals.inputFiles()).count() < 1100
+
+
 @pytest.fixture(scope="module")
 def hot_key_joins(spark):
     """Joins whose large side has a third of its rows under one key."""

@@ -4,7 +4,7 @@ import pytest
 
 from macropanel.registry import QUERIES
 from macropanel.sql_text import sql_files
-from tests.helpers import assert_matches_sql, plan_of, settings
+from tests.helpers import assert_matches_sql, plan_of, settings, written_plans
 
 WITH_SQL = [name for name in QUERIES if name in sql_files()]
 WITHOUT_SQL = [name for name in QUERIES if name not in sql_files()]
@@ -16,10 +16,14 @@ AS_ON_A_CLUSTER = {
 }
 
 
-def assert_scalable(frame):
-    plan = plan_of(frame)
-    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"):
-        assert node not in plan
+def run_checking_plans(spark, name, data_dir):
+    """Run a query, and inspect both what it writes on the way and what it returns."""
+    with written_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
+    for plan in (*plans, plan_of(result)):
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"):
+            assert node not in plan
+    return result
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -31,20 +35,24 @@ def test_matches_sql_on_the_sample_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
     with settings(spark, AS_ON_A_CLUSTER):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_scalable(result)
+        result = run_checking_plans(spark, name, awkward_dir)
         assert assert_matches_sql(result, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_runs_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
     with settings(spark, AS_ON_A_CLUSTER):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_scalable(result)
+        result = run_checking_plans(spark, name, awkward_dir)
         assert all(cell == cell for row in result.collect() for cell in row), "NaN in the result"
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(spark, empty_dir, name):
-    always_one_row = name in ("count_rows", "publish_single_report")
+    always_one_row = name in ("count_rows", "publish_single_report", "refresh_single_report")
     assert len(QUERIES[name](spark, empty_dir).collect()) == always_one_row
+
+
+def test_sorted_rates_come_by_entity_and_then_by_date(spark, data_root):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        keys = [(row.entity_id, row.date) for row in QUERIES["sort_by_date"](spark, data_root / "sf0.001").collect()]
+    assert keys == sorted(keys)
