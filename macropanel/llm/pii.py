@@ -157,7 +157,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     scored = F.expr(f"transform(pii, _span -> struct({fields}, 1 / (1 + exp(-({margin}))) AS probability))")
     thresholds = F.create_map(*(F.lit(each) for pair in model.thresholds.items() for each in pair))
     selected = F.filter(scored, lambda span: span.base | (span.probability >= thresholds[span.kind]))
-    preferred = F.sort_array(F.transform(selected, lambda span: F.struct(~span.base, -span.probability, span.alias("span"))))
+    keyed = F.transform(selected, lambda span: F.struct(~span.base, -span.probability, span.alias("span")))
+    preferred = F.sort_array(keyed)
     listed = F.filter(widest_first(preferred["span"]), lambda each: each.span.base | (each.span.end > each.reach))
     return docs.withColumn("pii", _candidates(whole_text())).withColumn("pii", listed["span"])
 
@@ -176,20 +177,21 @@ def _candidates(text: Column) -> Column:
             has_clue |= text.contains(clue)
         tagged = F.transform(
             find_matches(text, generator.pattern, CONTEXT_CHARACTERS),
-            lambda match: F.struct(match.alias("match"), F.lit(number).alias("source"), generator.check(match.value).alias("base")),
+            lambda match: match.withField("source", F.lit(number)).withField("base", generator.check(match.value)),
         )
         return F.when(has_clue, tagged).otherwise(F.array())
 
     def described(candidate: Column) -> Column:
-        match, kind = candidate.match, F.lit([generator.kind for generator in GENERATORS])[candidate.source]
+        kind = F.lit([generator.kind for generator in GENERATORS])[candidate.source]
         features = [
             *(candidate.source == number for number in range(len(GENERATORS))),
             candidate.base,
-            *_format_features(match.value),
-            *_context_features(kind, match.before, match.after),
+            *_format_features(candidate.value),
+            *_context_features(kind, candidate.before, candidate.after),
         ]
         vector = F.array(*(feature.cast("double") for feature in features)).alias("features")
-        return F.struct(kind.alias("kind"), match.start.alias("start"), match.end.alias("end"), candidate.base.alias("base"), vector)
+        place = (candidate[name].alias(name) for name in ("start", "end", "base"))
+        return F.struct(kind.alias("kind"), *place, vector)
 
     return F.transform(F.concat(*(proposals(*each) for each in enumerate(GENERATORS))), described)
 

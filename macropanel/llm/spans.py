@@ -22,7 +22,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def sweep(partial: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(
+            partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own))
+        )
 
     def scan(start: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, sweep)
@@ -57,7 +59,7 @@ def find_matches(text: Column, pattern: str, context: int) -> Column:
 
 
 def widest_first(spans: Column) -> Column:
-    """Spans by start, the wider and then the earlier listed first, each as ``span`` with the ``reach`` of those before."""
+    """Each ``span`` with the ``reach`` of those before it: by start, the wider and then the earlier listed first."""
     keyed = F.transform(spans, lambda span, at: F.struct(span["start"], -span["end"], at, span.alias("span")))
 
     def with_reach(ordered: Column) -> Column:

@@ -154,7 +154,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.score(texts[some]) for some in slices_by_size(texts, _TEXT_BYTES_AT_ONCE)]))
+        slices = slices_by_size(texts, _TEXT_BYTES_AT_ONCE)
+        return pa.array(np.concatenate([model.score(texts[some]) for some in slices]))
 
     return score(F.make_valid_utf8(text))
 
