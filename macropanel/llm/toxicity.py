@@ -102,13 +102,9 @@ def labelled_sample(
         .groupBy("draw", "size")
         .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
     )
-    in_turn = Window.partitionBy("toxic").orderBy("draw")
-    chosen = (
-        distinct.withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= max_per_label)
-        .withColumn("bytes", F.sum("size").over(in_turn))
-        .where(F.col("bytes") <= max_bytes_per_label)
-    )
+    clean, toxic = (distinct.where(label).orderBy("draw").limit(max_per_label) for label in ("NOT toxic", "toxic"))
+    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
+    chosen = clean.union(toxic).withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes_per_label)
     chosen = store_for_join(chosen.select("doc_id", "draw", "toxic"), "labelled-sample")
     texts = docs.select("doc_id", F.xxhash64("text").alias("draw"), F.make_valid_utf8("text").alias("text"))
     return texts.join(chosen, ["doc_id", "draw"]).select("text", "toxic").distinct()
