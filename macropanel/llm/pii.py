@@ -78,7 +78,7 @@ GENERATORS = (
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])", (":",)),
     Generator("phone", r"[(0-9][0-9](?:[ ().-]{0,2}[0-9]){5,}+"),
     Generator("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-    Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
+    Generator("iban", r"[A-Z]{2}(?<!\w{3})[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
     Generator("birthdate", r"[0-9](?<![0-9]{2})[0-9]{0,3}[./-][0-9]{1,2}[./-][0-9]{1,4}(?![0-9])"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
