@@ -106,8 +106,9 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
         size=F.count("*"),
     )
     masks = shelf_masks(radius, counted["size"] / (tile_size * TILES_PER_SHELF))
-    roots = component_roots(_links(tile_pairs(distinct, masks, radius, tile_size), radius))
-    roots = store_for_join(roots.toDF("fingerprint", "root"), "roots")
+    # A task that runs again may connect its groups by other links, so links are stored before any shuffle.
+    links = store(_links(tile_pairs(distinct, masks, radius, tile_size), radius), "tile-links")
+    roots = store_for_join(component_roots(links).toDF("fingerprint", "root"), "roots")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return prints, lookup(rooted.drop("first"), firsts, ["root"])
