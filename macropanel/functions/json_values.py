@@ -141,13 +141,15 @@ def as_field(value: Column, field: T.StructField) -> Column:
 
 
 def value_kind(value: Column) -> Column:
-    """'boolean', 'bigint', 'double', 'date', 'string' or 'json'; null for a JSON null. See ``shorten_numbers``."""
+    """'boolean', 'bigint', 'double', 'date', 'string' or 'json'; null for a JSON null."""
     written = F.schema_of_variant(value)
+    # Beyond 64 bits a whole number is taken for an integer; ``shorten_numbers`` settles it from the text.
+    long_integer = written.endswith(",0)") & (F.abs(as_number(value)) >= 2.0**63)
     return (
         F.when(written == "VOID", None)
         .when(written == "BOOLEAN", "boolean")
         .when(written == "STRING", F.when(as_date(value).isNull(), "string").otherwise("date"))
-        .when(written == "BIGINT", "bigint")
+        .when((written == "BIGINT") | long_integer, "bigint")
         .when((written == "DOUBLE") | written.startswith("DECIMAL"), "double")
         .otherwise("json")
     )
