@@ -21,13 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.batches import list_array, slices_by_size
 from macropanel.llm.documents import KEY, key_of
-from macropanel.llm.staging import releasing_shuffles, store
+from macropanel.llm.staging import store
 from macropanel.llm.vocabulary import TEXT_BYTES_AT_ONCE, Vocabulary, count_vocabulary, tokenize
 
 WIDTH = 64
@@ -45,7 +45,7 @@ _UPDATE_SCHEMA = "shard int, task int, uses array<float>, change binary"
 
 
 class Softmaxes:
-    """What tasks hold of the model: the frequent tokens, their slots, and the table of hashed weights."""
+    """What tasks hold beside the weights: the frequent tokens, their slots and the base's odds, all of bounded size."""
 
     def __init__(self, vocabulary: Vocabulary, hash_bits: int):
         self.tokens = vocabulary.frequent["token"].combine_chunks()
@@ -58,43 +58,43 @@ class Softmaxes:
         mass[-1] += vocabulary.total + vocabulary.distinct + 1 - mass.sum()
         mass = (mass / mass.sum()).reshape(WIDTH, WIDTH)
         self.log_base = _log(mass).ravel()
-        self.class_bias = _log(mass.sum(axis=1)).astype(np.float32)
-        self.slot_bias = _log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)
+        # The first row holds the base's log probabilities of the classes; the others, of each class's slots.
+        shares = np.vstack([mass.sum(axis=1), mass / np.maximum(mass.sum(axis=1, keepdims=True), 1e-300)])
+        self.biases = _log(shares).astype(np.float32)
         self.hash_bits = hash_bits
-        self.weights = np.zeros((2 * len(TEMPLATES) << hash_bits, WIDTH), np.float32)
-        self.uses = np.zeros(len(self.weights), np.float32)
 
     def ranks(self, tokens: pa.DictionaryArray) -> np.ndarray:
         """Each token's place among the frequent ones, or their number for any other."""
         return pc.index_in(tokens.dictionary, self.tokens).fill_null(len(self.tokens)).to_numpy()[tokens.indices]
 
     def factors(
-        self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray, stride: int = 0
+        self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray, mixed: bool = False
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """For each batch of tokens and each softmax: the tokens, their weight rows, odds and true outcomes.
 
-        With a ``stride``, batches take every so-manyth token and so mix the documents.
+        ``mixed`` batches draw evenly on all the texts. The odds are valid only until the next are asked for.
         """
         slots = self.slots[ranks]
         features = _context_hashes(slots, lengths)
-        steps = [slice(first, None, stride) for first in range(stride)]
-        for some in steps or [slice(at, at + _TOKENS_PER_STEP) for at in range(0, len(slots), _TOKENS_PER_STEP)]:
+        # Batches share their buffers, which then stay in the processor's cache.
+        buffers = np.empty((2, _TOKENS_PER_STEP, WIDTH), np.float32)
+        tables = np.arange(2 * len(TEMPLATES)).reshape(2, -1, 1) << self.hash_bits
+        count = math.ceil(len(slots) / _TOKENS_PER_STEP)
+        for step in range(count):
+            some = slice(step, None, count) if mixed else slice(step * _TOKENS_PER_STEP, (step + 1) * _TOKENS_PER_STEP)
             classes, members = np.divmod(slots[some], WIDTH)
-            context = np.ascontiguousarray(features[:, some])
-            levels = (context, self.class_bias, classes), ((context ^ classes) * _MIX, self.slot_bias[classes], members)
-            for level, (hashes, bias, outcomes) in enumerate(levels):
-                tables = np.arange(level * len(TEMPLATES), (level + 1) * len(TEMPLATES)) << self.hash_bits
-                rows = tables[:, None] + (hashes >> 32 - self.hash_bits)
-                logits = weights.take(rows[0], axis=0)
-                logits += bias
-                for row in rows[1:]:
-                    logits += weights.take(row, axis=0)
+            context, (logits, addend) = np.ascontiguousarray(features[some].T), buffers[:, : len(classes)]
+            for level, (hashes, outcomes) in enumerate([(context, classes), ((context ^ classes) * _MIX, members)]):
+                rows = tables[level] + (hashes >> 32 - self.hash_bits)
+                self.biases.take((classes + 1) * level, axis=0, out=logits, mode="clip")
+                for row in rows:
+                    logits += weights.take(row, axis=0, out=addend, mode="clip")
                 yield some, rows, np.exp(logits, out=logits), outcomes
 
-    def log_gains(self, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log_gains(self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability over its base probability."""
         gains, ones = -self.log_base[self.slots[ranks]], np.ones(WIDTH, np.float32)
-        for some, _, odds, outcomes in self.factors(self.weights, ranks, lengths):
+        for some, _, odds, outcomes in self.factors(weights, ranks, lengths):
             gains[some] += np.log(odds[np.arange(len(odds)), outcomes] / (odds @ ones))
         return gains
 
@@ -107,22 +107,21 @@ class Softmaxes:
         A row's step shrinks with its uses so far, and with its uses in the batch, which keeps it stable.
         """
         tokens, lengths = tokenize(texts)
-        running_sum = np.triu(np.ones((WIDTH, WIDTH), np.float32))
-        stride = math.ceil(len(tokens) / _TOKENS_PER_STEP)
-        for _, rows, odds, outcomes in self.factors(weights, self.ranks(tokens), lengths, stride):
-            below = odds @ running_sum
-            drawn = (below > random.random((len(odds), 1), np.float32) * below[:, -1:]).argmax(axis=1)
-            before = uses[rows]
-            np.add.at(uses, rows.ravel(), 1.0)
-            step = (1 / (np.sqrt(before + 16) / rate + (uses[rows] - before) / 2)).astype(np.float32).ravel()
+        for _, rows, odds, outcomes in self.factors(weights, self.ranks(tokens), lengths, mixed=True):
+            before = uses.take(rows)
+            np.add.at(uses, rows.ravel(), np.ones(rows.size))
+            step = (1 / (np.sqrt(before + 16) / rate + (uses.take(rows) - before) / 2)).astype(np.float32).ravel()
             np.add.at(weights.ravel(), (rows * WIDTH + outcomes).ravel(), step)
-            np.add.at(weights.ravel(), (rows * WIDTH + drawn).ravel(), -step)
+            np.add.at(weights.ravel(), (rows * WIDTH + _draw(odds, random)).ravel(), -step)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A fitted model. Its weights travel in half precision, and tasks compute in single."""
+
     vocabulary: Vocabulary
     softmaxes: Softmaxes
+    weights: np.ndarray
 
 
 def fit_language_model(
@@ -134,17 +133,20 @@ def fit_language_model(
     ``docs`` is partitioned; the counts do not.
     """
     vocabulary = count_vocabulary(docs, max_frequent)
-    model = Softmaxes(vocabulary, hash_bits)
+    softmaxes = Softmaxes(vocabulary, hash_bits)
+    weights = np.zeros((2 * len(TEMPLATES) << hash_bits, WIDTH), np.float16)
+    uses = np.zeros(len(weights))
     for stage in range(stages):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(stages)) == stage).select("text")
-        with releasing_shuffles(docs.sparkSession):
-            averaged = _averaged(_local_changes(share, model, rate, stage)).toArrow().sort_by("shard")
+        current = docs.sparkSession.sparkContext.broadcast((weights, uses))
+        averaged = store(_averaged(_local_changes(share, softmaxes, current, rate, stage)), "changes").toArrow()
+        current.destroy()
         if len(averaged):
-            uses, change = _unpack(averaged)
+            new_uses, change = _unpack(averaged.sort_by("shard"))
             # The bound keeps the exponential of a sum of weights finite in single precision.
-            model.weights = np.clip(model.weights + change.reshape(-1, WIDTH), -8, 8)
-            model.uses = model.uses + uses.ravel()
-    return LanguageModel(vocabulary, model)
+            weights = np.clip(weights + change.reshape(-1, WIDTH), -8, 8).astype(np.float16)
+            uses = uses + new_uses.ravel()
+    return LanguageModel(vocabulary, softmaxes, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -155,18 +157,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows give repeated results, and a row without an id is scored like any other. Other columns are
     ignored, and an empty table gives no rows.
     """
-    vocabulary, softmaxes = model.vocabulary, model.softmaxes
+    vocabulary, softmaxes, packed = model.vocabulary, model.softmaxes, model.weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = packed.astype(np.float32)
         for rows in (batch[some] for batch in batches for some in slices_by_size(batch["text"], TEXT_BYTES_AT_ONCE)):
             tokens, lengths = tokenize(rows["text"])
             ranks, starts = softmaxes.ranks(tokens), np.cumsum(lengths) - lengths
             is_rare = ranks == len(softmaxes.tokens)
+            gains = softmaxes.log_gains(weights, ranks, lengths) / math.log(10)
             yield (
                 rows.drop_columns("text")
                 .append_column("n_tokens", lengths.astype(np.int64))
                 .append_column("frequent_log", np.add.reduceat(np.log10(softmaxes.smoothed_counts)[ranks], starts))
-                .append_column("gain", np.add.reduceat(softmaxes.log_gains(ranks, lengths), starts) / math.log(10))
+                .append_column("gain", np.add.reduceat(gains, starts))
                 .append_column(
                     "rare", list_array(tokens.filter(is_rare).dictionary_decode(), np.add.reduceat(is_rare, starts))
                 )
@@ -197,31 +201,44 @@ def _log(shares: np.ndarray) -> np.ndarray:
     return np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0)
 
 
+def _draw(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A column of each row, with chances in proportion to the odds: first a group of columns, then one in it."""
+    side = math.isqrt(WIDTH)
+    grouped, running_sum = odds.reshape(-1, side), np.tril(np.ones((side, side), np.float32))
+
+    def pick(options: np.ndarray) -> np.ndarray:
+        below = running_sum @ options.T
+        return (below[:-1] <= random.random(len(options), np.float32) * below[-1]).sum(axis=0, dtype=np.uint8)
+
+    group = pick((grouped @ running_sum[-1]).reshape(-1, side))
+    return side * group + pick(grouped.take(side * np.arange(len(odds)) + group, axis=0))
+
+
 def _context_hashes(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One hash per template and token, of the slots it looks back at. Before a text lies a slot of its own."""
+    """One hash per token and template, of the slots it looks back at. Before a text lies a slot of its own."""
     position = np.arange(len(slots)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     hashes = np.ones((len(TEMPLATES), len(slots)), np.uint32)
     for feature, template in zip(hashes, TEMPLATES):
         for back in template:
             feature ^= np.where(position >= back, np.roll(slots, back), _SLOTS)
             feature *= _MIX
-    return hashes
+    return np.ascontiguousarray(hashes.T)
 
 
-def _local_changes(texts: DataFrame, model: Softmaxes, rate: float, seed: int) -> DataFrame:
+def _local_changes(texts: DataFrame, softmaxes: Softmaxes, current: Broadcast, rate: float, seed: int) -> DataFrame:
     """What each task's gradient steps change, in shards of the weight table."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         random = np.random.default_rng([seed, task])
         # Earlier stages damp the steps by the root of their uses, since those were spread over many tasks.
-        weights, earlier = model.weights.copy(), np.sqrt(model.uses, dtype=np.float64).round()
-        uses = earlier.copy()
+        start, earlier = current.value[0].astype(np.float32), np.sqrt(current.value[1]).round()
+        weights, uses = start.copy(), earlier.copy()
         for batch in batches:
             for some in slices_by_size(batch["text"], TEXT_BYTES_AT_ONCE):
-                model.descend(weights, uses, batch["text"][some], rate, random)
+                softmaxes.descend(weights, uses, batch["text"][some], rate, random)
         if (uses > earlier).any():
-            shards = zip(np.split(uses - earlier, _SHARDS), np.split(weights - model.weights, _SHARDS))
+            shards = zip(np.split(uses - earlier, _SHARDS), np.split(weights - start, _SHARDS))
             yield from (_pack(shard, task, *update) for shard, update in enumerate(shards))
 
     return texts.mapInArrow(train, _UPDATE_SCHEMA)

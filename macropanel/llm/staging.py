@@ -16,7 +16,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each job's shuffle files when it ends, instead of at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -28,13 +28,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back."""
-    with releasing_shuffles(rows.sparkSession):
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
 
 
 def store_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``store``, also returning the aggregates ``measures`` taken in the same pass."""
-    with releasing_shuffles(rows.sparkSession):
+    with _releasing_shuffles(rows.sparkSession):
         return materialize_measuring(rows, label, **measures)
 
 
