@@ -9,6 +9,8 @@ Four patterns also have a strict check. Matches that pass it are the *base* span
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -171,15 +173,15 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 def _candidates(text: Column) -> Column:
     """Every generator's spans, each with whether it is a ``base`` span and with its ``features``."""
 
-    def proposals(number: int, generator: Generator) -> Column:
-        has_clue = F.lit(False)
-        for clue in generator.clues:
-            has_clue |= text.contains(clue)
-        tagged = F.transform(
+    def matches(number: int, generator: Generator) -> Column:
+        return F.transform(
             find_matches(text, generator.pattern, CONTEXT_CHARACTERS),
             lambda match: match.withField("source", F.lit(number)).withField("base", generator.check(match.value)),
         )
-        return F.when(has_clue, tagged).otherwise(F.array())
+
+    def proposals(clues: tuple[str, ...]) -> Column:
+        found = (matches(number, each) for number, each in enumerate(GENERATORS) if each.clues == clues)
+        return F.when(functools.reduce(operator.or_, map(text.contains, clues)), F.concat(*found)).otherwise(F.array())
 
     def described(candidate: Column) -> Column:
         kind = F.lit([generator.kind for generator in GENERATORS])[candidate.source]
@@ -193,7 +195,7 @@ def _candidates(text: Column) -> Column:
         place = (candidate[name].alias(name) for name in ("start", "end", "base"))
         return F.struct(kind.alias("kind"), *place, vector)
 
-    return F.transform(F.concat(*(proposals(*each) for each in enumerate(GENERATORS))), described)
+    return F.transform(F.concat(*map(proposals, dict.fromkeys(each.clues for each in GENERATORS))), described)
 
 
 def _format_features(value: Column) -> list[Column]:
