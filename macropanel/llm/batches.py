@@ -7,6 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Start a job that hands the texts of ``docs`` to Python: 8 MB at a time, unless the session has chosen a size.
+
+    Both the JVM and the worker hold several copies of a batch, and Spark's default is eight times as large.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return docs
 
 
 def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
@@ -25,4 +38,4 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def list_array(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Group consecutive ``values`` into lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

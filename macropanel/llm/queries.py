@@ -17,11 +17,16 @@ from macropanel.llm import (
     toxicity,
     vector_search,
 )
+from macropanel.llm.batches import in_small_batches
 from macropanel.llm.documents import in_fold, read_corpus_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_small_batches(read_corpus_table(spark, data_dir, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, in steps of 1/256."""
     vector = vector_search.quantize(F.col("embedding"), 256).alias("vector")
@@ -31,7 +36,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -52,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), share=1.0, max_copies=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "inclusion", "copies")
@@ -60,7 +65,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a model learned from six sevenths of the corpus."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
     model = language_model.fit_language_model(docs.where(~held_out))
     return language_model.score_documents(docs, model).select(
         "doc_id",
@@ -75,7 +80,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes that occur more than once."""
-    cut = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400)
+    cut = repeats.remove_repeats(_documents(spark, data_dir), min_bytes=400)
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
@@ -89,7 +94,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the strictly checked ones."""
     model = pii.fit_pii_model(starter_examples.pii_examples(spark))
-    found = pii.find_pii(read_corpus_table(spark, data_dir, "documents"), model)
+    found = pii.find_pii(_documents(spark, data_dir), model)
     base = F.filter("pii", lambda span: span.base)
 
     def count(kind: str) -> Column:
@@ -109,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidate credentials, those that the forest keeps, and a digest of the redacted text."""
     model = secret_scan.fit_secret_model(starter_examples.secret_findings(spark))
-    found = secret_scan.redact_secrets(read_corpus_table(spark, data_dir, "documents"), model, path_column="source")
+    found = secret_scan.redact_secrets(_documents(spark, data_dir), model, path_column="source")
     spans = F.transform("secrets", lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return found.select(
         "doc_id",
@@ -130,7 +135,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was held out of training."""
     score = toxicity.toxicity(F.col("text"), toxicity_model(spark, data_dir))
     return (
-        read_corpus_table(spark, data_dir, "documents")
+        _documents(spark, data_dir)
         .select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"))
         .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
     )

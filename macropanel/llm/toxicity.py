@@ -28,7 +28,7 @@ _SENTENCE_END = r"[.!?]\s|\n"
 _STEM_LENGTHS = (4, 5, 7)
 _SHORT_TEXT_WORDS = 20
 _DISGUISE_COST = 0.03
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,7 @@ def fit_toxicity_model(
     sentences = _Words.of(split.flatten())
     examples = sentences._replace(text=example[sentences.text], size=len(rows))
     usable = np.append(np.isin(pc.utf8_length(sentences.distinct), range(1, string_kernel.WINDOW - 2)), False)
+    pa.default_memory_pool().release_unused()
 
     random = np.random.default_rng(seed)
     table, bias = np.zeros(1 << string_kernel.HASH_BITS, np.float32), 0.0
