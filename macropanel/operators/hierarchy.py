@@ -10,10 +10,15 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.scratch import materialize_measuring
+from macropanel.operators.blocked import Running, max_before, with_running
+from macropanel.operators.lookups import lookup
+from macropanel.scratch import materialize, materialize_measuring
+
+# A loop's nodes meet in one task only within stretches of this length.
+LOOP_STRETCH = 100_000
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -135,19 +140,18 @@ def _loop_totals(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     branches = state.where(~on_loop).select(
         F.col("parent").alias("node"), *amounts, (F.col("height") + 1).alias("height")
     )
-    stations = (
+    stations = materialize(
         itself.unionByName(branches)
         .groupBy("node")
         .agg(*(F.sum(name).alias(name) for name in amounts), F.max("height").alias("height"))
-        .join(places, "node")
+        .join(places, "node"),
+        "loops",
     )
 
     # A member that enters at a greater place comes straight down; any other goes once around.
-    loop = Window.partitionBy("loop")
-    depth = F.max(F.col("height") + F.col("place"))
-    straight = depth.over(loop.orderBy(F.desc("place")))
-    around = depth.over(loop.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
-    height = F.greatest(straight, around + F.count("*").over(loop)) - F.col("place")
-    return stations.select(
-        "node", *(F.sum(name).over(loop).alias(name) for name in amounts), height.alias("height")
-    )
+    depth, stretch = F.col("height") + F.col("place"), F.floor(F.col("place") / LOOP_STRETCH)
+    beyond = Running(depth, F.max, F.greatest, F.desc)
+    deepest = with_running(stations, ["loop"], ["place"], stretch, straight=beyond, around=max_before(depth))
+    totals = stations.groupBy("loop").agg(F.count("*").alias("length"), *(F.sum(name).alias(name) for name in amounts))
+    height = F.greatest(depth, "straight", F.col("around") + F.col("length")) - F.col("place")
+    return lookup(deepest.drop(*amounts), totals, ["loop"]).select("node", *amounts, height.alias("height"))

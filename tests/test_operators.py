@@ -175,7 +175,8 @@ def chain(parents, node):
 
 
 @pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
-def test_roll_up(spark, parents):
+def test_roll_up(spark, parents, monkeypatch):
+    monkeypatch.setattr(hierarchy, "LOOP_STRETCH", 3)
     chains = {node: chain(parents, node) for node in parents}
     expected = []
     for head in parents:
