@@ -1,10 +1,11 @@
 """Small made-up corpora for the tests."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 
-from tests.helpers import frame
+from tests.helpers import frame, plan_of, written_plans
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
@@ -48,6 +49,14 @@ def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'other' AS `{name}`" for name in CLASHING))
 
 
+def run_natively(query, spark, data_dir):
+    """Run a query, and assert that none of its jobs calls Python or pairs all rows."""
+    with written_plans() as plans:
+        result = query(spark, data_dir)
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join([*plans, plan_of(result)]))
+    return result
+
+
 def whole_table(path, *columns):
     table = pq.read_table(path, columns=list(columns))
     return list(zip(*table.to_pydict().values()))

@@ -9,7 +9,7 @@ import pytest
 from macropanel.llm import queries
 from macropanel.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.helpers import assert_rows, frame
-from tests.llm.corpus import documents, odd_rows, prose, whole_table, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, run_natively, whole_table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
@@ -55,7 +55,7 @@ def test_the_query_is_exact_on_the_sample_table(spark, data_root):
         for *counts, ids, verdict in brute_force(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_contamination(spark, data_root / "sf0.01"), expected)
+    assert_rows(run_natively(queries.benchmark_contamination, spark, data_root / "sf0.01"), expected)
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ import pytest
 
 from macropanel.llm import mixing, queries
 from tests.helpers import assert_rows, frame
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, run_natively, with_clashing_columns
 
 WEIGHTS = "source string, weight double"
 
@@ -52,7 +52,7 @@ def test_the_sample_is_the_lowest_pareto_ranks(spark, fix):
 
 
 def test_the_query_comes_near_its_targets_and_reruns_agree(spark, data_root):
-    first, second = (queries.source_mix(spark, data_root / "sf0.01") for _ in range(2))
+    first, second = (run_natively(queries.source_mix, spark, data_root / "sf0.01") for _ in range(2))
     assert_rows(first, second)
     rows = first.toPandas()
     sources = rows.groupby("source")
