@@ -12,23 +12,23 @@ anchor is the whole window, so no passage, however common, overloads a task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.batches import flat_bytes
+from macropanel.llm.batches import flat_bytes, list_array
 from macropanel.llm.documents import KEY, KEY_SCHEMA, key_of, whole_text
 from macropanel.llm.run_length_index import build_index, joined, matching_statistics
 from macropanel.llm.staging import store, store_for_join, store_measuring
-from macropanel.operators.lookups import lookup
 
 SHARD_BYTES = 1 << 18
 _SHARDS_PER_ANCHOR = 4
 _WINDOWS_AT_ONCE = 1 << 16
 _LONG_PIECE = 1024
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 # An odd multiplier with well-mixed bits: 2**64 over the golden ratio.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,17 +48,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
     texts = docs.select("doc_id", *key_of(docs), whole_text().cast("binary").alias("bytes"))
     strings = texts.select(*KEY, "bytes", F.lit(False).alias("copied"))
     matches = _matches(strings, min_bytes, math.ceil(2 * min_bytes / 3), shard_bytes)
-    listed = matches.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches"))
-    cut = F.arrow_udf(_cut, "removed array<struct<start: bigint, end: bigint>>, kept binary")
-    return (
-        texts.join(store_for_join(listed, "matches"), list(KEY), "left")
-        .select("doc_id", F.length("bytes").cast("bigint").alias("n_bytes"), cut("bytes", "matches").alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
+    cut = F.arrow_udf(_without_spans, "binary")
+    return texts.join(matches, list(KEY), "left").select(
+        "doc_id",
+        F.length("bytes").cast("bigint").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("removed"),
+        cut("bytes", "spans").alias("kept"),
     )
 
 
 def _matches(strings: DataFrame, window: int, choices: int, shard_bytes: int) -> DataFrame:
-    """The spans of ``strings`` that repeated windows cover, anchored at the least of ``choices`` substrings."""
+    """The maximal ``spans`` of each string that repeated windows cover; an anchor is one of ``choices`` substrings."""
     pieces = store(_shared_pieces(strings, window, choices), "pieces")
     variants, measured = store_measuring(
         pieces.groupBy("anchor", "bytes").agg(((F.count("*") > 1) | F.bool_or("copied")).alias("copied")),
@@ -75,12 +75,15 @@ def _matches(strings: DataFrame, window: int, choices: int, shard_bytes: int) ->
         finer = _matches(variants.join(crowded, "anchor", "left_semi"), window, math.ceil(choices / 8), shard_bytes)
         found = _indexed(variants.join(crowded, "anchor", "left_anti"), window, shards).unionByName(finer)
 
-    spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     places = pieces.select(F.struct(*KEY).alias("origin"), "offset", *_content_key())
-    return (
-        lookup(places, spans, KEY, "inner")
+    placed = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    merged = F.arrow_udf(_merge_spans, _SPANS)
+    return store(
+        places.join(found, list(KEY))
         .select("origin.*", "offset", F.inline("spans"))
-        .select(*KEY, *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+        .groupBy(*KEY)
+        .agg(merged(F.sort_array(F.collect_list(placed))).alias("spans")),
+        "matches",
     )
 
 
@@ -103,9 +106,10 @@ def _shared_pieces(strings: DataFrame, window: int, choices: int) -> DataFrame:
     schema = f"{KEY_SCHEMA}, offset int, length int, anchor bigint, recurs boolean"
     places = store(strings.mapInArrow(anchor, schema), "anchors")
     sightings = places.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("sightings"))
-    shared = store_for_join(sightings.where("sightings > 1").select("anchor"), "shared-anchors")
+    # Both sides of these joins grow with the corpus, so neither is offered for broadcast.
+    shared = store(sightings.where("sightings > 1").select("anchor"), "shared-anchors")
     wanted = places.join(shared, "anchor", "left_semi").groupBy(*KEY)
-    wanted = store_for_join(wanted.agg(F.collect_set(F.struct("anchor", "offset", "length")).alias("at")), "wanted")
+    wanted = store(wanted.agg(F.collect_set(F.struct("anchor", "offset", "length")).alias("at")), "wanted")
     return (
         strings.join(wanted, list(KEY))
         .select(*KEY, "bytes", "copied", F.inline("at"))
@@ -147,7 +151,7 @@ def _hash_of_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling the width in overlapping steps."""
     covered = 1
     while covered < width:
@@ -169,24 +173,29 @@ def _indexed(variants: DataFrame, window: int, shards: int) -> DataFrame:
         lengths = np.minimum(matching_statistics(build_index(text)), to_the_end)
         lengths = np.where(shard["copied"].to_numpy()[row], to_the_end, lengths)
         first, beyond = np.flatnonzero(np.diff(lengths >= window, prepend=False)).reshape(-1, 2).T
-        origin = starts[row[first]]
-        columns = [*shard.select(KEY).take(row[first]).columns, first - origin, beyond - 1 + window - origin]
-        return pa.table(columns, [*KEY, "start", "end"])
+        origin, (marked, counts) = starts[row[first]], np.unique(row[first], return_counts=True)
+        spans = pa.StructArray.from_arrays([first - origin, beyond - 1 + window - origin], ["start", "end"])
+        return shard.select(KEY).take(marked).append_column("spans", list_array(spans, counts))
 
     sharded = variants.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInArrow(mark, f"{KEY_SCHEMA}, start bigint, end bigint")
-
-
-def _cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
-    """Merge each text's sorted ``matches`` into maximal spans, and take those out."""
-    rows = []
-    for text, spans in zip(texts.to_pylist(), matches.to_pylist()):
-        removed, kept, done = [], [], 0
-        for span in spans or ():
-            if not removed or span["start"] > done:
-                kept.append(text[done : span["start"]])
-                removed.append(span)
-            done = removed[-1]["end"] = max(done, span["end"])
-        rows.append((removed, b"".join([*kept, text[done:]])))
-    span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array(rows, pa.struct({"removed": pa.list_(span_type), "kept": texts.type}))
+    return sharded.groupBy("shard").applyInArrow(mark, f"{KEY_SCHEMA}, spans {_SPANS}")
+
+
+def _merge_spans(lists: pa.Array) -> pa.Array:
+    """Join the spans of each sorted list that overlap or touch."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    # With the row in the upper bits, one running maximum serves all lists.
+    starts, ends = (edge.to_numpy() | row << 32 for edge in lists.flatten().flatten())
+    reach = np.maximum.accumulate(ends)
+    opens = starts > np.append(-1, reach[:-1])
+    edges = [starts[opens] % (1 << 32), reach[np.roll(opens, -1)] % (1 << 32)]
+    counts = np.bincount(row[opens], minlength=len(lists))
+    return list_array(pa.StructArray.from_arrays(edges, ["start", "end"]), counts)
+
+
+def _without_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
+    def kept(text: bytes, spans: list[dict[str, int]] | None) -> bytes:
+        edges = [0, *(edge for span in spans or () for edge in span.values()), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    return pa.array(map(kept, texts.to_pylist(), lists.to_pylist()), texts.type)
