@@ -94,7 +94,7 @@ class Softmaxes:
     def log_gains(self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability over its base probability."""
         gains, ones = -self.log_base[self.slots[ranks]], np.ones(WIDTH, np.float32)
-        for some, _, odds, outcomes in self.factors(weights, ranks, lengths):
+        for some, _, odds, outcomes in self.factors(np.asarray(weights, np.float32), ranks, lengths):
             gains[some] += np.log(odds[np.arange(len(odds)), outcomes] / (odds @ ones))
         return gains
 
