@@ -18,7 +18,7 @@ from macropanel.llm import (
     vector_search,
 )
 from macropanel.llm.batches import in_small_batches
-from macropanel.llm.documents import in_fold, read_corpus_table
+from macropanel.llm.documents import in_fold, read_corpus_table, whole_text
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -121,7 +121,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_candidates",
         F.size("secrets").cast("bigint").alias("n_secrets"),
         F.array_join(spans, ",").alias("spans"),
-        F.sha2("text", 256).alias("redacted_sha256"),
+        F.sha2(whole_text(), 256).alias("redacted_sha256"),
     )
 
 
