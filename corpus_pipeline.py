@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm import decontamination, mixing, secret_scan, simhash, starter_examples, toxicity
+from macropanel.llm.batches import in_small_batches
 from macropanel.llm.documents import read_corpus_table
 from macropanel.llm.queries import SOURCE_WEIGHTS, toxicity_model
 from macropanel.llm.staging import store
@@ -18,12 +19,12 @@ from macropanel.llm.staging import store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model does not reject."""
-    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
+    return toxicity.drop_toxic(in_small_batches(docs), toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
+    return simhash.drop_near_duplicates(in_small_batches(docs), shingle_words=3, radius=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials replaced by marks and its ``n_chars`` brought up to date."""
     model = secret_scan.fit_secret_model(starter_examples.secret_findings(spark))
-    packed = docs.select(F.struct("*").alias("row"), "text", "source")
+    packed = in_small_batches(docs).select(F.struct("*").alias("row"), "text", "source")
     row = F.col("row")
     rewritten = row.withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     redacted = secret_scan.redact_secrets(packed, model, path_column="source")
