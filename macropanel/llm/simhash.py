@@ -79,11 +79,12 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null last. Of rows equal in id and text, one stays.
     """
-    _, groups = _grouped(docs, shingle_words, radius, tile_size)
+    prints, groups = _grouped(docs, shingle_words, radius, tile_size)
     kept = store(groups.where("fingerprint = root").select("first.*"), "kept")
-    single = store_for_join(kept.where("rows = 1").select(*KEY), "kept-once")
+    others = prints.join(kept.where("rows = 1"), list(KEY), "left_anti")
+    others = store_for_join(others.select(*KEY).distinct(), "dropped-or-repeated")
     repeated = store_for_join(kept.where("rows > 1").select(*KEY), "kept-repeated")
-    result = docs.join(single, same_document(docs, single), "left_semi")
+    result = docs.join(others, same_document(docs, others), "left_anti")
     if repeated.isEmpty():
         return result
     first = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.to_json("row"))) == 1
