@@ -20,6 +20,8 @@ from macropanel.operators.blocked import Running, count_before, with_running
 
 WORD = r"[^\x20\x09-\x0D]+"
 MIX_COLUMNS = ("size", "source_size", "target", "inclusion", "copies")
+# A source of n documents has this many times sqrt(n) bands of ranks, so the fullest holds under sqrt(n).
+_BANDS_PER_ROOT = 6
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -130,7 +132,7 @@ def _designs(tally: DataFrame, targets: DataFrame, length_power: float) -> DataF
         .groupBy(*targets.columns, "scale")
         .agg(
             F.sum(documents * F.least(F.lit(1.0), F.col("scale") * priority)).alias("expected_documents"),
-            F.ceil(F.sqrt(F.sum(documents))).alias("bands"),
+            F.ceil(_BANDS_PER_ROOT * F.sqrt(F.sum(documents))).alias("bands"),
         )
     )
 
