@@ -4,6 +4,9 @@ Each window of a benchmark item is a set of positioned word shingles. A stretch
 holds ``needed`` of a window's ``n`` shingles must hold one of any ``n - needed + 1`` of them, so only
 that many, the rarest in the corpus, are joined. Length and positional bounds then place the window in
 the document, and the words are compared exactly.
+
+A window that many items share, such as a preamble, is joined and compared once. Its items are looked up
+afterwards, once per document and only where they are asked for.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from macropanel.llm.documents import KEY, key_of, same_document, whole_text
 from macropanel.llm.staging import BROADCAST_BYTES, store, store_for_join, store_measuring
+from macropanel.operators.lookups import lookup
 
 # A word: a run of ASCII letters, digits and any characters beyond ASCII. Java looks listed characters
 # up in one table, which is three times as fast as testing their ranges.
@@ -43,8 +47,15 @@ def benchmark_overlap(
     without an id are judged like any other. Repeated items count once. An item without an id hits words
     but is not listed. Other columns are ignored, and an empty benchmark hits nothing.
     """
-    found = _overlaps(docs, benchmark, window_words, shingle_words, containment, broadcast_bytes)
-    found = store_for_join(found.drop("n_words"), "overlaps", broadcast_bytes)
+    windows, item_sets = _windows(benchmark, window_words)
+    found = store(_overlaps(docs, windows, window_words, shingle_words, containment, broadcast_bytes), "overlaps")
+    items = (
+        found.select(*KEY, F.explode("item_sets").alias("item_set"))
+        .join(item_sets, "item_set")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    found = store_for_join(found.select(*KEY, "n_hit", "hits").join(items, list(KEY)), "items-found", broadcast_bytes)
     n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     return (
         docs.select("doc_id", *key_of(docs), n_words.alias("n_words"))
@@ -69,7 +80,8 @@ def drop_contaminated(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, that ``benchmark_overlap`` does not call contaminated."""
-    found = _overlaps(docs, benchmark, window_words, shingle_words, containment, broadcast_bytes)
+    windows, _ = _windows(benchmark, window_words)
+    found = _overlaps(docs, windows, window_words, shingle_words, containment, broadcast_bytes)
     rejected = found.where(_is_contaminated(max_hit_percent)).select(*KEY)
     rejected = store_for_join(rejected, "contaminated", broadcast_bytes)
     return docs.join(rejected, same_document(docs, rejected), "left_anti")
@@ -93,20 +105,34 @@ def _shingle(words: str, start: str) -> Column:
     return F.xxhash64(F.slice(words, F.col(start), F.col("width"))).alias("shingle")
 
 
+def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``window`` with the digest of its ``item_set``; and one row per such set and ``item_id``."""
+    length = F.least(F.size("words"), F.lit(window_words))
+    held = (
+        benchmark.select("item_id", _words())
+        .withColumn("start", _each_start("words", length))
+        .select("item_id", F.slice("words", F.col("start"), length).alias("window"))
+        .distinct()
+    )
+    windows = held.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+    return windows, lookup(held, windows, ["window"]).select("item_set", "item_id").distinct()
+
+
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, containment: float, limit: int
+    docs: DataFrame, windows: DataFrame, window_words: int, shingle_words: int, containment: float, limit: int
 ) -> DataFrame:
-    """``n_words``, ``n_hit``, ``hits`` and ``item_ids`` of the documents in which a window occurs."""
+    """``n_words``, ``n_hit``, ``hits`` and ``item_sets`` of the documents in which a window occurs."""
     if not 0 < containment <= 1:
         raise ValueError("containment must lie above 0 and be at most 1")
     shingles, measured = store_measuring(
-        _window_shingles(benchmark, window_words, shingle_words, containment),
+        _window_shingles(windows, shingle_words, containment),
         "benchmark-shingles",
         count=F.count("*"),
         widths=F.collect_set("width"),
     )
     fits = measured["count"] * _BYTES_PER_SHINGLE <= limit
-    reach = max(window_words - shingle_words, 0)
+    # A narrower shingle is a whole item, which needs no context however often it occurs.
+    reach = F.when(F.col("width") == shingle_words, max(window_words - shingle_words, 0)).otherwise(0)
     sightings = store(_sightings(docs, shingles, sorted(measured["widths"]), reach, fits), "sightings")
     prefixes = store_for_join(_prefixes(shingles, sightings), "prefixes", limit)
 
@@ -124,21 +150,17 @@ def _overlaps(
         .groupBy(*KEY, "n_words")
         .agg(
             F.sort_array(F.collect_set(F.struct(start, length))).alias("hits"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
         .withColumn("n_hit", _words_covered("hits"))
     )
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int, containment: float) -> DataFrame:
-    """One row per item, distinct window and shingle, with the shingle's ``offset`` in the window."""
+def _window_shingles(windows: DataFrame, shingle_words: int, containment: float) -> DataFrame:
+    """One row per window and shingle, with the shingle's ``offset`` in the window."""
     length = F.col("length")
     return (
-        benchmark.select("item_id", _words())
-        .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-        .withColumn("start", _each_start("words", length))
-        .select("item_id", length, F.slice("words", F.col("start"), length).alias("window"))
-        .distinct()
+        windows.withColumn("length", F.size("window"))
         .withColumn("width", F.least(length, F.lit(shingle_words)))
         .withColumn("shingles", length - F.col("width") + 1)
         .withColumn("needed", F.ceil(F.round(F.col("shingles") * containment, 9)))
@@ -147,7 +169,7 @@ def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int
     )
 
 
-def _sightings(docs: DataFrame, shingles: DataFrame, widths: list[int], reach: int, fits: bool) -> DataFrame:
+def _sightings(docs: DataFrame, shingles: DataFrame, widths: list[int], reach: Column, fits: bool) -> DataFrame:
     """Each place where a document has a benchmark shingle, with ``reach`` words of context either side.
 
     If the shingle hashes fit a broadcast, this is one scan without a shuffle. Otherwise the hashes of the
@@ -182,7 +204,7 @@ def _sightings(docs: DataFrame, shingles: DataFrame, widths: list[int], reach: i
 def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
     """The rarest shingles of each window, as many as an occurrence cannot all lack."""
     frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    by_rarity = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("frequency"), "offset")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
     return (
         shingles.join(frequencies, "shingle", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))

@@ -8,7 +8,7 @@ import pytest
 
 from macropanel.llm import queries
 from macropanel.llm.decontamination import benchmark_overlap, drop_contaminated
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, settings
 from tests.llm.corpus import documents, odd_rows, prose, run_natively, whole_table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -93,6 +93,18 @@ def test_partial_containment_takes_a_longer_prefix(spark, case):
     assert_rows(found, expected)
 
 
+def test_a_preamble_that_many_items_share_is_joined_once(spark, tmp_path):
+    preamble = prose(20, 1)
+    items = [(key, f"{preamble} question{key} {prose(5, key)}") for key in range(300)]
+    rows = [(1, f"{preamble} " * 50), (2, items[7][1].split(maxsplit=10)[-1]), (3, prose(40, 2))]
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            found = benchmark_overlap(documents(spark, rows), frame(spark, items, ITEMS))
+    assert_rows(found.drop("hits"), brute_force(rows, items))
+    windows_of_one_item = len(runs(words_of(items[7][1]), 13))
+    assert spark.read.parquet(f"{tmp_path}/prefixes-*").count() == windows_of_one_item
+
+
 def test_only_contaminated_documents_go(spark, case):
     docs = with_clashing_columns(documents(spark, [*case[0], (None, "clean")]))
     kept = drop_contaminated(docs, frame(spark, case[1], ITEMS))
