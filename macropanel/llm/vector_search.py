@@ -3,11 +3,13 @@
 Each block of the index holds its vectors' distances to many pivots. By the triangle inequality, the
 greatest difference between a query's and a vector's pivot distances is a lower bound on their own
 distance, and hence an upper bound on their inner product. A query scores vectors in the order of that
-bound, and stops once no remaining bound reaches its k-th best score.
+bound, and stops once no remaining bound reaches its k-th best score. It carries that score through a
+stripe of blocks, so each further block has less to score and less to report.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,6 +25,7 @@ from macropanel.llm.staging import store
 
 _QUERIES_AT_ONCE = 16
 _CANDIDATES_AT_ONCE = 256
+_LONGEST_STRIPE = 64
 # Bounds are loosened by this share of the squared lengths, far more than rounding can move them.
 _SLACK = 1e-9
 
@@ -60,7 +63,12 @@ def build_index(vectors: DataFrame, pivots: int = 32, block_rows: int = 4096) ->
 
 
 def top_k(
-    index: PivotIndex, queries: DataFrame, k: int, exclude_own: bool = True, block_rows: int = 2048
+    index: PivotIndex,
+    queries: DataFrame,
+    k: int,
+    exclude_own: bool = True,
+    block_rows: int = 2048,
+    stripe_blocks: int | None = None,
 ) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -69,27 +77,41 @@ def top_k(
     a null vector or a null or non-finite component takes no part, and rows that share an id count once,
     with their greatest vector. Shorter vectors are padded with zeros. An empty side gives no rows.
     Integer vectors are scored exactly; those too long for a 64-bit score raise an error.
+
+    ``block_rows`` queries go through ``stripe_blocks`` blocks of the index together; by default as many
+    as still leave work for every core. Neither changes the result.
     """
     packed, query_blocks = _packed(queries, block_rows)
-    pair = ["block", "query_block"]
-    held = index.blocks.withColumn("query_block", _each_number(query_blocks))
-    asked = packed.toDF("query_block", "queries").withColumn("block", _each_number(index.size))
+    integral = all(_is_integral(side.select(F.inline("members"))) for side in (packed, index.blocks))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    stripe_blocks = stripe_blocks or min(math.ceil(index.size * query_blocks / (2 * cores)), _LONGEST_STRIPE)
+    stripes, pair = math.ceil(index.size / stripe_blocks), ["query_block", "stripe"]
+    held = index.blocks.withColumns({"stripe": F.col("block") % stripes, "query_block": _each_number(query_blocks)})
+    asked = packed.toDF("query_block", "queries").withColumn("stripe", _each_number(stripes))
     # A pair takes far longer to search than to move, so tasks are counted in pairs, not bytes.
-    tasks = min(index.size * query_blocks, 64 * queries.sparkSession.sparkContext.defaultParallelism)
-    pairs = held.repartition(tasks, *pair).join(asked.repartition(tasks, *pair).hint("merge"), pair)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
+    tasks = min(stripes * query_blocks, 64 * cores)
+    # Queries have a null ``block``, which sorts them before their stripe.
+    pairs = asked.unionByName(held, allowMissingColumns=True).repartition(tasks, *pair)
+    pairs = pairs.sortWithinPartitions(*pair, "block")
+
+    def search_stripe(members: pa.ListScalar, stripe: Iterator[pa.StructScalar]) -> Iterator[pa.RecordBatch]:
+        best = no_scores((len(members), k), np.int64 if integral else np.float64)
+        for row in stripe:
             ids, vectors = _unpack(row["members"])
-            query_ids, asking = _unpack(row["queries"], vectors.shape[1])
+            query_ids, asking = _unpack(members, vectors.shape[1])
             block = Block(ids, vectors, row["pivots"].values.to_numpy(), row["distances"].values.to_numpy())
             for start in range(0, len(asking), _QUERIES_AT_ONCE):
                 some = slice(start, start + _QUERIES_AT_ONCE)
                 own = query_ids[some] if exclude_own else None
-                query, found, scores, _ = block.search(asking[some], k, own)
+                query, found, scores, _ = block.search(asking[some], best[some], own)
                 yield pa.record_batch([query_ids[some][query], found, scores], ["query_id", "vec_id", "score"])
 
-    integral = all(_is_integral(side.select(F.inline("members"))) for side in (packed, index.blocks))
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, stripe in itertools.groupby(rows, lambda row: [row[name].as_py() for name in pair]):
+            if (members := next(stripe)["queries"]).is_valid:
+                yield from search_stripe(members, stripe)
+
     best = pairs.mapInArrow(search, f"query_id bigint, vec_id bigint, score {'bigint' if integral else 'double'}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -107,6 +129,11 @@ def pivot_table(vectors: np.ndarray, pivots: int) -> tuple[np.ndarray, np.ndarra
     return np.array(chosen), np.array(distances)
 
 
+def no_scores(shape: tuple[int, ...], kind: np.dtype) -> np.ndarray:
+    """Placeholders that lie below every score."""
+    return np.full(shape, np.iinfo(kind).min if kind == np.int64 else -np.inf, kind)
+
+
 class Block:
     """One block of the index, unpacked in a task."""
 
@@ -128,16 +155,16 @@ class Block:
         return (squares + self.squares - at_least**2) / 2 + _SLACK * (squares + self.squares.max())
 
     def search(
-        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
+        self, queries: np.ndarray, best: np.ndarray, own_ids: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """The query number, id and score of each query's ``k`` best; and how many pairs were scored."""
+        """The query number, id and score of the vectors that enter ``best``; and how many pairs were scored.
+
+        ``best`` holds each query's k highest scores so far, lowest first, and is brought up to date.
+        """
         ceilings = self.ceilings(queries)
         order = np.argsort(-ceilings, axis=1)
-        kind = np.result_type(queries, self.vectors)
-        unscored = np.iinfo(kind).min if kind == np.int64 else -np.inf
-        scores = np.full(ceilings.shape, unscored, kind)
-        best = np.full((len(queries), k), unscored, kind)
-        active, done, scored = np.arange(len(queries)), 0, 0
+        k, unscored, scores = best.shape[1], no_scores((), best.dtype), no_scores(ceilings.shape, best.dtype)
+        active, done, scored = np.flatnonzero(ceilings.max(axis=1) >= best[:, 0]), 0, 0
         while len(active) and done < len(self.ids):
             chosen = order[active, done : done + min(max(done, 2 * k), _CANDIDATES_AT_ONCE)]
             products = np.einsum("qcd,qd->qc", self.vectors.take(chosen, axis=0), queries[active])

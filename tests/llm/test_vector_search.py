@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from macropanel.llm import queries
-from macropanel.llm.vector_search import Block, build_index, pivot_table, quantize, top_k
+from macropanel.llm.vector_search import Block, build_index, no_scores, pivot_table, quantize, top_k
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import whole_table, with_clashing_columns
 
@@ -26,8 +26,9 @@ def test_the_query_is_exact_on_the_sample_table(spark, data_root):
     assert_rows(queries.nearest_embeddings(spark, data_root / "sf0.01"), expected)
 
 
+@pytest.mark.parametrize("stripe_blocks", [None, 2, 4])
 @pytest.mark.parametrize("kind", ["bigint", "double"])
-def test_ties_copies_uneven_lengths_and_odd_rows_across_blocks(spark, kind):
+def test_ties_copies_uneven_lengths_and_odd_rows_across_blocks(spark, kind, stripe_blocks):
     random = np.random.default_rng(0)
     points = random.integers(-2, 3, (200, 4)) * random.integers(1, 9, (200, 1))
     points[::3] = points[0]
@@ -35,7 +36,7 @@ def test_ties_copies_uneven_lengths_and_odd_rows_across_blocks(spark, kind):
     unusable = [(None, [9, 9, 9, 9]), (300, None), (301, [99, None, 0, 0])]
     rows = frame(spark, [*vectors.items(), (7, vectors[7]), *unusable], f"vec_id long, vector array<{kind}>")
     rows = with_clashing_columns(rows)
-    found = top_k(build_index(rows, pivots=6, block_rows=60), rows, 4, block_rows=90)
+    found = top_k(build_index(rows, pivots=6, block_rows=60), rows, 4, block_rows=90, stripe_blocks=stripe_blocks)
     assert_rows(found, brute_force(vectors, vectors, 4))
 
 
@@ -47,6 +48,13 @@ def test_fewer_vectors_than_k_and_empty_sides(spark):
     assert top_k(build_index(rows), rows.limit(0), 5).isEmpty()
 
 
+def test_blocks_that_no_usable_row_falls_in(spark):
+    vectors = {1: [2, 1], 2: [-3, 0], 3: [1, 1]}
+    rows = frame(spark, [*vectors.items(), *((key, None) for key in range(4, 12))], "vec_id long, vector array<bigint>")
+    found = top_k(build_index(rows, block_rows=2), rows, 5, block_rows=2, stripe_blocks=3)
+    assert_rows(found, brute_force(vectors, vectors, 5))
+
+
 def test_components_that_are_not_finite_become_null(spark):
     rows = frame(spark, [([0.5, -0.001, math.nan, math.inf, -math.inf, None],)], "x array<float>")
     assert rows.select(quantize(rows.x, 256)).first()[0] == [128, -1, None, None, None, None]
@@ -58,6 +66,16 @@ def test_bounds_hold_and_eliminate_most_vectors_of_clustered_data():
     vectors += random.integers(-9, 9, vectors.shape)
     block = Block(np.arange(4000), vectors, *pivot_table(vectors, 40))
     assert (block.ceilings(vectors[:16]) >= vectors[:16] @ vectors.T).all()
-    *_, scores, scored = block.search(vectors[:16], 5)
+    *_, scores, scored = block.search(vectors[:16], no_scores((16, 5), np.int64))
     assert (scores.reshape(16, 5) == -np.sort(-vectors[:16] @ vectors.T)[:, :5]).all()
     assert scored < 0.1 * 16 * 4000
+
+
+def test_scores_carried_from_earlier_blocks_eliminate_more():
+    vectors = np.random.default_rng(2).integers(-300, 300, (16_000, 6))
+    blocks = [Block(ids, vectors[ids], *pivot_table(vectors[ids], 32)) for ids in np.split(np.arange(16_000), 32)]
+    asking, best = vectors[:16], no_scores((16, 5), np.int64)
+    carried = sum(block.search(asking, best)[-1] for block in blocks)
+    afresh = sum(block.search(asking, no_scores((16, 5), np.int64))[-1] for block in blocks)
+    assert (best == np.sort(asking @ vectors.T)[:, -5:]).all()
+    assert carried < 0.6 * afresh
