@@ -37,6 +37,7 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _SLOTS = WIDTH * WIDTH
 _OWN_SLOTS = 3 * _SLOTS // 4
 _TOKENS_PER_STEP = 2048
+_CACHE_LINE_BYTES = 64
 _SHARDS = 64
 _FAN_IN = 64
 # An odd multiplier with well-mixed bits: 2**32 over the golden ratio.
@@ -68,28 +69,33 @@ class Softmaxes:
         return pc.index_in(tokens.dictionary, self.tokens).fill_null(len(self.tokens)).to_numpy()[tokens.indices]
 
     def factors(
-        self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray, mixed: bool = False
+        self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray, learning: bool = False
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """For each batch of tokens and each softmax: the tokens, their weight rows, odds and true outcomes.
 
-        ``mixed`` batches draw evenly on all the texts. The odds are valid only until the next are asked for.
+        While ``learning``, batches draw evenly on all the texts. The odds are valid only until the next are asked for.
         """
+        biases, combine = self.biases, np.add
+        if not learning:
+            # Weights that stay fixed are exponentiated once, not for every token.
+            weights, biases, combine = np.exp(weights, out=_aligned(weights.shape)), np.exp(biases), np.multiply
         slots = self.slots[ranks]
         features = _context_hashes(slots, lengths)
         # Batches share their buffers, which then stay in the processor's cache.
-        buffers = np.empty((2, _TOKENS_PER_STEP, WIDTH), np.float32)
+        buffers = _aligned((2, _TOKENS_PER_STEP, WIDTH))
         tables = np.arange(2 * len(TEMPLATES)).reshape(2, -1, 1) << self.hash_bits
         count = math.ceil(len(slots) / _TOKENS_PER_STEP)
         for step in range(count):
-            some = slice(step, None, count) if mixed else slice(step * _TOKENS_PER_STEP, (step + 1) * _TOKENS_PER_STEP)
+            first = step * _TOKENS_PER_STEP
+            some = slice(step, None, count) if learning else slice(first, first + _TOKENS_PER_STEP)
             classes, members = np.divmod(slots[some], WIDTH)
-            context, (logits, addend) = np.ascontiguousarray(features[some].T), buffers[:, : len(classes)]
+            context, (total, term) = np.ascontiguousarray(features[some].T), buffers[:, : len(classes)]
             for level, (hashes, outcomes) in enumerate([(context, classes), ((context ^ classes) * _MIX, members)]):
                 rows = tables[level] + (hashes >> 32 - self.hash_bits)
-                self.biases.take((classes + 1) * level, axis=0, out=logits, mode="clip")
+                biases.take((classes + 1) * level, axis=0, out=total, mode="clip")
                 for row in rows:
-                    logits += weights.take(row, axis=0, out=addend, mode="clip")
-                yield some, rows, np.exp(logits, out=logits), outcomes
+                    combine(total, weights.take(row, axis=0, out=term, mode="clip"), out=total)
+                yield some, rows, np.exp(total, out=total) if learning else total, outcomes
 
     def log_gains(self, weights: np.ndarray, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability over its base probability."""
@@ -107,9 +113,9 @@ class Softmaxes:
         A row's step shrinks with its uses so far, and with its uses in the batch, which keeps it stable.
         """
         tokens, lengths = tokenize(texts)
-        for _, rows, odds, outcomes in self.factors(weights, self.ranks(tokens), lengths, mixed=True):
+        for _, rows, odds, outcomes in self.factors(weights, self.ranks(tokens), lengths, learning=True):
             before = uses.take(rows)
-            np.add.at(uses, rows.ravel(), np.ones(rows.size))
+            np.add.at(uses, rows.ravel(), 1.0)
             step = (1 / (np.sqrt(before + 16) / rate + (uses.take(rows) - before) / 2)).astype(np.float32).ravel()
             np.add.at(weights.ravel(), (rows * WIDTH + outcomes).ravel(), step)
             np.add.at(weights.ravel(), (rows * WIDTH + _draw(odds, random)).ravel(), -step)
@@ -197,6 +203,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """An unfilled single-precision array that starts on a cache line, so that a row spans no more than it must."""
+    spare = np.empty(math.prod(shape) + _CACHE_LINE_BYTES, np.float32)
+    return spare[-spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize :][: math.prod(shape)].reshape(shape)
+
+
 def _log(shares: np.ndarray) -> np.ndarray:
     return np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0)
 
@@ -233,7 +245,8 @@ def _local_changes(texts: DataFrame, softmaxes: Softmaxes, current: Broadcast, r
         random = np.random.default_rng([seed, task])
         # Earlier stages damp the steps by the root of their uses, since those were spread over many tasks.
         start, earlier = current.value[0].astype(np.float32), np.sqrt(current.value[1]).round()
-        weights, uses = start.copy(), earlier.copy()
+        weights, uses = _aligned(start.shape), earlier.copy()
+        weights[:] = start
         for batch in batches:
             for some in slices_by_size(batch["text"], TEXT_BYTES_AT_ONCE):
                 softmaxes.descend(weights, uses, batch["text"][some], rate, random)
