@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.operators.filters import filter_valid
+from macropanel.operators.lookups import possible_matches
 from macropanel.operators.resample import daily_values
 from macropanel.schemas import ENTITY, ENTITY_SERIES, OBSERVATION_KEY
 from macropanel.scratch import materialize
@@ -13,22 +15,28 @@ from macropanel.scratch import materialize
 def reconcile(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """Per fetched entity and series, the dates that match, differ or are on one side only.
 
-    Stored dates outside the fetched span are not missed, and are dropped before the comparison.
+    Stored dates outside the fetched span are not missed. Nearly all of other series or years are dropped as
+    they are read, so that what is shuffled follows the fetched spans and not the stored table.
     """
     copies = materialize(daily_values(fetched, ENTITY), "fetched")
-    spans = copies.groupBy(*ENTITY_SERIES).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    in_span = [F.col(f"stored.{name}") == F.col(f"span.{name}") for name in ENTITY_SERIES]
-    in_span.append(F.col("date").between(F.col("first"), F.col("last")))
-    originals = daily_values(stored, ENTITY).alias("stored").join(spans.alias("span"), in_span, "left_semi")
+    year = F.year("date")
+    spans = copies.groupBy(*ENTITY_SERIES).agg(F.sequence(F.min(year), F.max(year)).alias("years"))
+    years = spans.select(*ENTITY_SERIES, F.explode("years").alias("year"))
+    keyed = filter_valid(stored, not_null=ENTITY).withColumn("year", year)
+    originals = daily_values(possible_matches(keyed, years, years.columns), ENTITY)
 
     def side(days: DataFrame, name: str) -> DataFrame:
         # A struct tells a null value from a missing row, and two structs of null are equal.
         return days.select(*OBSERVATION_KEY, F.struct("value").alias(name))
 
     copy, original = F.col("copy"), F.col("original")
+    fetched_on, series = F.when(copy.isNotNull(), F.col("date")), Window.partitionBy(*ENTITY_SERIES)
+    in_span = F.col("date").between(F.min(fetched_on).over(series), F.max(fetched_on).over(series))
     return (
         side(copies, "copy")
         .join(side(originals, "original"), list(OBSERVATION_KEY), "full")
+        .withColumn("in_span", in_span)
+        .where("in_span")
         .groupBy(*ENTITY_SERIES)
         .agg(
             F.count_if(copy == original).alias("matching"),
