@@ -6,6 +6,7 @@ neither row order nor repeated rows matter. Each reduction combines rows before
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,15 +62,42 @@ def pivot_last(
 
     Gives one row per observed ``period``, named ``date``. ``series`` maps ids to columns, each of
     which holds that series' last ``(date, value)`` in the period.
+
+    The quotes are those of ``latest_quote``. To take the maximum of a struct, Spark sorts every row that
+    a task reads; with a number to compare, a task holds only one entry per period.
     """
-    quotes = [
-        latest_quote(F.col("series_id") == series_id).alias(name)
-        for series_id, name in series.items()
-    ]
-    periods = observations.groupBy(*by, period.alias("period")).agg(*quotes)
+
+    def last_of(place: int) -> Column:
+        own = f"FILTER (WHERE _is_{place})"
+        date, value = F.expr(f"max(date) {own}"), F.expr(f"max_by(value, _rank) {own}")
+        return F.when(date.isNotNull(), F.struct(date.alias("date"), value.alias("value")))
+
+    flags = {f"_is_{place}": F.col("series_id") == series_id for place, series_id in enumerate(series)}
+    quotes = [last_of(place).alias(name) for place, name in enumerate(series.values())]
+    ranked = observations.withColumns({**flags, "_rank": _quote_rank()})
+    periods = ranked.groupBy(*by, period.alias("period")).agg(*quotes)
     return periods.withColumnRenamed("period", "date")
 
 
+def _quote_rank() -> Column:
+    """A whole number that orders rows exactly as ``(date, value)`` does, with null lowest and NaN highest.
+
+    Its digits are the day, the value's binary exponent and its mantissa. Scaling by a power of two loses
+    nothing, and the mantissa has room for a logarithm that rounds to the neighbouring exponent.
+    """
+    value = F.col("value").cast("double")
+    exponent = F.least(F.floor(F.log2(F.abs(value))), F.lit(1023))
+    finite = F.abs(value) < math.inf
+    magnitude = (
+        F.when(value.isNull(), -4000)
+        .when(F.isnan(value), 4000)
+        .otherwise(F.signum(value).cast("bigint") * F.when(finite, exponent + 1100).otherwise(3000))
+    )
+    mantissa = F.when(finite, value / F.pow(2.0, exponent) * 2.0**53).otherwise(0).cast("bigint")
+    leading = F.unix_date(F.col("date").cast("date")).cast("bigint") * 10_000 + magnitude
+    return leading.cast("decimal(14,0)") * 10**17 + mantissa
+
+
 def latest_quotes(quotes: DataFrame, columns: Iterable[str], by: Sequence[str]) -> DataFrame:
     """Combine rows of ``pivot_last`` that were taken from different parts of the observations."""
     return quotes.groupBy(*by, "date").agg(*(F.max(name).alias(name) for name in columns))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import month_start
+from macropanel.operators.lookups import possible_matches
 from macropanel.plans.report.panel import monthly_quotes, report_input, valid_months_of_quotes
 from macropanel.plans.report.publish import UNPUBLISHED_COLUMNS, Report, current_report, write_report
 from macropanel.plans.report.summaries import fisher_gap, report_tables
@@ -42,12 +43,16 @@ def refresh_report(spark: SparkSession, source: Source, feed: Source, out_dir: L
 
 def _updated_quotes(observations: DataFrame, updates: DataFrame, touched: DataFrame, by: Sequence[str]) -> DataFrame:
     """The month-end quotes of the ``touched`` panels. Only months with an update are looked at day by day."""
-    key = [*by, "date"]
-    as_they_were = monthly_quotes(observations, by).join(touched, key, "left_anti")
+    key, month_key = [*by, "date"], [*by, "month"]
+    # The months of many panels look small enough to broadcast as Parquet, but are many times larger in memory.
+    months = touched.hint("merge") if by else touched
+    # Spark would move an anti join ahead of the aggregation, and shuffle every observation for it.
+    marked = monthly_quotes(observations, by).join(months.withColumn("_touched", F.lit(True)), key, "left")
+    as_they_were = marked.where(F.col("_touched").isNull()).drop("_touched")
     if by:
         as_they_were = as_they_were.join(touched.select(*by).distinct(), list(by), "left_semi")
-    dated = observations.withColumn("month", month_start("date"))
-    revisited = dated.join(touched.toDF(*by, "month"), [*by, "month"], "left_semi")
+    dated = possible_matches(observations.withColumn("month", month_start("date")), touched.toDF(*month_key), month_key)
+    revisited = dated.join(months.toDF(*month_key), month_key, "left_semi")
     return as_they_were.unionByName(monthly_quotes(apply_updates(revisited, updates, by), by))
 
 

@@ -1,8 +1,11 @@
 """The operators against brute-force Python."""
 
 import datetime as dt
+import itertools
+import math
 import random
 import statistics
+import sys
 from collections import Counter
 
 import pytest
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from macropanel.operators import blocked, hierarchy, lookups, ranking, resample, reshape, spine
 from macropanel.plans.report.panel import monthly_panel, report_input
 from macropanel.schemas import DEFAULT_START, ENTITY, REPORT_SERIES
-from tests.helpers import assert_rows, frame, month, table
+from tests.helpers import assert_rows, frame, month, plan_of, table
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 observation_rows = st.lists(
@@ -192,3 +195,22 @@ def test_chain_ends(spark, parents):
     chains = [chain(parents, node) for node in parents]
     expected = [(path[0], path[-1], len(path) - 1) for path in chains if parents[path[-1]] not in parents]
     assert_rows(hierarchy.chain_ends(frame(spark, parents.items(), "node long, parent long")), expected)
+
+
+def test_the_pivot_sorts_no_observation(spark):
+    plan = plan_of(resample.month_end_values(table(spark, "observations", [(1, month(0), "A")]), {"A": "a"}, ENTITY))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_the_pivot_tells_apart_neighbouring_values_of_any_size(spark):
+    sizes = [*(2.0**power for power in range(-1074, 1024)), 0.1, 4.37, sys.float_info.max]
+    around = {near for size in sizes for near in (math.nextafter(size, 0), size, math.nextafter(size, math.inf))}
+    ascending = [None, *sorted(around | {-size for size in around}), math.nan]
+    rows, expected = [], []
+    for n, (low, high) in enumerate(itertools.pairwise(ascending)):
+        eve, date = month(-n, 1), month(-n, 2)
+        rows += [(n, date, "A", value) for value in (low, high, low)] + [(n, date, "B", low), (n, eve, "B", math.nan)]
+        expected.append((n, date, repr(high), date, repr(low), None))
+    series, period = {"A": "a", "B": "b", "C": "c"}, F.trunc("date", "month")
+    found = resample.pivot_last(table(spark, "observations", rows), series, period, ENTITY).collect()
+    assert sorted((n, a.date, repr(a.value), b.date, repr(b.value), c) for n, _, a, b, c in found) == expected
