@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,10 +12,23 @@ from macropanel.functions.rates import clip, median_of_sorted
 from macropanel.operators.spine import in_order, so_far
 from macropanel.plans.report.panel import MONTHS_PER_YEAR
 from macropanel.schemas import ENTITY
+from macropanel.scratch import materialize_measuring
 
 # Far beyond any hyperinflation; it only keeps the exponential of absurd prices finite.
 _MAX_LOG_GROWTH = 100
 _LEAST_SPREAD = 0.25
+MONTHS_PER_TASK = 200_000
+
+
+def spread_entities(months: DataFrame) -> DataFrame:
+    """Store ``months`` and deal their entities to as many tasks as keep each near ``MONTHS_PER_TASK`` at most.
+
+    Cleaning widens the rows and sorts them up to ten times within one task. Left to itself, Spark would size
+    that task by its narrow, compressed input and give it millions of months.
+    """
+    stored, measured = materialize_measuring(months, "months", count=F.count(F.lit(1)))
+    tasks = max(math.ceil(measured["count"] / MONTHS_PER_TASK), months.sparkSession.sparkContext.defaultParallelism)
+    return stored.repartition(tasks, *ENTITY)
 
 
 def last_months(count: int) -> WindowSpec:

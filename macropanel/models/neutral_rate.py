@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.rates import percent_change
-from macropanel.models.cleaning import mark_priced, with_underlying_inflation
+from macropanel.models.cleaning import mark_priced, spread_entities, with_underlying_inflation
 from macropanel.models.histories import fit_histories
 from macropanel.operators.filters import filter_catalogued
 from macropanel.operators.resample import daily_points, month_end_values
@@ -81,7 +81,8 @@ def _nominal_readings(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _monthly_signals(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """A gap-free calendar with each signal's mean deviation from its series' typical real value."""
-    prices = fill_calendar(mark_priced(month_end_values(observations, {PRICE_INDEX: "cpiaucsl"}, ENTITY)), ENTITY)
+    observed = spread_entities(month_end_values(observations, {PRICE_INDEX: "cpiaucsl"}, ENTITY))
+    prices = fill_calendar(mark_priced(observed), ENTITY)
     # The first year has no year behind it, so all its months take the inflation measured over it.
     entity, underlying = Window.partitionBy(*ENTITY), F.col("underlying_inflation")
     opening = F.max_by(underlying, F.when(F.col("first_year"), F.col("date"))).over(entity)

@@ -21,6 +21,7 @@ from macropanel.models.cleaning import (
     despike,
     mark_priced,
     price_pace,
+    spread_entities,
     with_underlying_inflation,
     within_own_spread,
 )
@@ -91,7 +92,7 @@ def _split(
 ) -> tuple[DataFrame | None, DataFrame]:
     """The months to learn from, if there are any, and those to predict, with their ``features``."""
     before_cutoff = F.col("date") < F.lit(date_parameter(cutoff).replace(day=1))
-    observed = mark_priced(month_end_values(report_input(observations), REPORT_SERIES, ENTITY))
+    observed = mark_priced(spread_entities(month_end_values(report_input(observations), REPORT_SERIES, ENTITY)))
     # A month that only a later observation brings into the panel must not be learned from either.
     known_through = F.max(F.when(before_cutoff, F.col("date"))).over(Window.partitionBy(*ENTITY))
     panel = fill_calendar(observed.withColumn("known_through", known_through), ENTITY)

@@ -2,19 +2,20 @@
 
 import functools
 import itertools
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.models import clusters, factors, mortgages, neighbours, nowcast, outlook, switching, trend
+from macropanel.models import cleaning, clusters, factors, mortgages, neighbours, nowcast, outlook, switching, trend
 from macropanel.models.neutral_rate import neutral_rate
 from macropanel.models.savings import savings_outlook
 from macropanel.plans.report.panel import valid_months
 from macropanel.plans.series import coverage
 from macropanel.sources.tables import read_table
 from tests.awkward_tables import CATALOG
-from tests.helpers import assert_rows, day, frame, month, table
+from tests.helpers import assert_rows, day, frame, month, table, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -347,3 +348,19 @@ def test_sketches_stay_within_their_error(observations):
 def test_coverage_estimates_ignore_order_and_repeats(observations):
     shuffled = observations.union(observations).repartition(7, "value")
     assert_rows(*(coverage.coverage_counts(rows).drop("row_count") for rows in (observations, shuffled)))
+
+
+def feature_tasks(spark, monkeypatch, model, entities):
+    """The number of tasks that compute the features of 30 months per entity, at 30 months to a task."""
+    monkeypatch.setattr(cleaning, "MONTHS_PER_TASK", 30, raising=False)
+    keys = itertools.product(range(entities), range(30), ("DGS10", "CPIAUCSL"))
+    rows = [(entity, month(140 + n), series, 100.0 + n) for entity, n, series in keys]
+    with written_plans() as plans:
+        assert model(table(spark, "observations", rows)).rows.count() == 18 * entities
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(entity_id#\w+, (\d+)\), REPARTITION_BY_NUM", plans[-1])
+    return int(tasks)
+
+
+@pytest.mark.parametrize("entities", [10, 20])
+def test_more_months_give_the_classifier_more_tasks_not_larger_ones(spark, monkeypatch, entities):
+    assert feature_tasks(spark, monkeypatch, outlook.negative_rate_odds, entities) == entities
