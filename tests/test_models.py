@@ -361,6 +361,11 @@ def feature_tasks(spark, monkeypatch, model, entities):
     return int(tasks)
 
 
+@pytest.mark.parametrize("entities", [10, 20])
+def test_more_months_give_the_forecast_more_tasks_not_larger_ones(spark, monkeypatch, entities):
+    assert feature_tasks(spark, monkeypatch, outlook.inflation_forecast, entities) == entities
+
+
 @pytest.mark.parametrize("entities", [10, 20])
 def test_more_months_give_the_classifier_more_tasks_not_larger_ones(spark, monkeypatch, entities):
     assert feature_tasks(spark, monkeypatch, outlook.negative_rate_odds, entities) == entities
