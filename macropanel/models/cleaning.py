@@ -13,6 +13,7 @@ from macropanel.operators.spine import in_order, so_far
 from macropanel.plans.report.panel import MONTHS_PER_YEAR
 from macropanel.schemas import ENTITY
 from macropanel.scratch import materialize_measuring
+from macropanel.session import small_scans
 
 # Far beyond any hyperinflation; it only keeps the exponential of absurd prices finite.
 _MAX_LOG_GROWTH = 100
@@ -24,9 +25,11 @@ def spread_entities(months: DataFrame) -> DataFrame:
     """Store ``months`` and deal their entities to as many tasks as keep each near ``MONTHS_PER_TASK`` at most.
 
     Cleaning widens the rows and sorts them up to ten times within one task. Left to itself, Spark would size
-    that task by its narrow, compressed input and give it millions of months.
+    that task by its narrow, compressed input and give it millions of months. The same goes for the tasks
+    that gather ``months`` from observations, so those read small splits.
     """
-    stored, measured = materialize_measuring(months, "months", count=F.count(F.lit(1)))
+    with small_scans(months.sparkSession):
+        stored, measured = materialize_measuring(months, "months", count=F.count(F.lit(1)))
     tasks = max(math.ceil(measured["count"] / MONTHS_PER_TASK), months.sparkSession.sparkContext.defaultParallelism)
     return stored.repartition(tasks, *ENTITY)
 

@@ -31,6 +31,7 @@ from macropanel.operators.spine import fill_calendar, lag_months, so_far
 from macropanel.plans.report.panel import MONTHS_PER_YEAR, real_rate_metrics, report_input
 from macropanel.schemas import ENTITY, REPORT_SERIES
 from macropanel.scratch import materialize_measuring
+from macropanel.session import small_scans
 
 HORIZON_MONTHS = 6
 DEFAULT_CUTOFF = dt.date(2021, 1, 1)
@@ -112,7 +113,9 @@ def _split(
         within_own_spread(F.col("underlying_6m") - F.col("underlying_inflation"), _SPREADS).alias("change_6m"),
         (outcome_known & F.col("actual_6m").isNotNull()).alias("learnable"),
     )
-    stored, measured = materialize_measuring(months, "features", learnable=F.count_if("learnable"))
+    # A task that deals the stored months to many others holds all that it has read.
+    with small_scans(months.sparkSession):
+        stored, measured = materialize_measuring(months, "features", learnable=F.count_if("learnable"))
     return stored.where("learnable") if measured["learnable"] else None, stored.where(~before_cutoff)
 
 

@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from macropanel import session
 from macropanel.models import cleaning, clusters, factors, mortgages, neighbours, nowcast, outlook, switching, trend
 from macropanel.models.neutral_rate import neutral_rate
 from macropanel.models.savings import savings_outlook
@@ -15,7 +17,7 @@ from macropanel.plans.report.panel import valid_months
 from macropanel.plans.series import coverage
 from macropanel.sources.tables import read_table
 from tests.awkward_tables import CATALOG
-from tests.helpers import assert_rows, day, frame, month, table, written_plans
+from tests.helpers import assert_rows, day, frame, month, settings, table, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -369,3 +371,30 @@ def test_more_months_give_the_forecast_more_tasks_not_larger_ones(spark, monkeyp
 @pytest.mark.parametrize("entities", [10, 20])
 def test_more_months_give_the_classifier_more_tasks_not_larger_ones(spark, monkeypatch, entities):
     assert feature_tasks(spark, monkeypatch, outlook.negative_rate_odds, entities) == entities
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        outlook.inflation_forecast,
+        outlook.negative_rate_odds,
+        lambda rows: neutral_rate(rows, table(rows.sparkSession, "series_catalog", CATALOG)),
+    ],
+    ids=["forecast", "classifier", "neutral rate"],
+)
+def test_more_observations_give_a_model_more_scanning_tasks_not_larger_ones(spark, monkeypatch, tmp_path, model):
+    rows = [(1, month(140 + n), series, 100.0 + n) for n in range(30) for series in ("DGS10", "CPIAUCSL")]
+    one_file, folder = table(spark, "observations", rows).coalesce(1), tmp_path / "observations.parquet"
+    large_scans = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "1"}
+    cores = spark.sparkContext.defaultParallelism
+    for files in (2 * cores, 4 * cores):
+        copies = one_file.withColumn("entity_id", F.explode(F.lit(list(range(files - 2 * cores, files)))))
+        writer = copies.sortWithinPartitions("entity_id").write.option("maxRecordsPerFile", len(rows))
+        writer.parquet(str(folder), mode="append")
+        file_bytes = max(path.stat().st_size for path in folder.glob("*.parquet"))
+        monkeypatch.setattr(session, "SCAN_BYTES", file_bytes, raising=False)
+
+        scan, scanned = Observation(), read_table(spark, tmp_path, "observations")
+        with settings(spark, large_scans):
+            model(scanned.withColumn("task", F.spark_partition_id()).observe(scan, F.max("task").alias("last")))
+        assert scan.get["last"] + 1 == files
