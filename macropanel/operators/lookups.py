Reduce to months in the scan in real_rate_as_known

Symptom: real_rate_as_known holds so much in each task that it spills once memory is tight.
Evidence: Every daily row was shuffled by date to meet the feed, which scattered each month; on 0.09 GB the next stage held two aggregates and a sort, 473 MB in a task, and turned 12.8M rows into 7.9M wide ones.
Fix: Take month-end quotes in the scan and let a release outrank the quote of its date; only months with a withdrawal are kept day by day, and a month's candidates are no longer gathered into lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1677 -> 1196 s, shuffle 8.91 -> 3.73 GB, spill 0.57 -> 0.00 GB, read 1.07 -> 1.62 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 1757 -> 554 MB; at 6 GB of input CPU 9080 -> 4308 s, shuffle 56.88 -> 22.68 GB, spill 33.44 -> 0.05 GB, read 6.41 -> 9.97 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 1871 -> 1040 MB; with hot keys, at 1 GB of input CPU 1504 -> 1057 s, shuffle 7.60 -> 3.50 GB, spill 0.47 -> 0.00 GB, read 1.07 -> 1.59 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1724 -> 470 MB.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The size of a Bloom filter at most, in 64-bit words; ten million keys leave about two thirds of its bits unset.
 FILTER_WORDS = 1 << 20
+FILTER_KEYS = 10_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,8 +27,26 @@ def possible_matches(rows: DataFrame, table: DataFrame, by: Sequence[str], words
     Only a Bloom filter of bounded size is broadcast. The more keys it holds, the more other rows pass, so an
     exact step has to follow. In a session that has turned broadcasts off, all rows pass.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not may_broadcast(rows.sparkSession):
         return rows
+    return _join_bloom_filter(rows, table, by, words, "left_semi")
+
+
+def mark_possible_matches(rows: DataFrame, table: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Keep all ``rows`` and add ``name``: whether ``possible_matches`` would let the row pass."""
+    if not may_broadcast(rows.sparkSession):
+        return rows.withColumn(name, F.lit(True))
+    probed = _join_bloom_filter(rows, table, by, FILTER_WORDS, "left")
+    return probed.withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")
+
+
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session has left broadcast joins on."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _join_bloom_filter(rows: DataFrame, table: DataFrame, by: Sequence[str], words: int, how: str) -> DataFrame:
+    """Join each row to its ``_word`` of a Bloom filter over ``table``, if that has all of the row's bits set."""
     # Equal keys hash alike only if they have the same type.
     common = rows.select(*by).union(table.select(*by)).schema
     digest = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
@@ -39,7 +58,7 @@ def possible_matches(rows: DataFrame, table: DataFrame, by: Sequence[str], words
     bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
-    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+    return rows.join(F.broadcast(bloom), all_set, how)
 
 
 def asof_join(rows: DataFrame, history: DataFrame, by: Sequence[str]) -> DataFrame:

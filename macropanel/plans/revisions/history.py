@@ -12,6 +12,7 @@ from macropanel.operators.spine import in_order
 from macropanel.plans.report.panel import MONTHS_PER_YEAR, monthly_quotes, report_input, valid_months_of_quotes
 from macropanel.plans.report.summaries import kpis
 from macropanel.plans.revisions.merge import RELEASE_COLUMNS
+from macropanel.plans.revisions.month_ends import split_snapshot, with_precedence
 from macropanel.schemas import ENTITY, OBSERVATION_KEY, REPORT_SERIES
 from macropanel.scratch import materialize, materialize_measuring
 
@@ -125,19 +126,20 @@ def deciding_months(candidates: DataFrame, cutoffs: Column) -> DataFrame:
     from then and any month at least a year later are all settled, a valid month exists whose figures
     need nothing from before that price.
     """
+    newest_first = Window.partitionBy(*ENTITY).orderBy(F.desc("number"))
+
+    def month_max(value: Column) -> Column:
+        return F.max(value).over(newest_first.rangeBetween(Window.currentRow, Window.currentRow))
+
     final = F.col("known_until").isNull()
-    settled = F.coalesce(F.max(F.greatest("known_from", "known_until")), F.array_min(cutoffs))
-    months = (
-        candidates.repartition(*ENTITY)
-        .groupBy(*ENTITY, month_number("date").alias("number"))
-        .agg(
-            F.collect_list(F.struct(*candidates.drop(*ENTITY).columns)).alias("candidates"),
-            F.when(F.max(F.when(final, F.col("cpiaucsl")))["value"] > 0, settled).alias("price"),
-            F.when(F.max(F.when(final, F.col("dgs10")))["value"].isNotNull(), settled).alias("yield"),
-            F.when(F.bool_or(final), settled).alias("month"),
-        )
+    settled = F.coalesce(month_max(F.greatest("known_from", "known_until")), F.array_min(cutoffs))
+    months = candidates.withColumn("number", month_number("date")).withColumns(
+        {
+            "price": F.when(month_max(F.when(final, F.col("cpiaucsl")))["value"] > 0, settled),
+            "yield": F.when(month_max(F.when(final, F.col("dgs10")))["value"].isNotNull(), settled),
+            "month": F.when(month_max(final), settled),
+        }
     )
-    newest_first = Window.partitionBy(*ENTITY).orderBy(F.desc("number"))
     needs = (
         F.col("price"),
         F.min("yield").over(newest_first.rangeBetween(-MONTHS_PER_YEAR, 0)),
@@ -152,19 +154,26 @@ def deciding_months(candidates: DataFrame, cutoffs: Column) -> DataFrame:
     return (
         months.withColumn("base_from", all_settled)
         .withColumn("obsolete_from", F.min("base_from").over(newest_first.rangeBetween(Window.unboundedPreceding, -1)))
-        .select(*ENTITY, "obsolete_from", F.inline("candidates"))
+        .select(*candidates.columns, "obsolete_from")
         .withColumn("cutoff", F.explode(F.filter(cutoffs, matters)))
     )
 
 
 def _monthly_candidates(observations: DataFrame, releases: DataFrame) -> DataFrame:
-    """The observations that may end their month at some cutoff, with the cutoffs they are known at."""
+    """The observations that may end their month at some cutoff, with the cutoffs they are known at.
+
+    In a month without a withdrawal the snapshot's quote stays a candidate, and a release of its date outranks it.
+    """
+    month_ends, days = split_snapshot(observations, releases.select(*OBSERVATION_KEY, "release.withdrawn"), ENTITY)
     versions = (
         releases.withColumn("known_until", F.lead("known_from").over(in_order(OBSERVATION_KEY, "known_from")))
         .where(~F.col("release.withdrawn"))
         .select(*OBSERVATION_KEY, "release.value", "known_from", "known_until")
     )
     replaced = releases.groupBy(*OBSERVATION_KEY).agg(F.min("known_from").alias("known_until"))
-    snapshot = daily_values(observations, ENTITY).join(replaced, list(OBSERVATION_KEY), "left")
+    snapshot = daily_values(days, ENTITY).join(replaced, list(OBSERVATION_KEY), "left")
     known = versions.unionByName(snapshot, allowMissingColumns=True)
-    return monthly_quotes(known, [*ENTITY, "known_from", "known_until"])
+    # A release without a time or an entity replaces nothing; it is only a rival value.
+    supersedes = F.col("known_from").isNotNull() & F.col("entity_id").isNotNull()
+    changing = with_precedence(monthly_quotes(known, [*ENTITY, "known_from", "known_until"]), supersedes)
+    return changing.unionByName(with_precedence(month_ends, F.lit(False)), allowMissingColumns=True)

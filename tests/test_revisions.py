@@ -1,18 +1,31 @@
 """Merging the feed and refreshing the report, also in portions and after a stop."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from macropanel.operators import lookups
 from macropanel.plans.report import dashboard
 from macropanel.plans.report.panel import monthly_quotes
 from macropanel.plans.report.publish import current_report, publish_report
-from macropanel.plans.revisions.history import deciding_months, observation_vintages
+from macropanel.plans.revisions import month_ends
+from macropanel.plans.revisions.history import deciding_months, observation_vintages, real_rate_as_known
 from macropanel.plans.revisions.merge import ObservationStore, apply_updates
 from macropanel.plans.revisions.refresh import changed_months, refresh_report
 from macropanel.schemas import ENTITY
 from macropanel.sources import merged_table
 from macropanel.sources.tables import read_tables
-from tests.helpers import assert_matches_sql, assert_rows, failing_commit, moment, month, table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    failing_commit,
+    moment,
+    month,
+    plan_of,
+    table,
+    written_plans,
+)
 
 
 @pytest.fixture
@@ -71,6 +84,65 @@ def test_a_cutoff_needs_only_its_last_year_however_long_the_history(spark):
     assert_rows(months.groupBy("cutoff").count().drop("cutoff"), [(13,)] * 120)
 
 
+def test_the_rate_as_known_reduces_observations_to_months_before_any_shuffle(spark, snapshot_and_feed):
+    with written_plans() as plans:
+        plans.append(plan_of(real_rate_as_known(*snapshot_and_feed)))
+    (scanning_stage,) = stages_that_scan_observations(plans)
+    assert "partial_max_by" in scanning_stage
+    assert "collect_list" not in plans[-1]
+
+
+def stages_that_scan_observations(plans):
+    before_scans = re.split(r"FileScan parquet \[entity_id#\w+,date#\w+,series_id#\w+,value#\w+\]", "".join(plans))
+    return [text.rsplit("Exchange", 1)[1] for text in before_scans[:-1]]
+
+
+@pytest.fixture(params=["filter", "filter that errs", "too many for the filter"])
+def any_marking(request, monkeypatch):
+    """Each way in which months with a withdrawal may come to be marked."""
+    if request.param == "filter that errs":
+        monkeypatch.setattr(lookups, "may_broadcast", lambda spark: False)
+    elif request.param == "too many for the filter":
+        monkeypatch.setattr(month_ends, "FILTER_KEYS", 0)
+
+
+@pytest.fixture
+def revised_january(spark):
+    """Made-up panels without inflation whose January 2011 ends on a yield of 5, each with its own updates."""
+    february, march = moment("2011-02-05"), moment("2011-03-05")
+    releases = {
+        1: [(20, 1.0, False, february)] * 2,
+        2: [(10, 9.0, False, february)],
+        3: [(20, None, True, february), (20, 2.0, False, march)],
+        4: [(20, 9.0, None, february)],
+        5: [(20, 1.0, False, None)],
+        6: [(20, None, False, march)],
+        7: [(25, 7.0, False, february), (25, None, True, march)],
+        8: [],
+        None: [(20, 1.0, False, february)],
+    }
+    quotes = [(month(0), "CPIAUCSL", 100.0), (month(11), "DGS10", 6.0), (month(12, 10), "DGS10", 3.0)]
+    quotes += [(month(12, 20), "DGS10", value) for value in (4.0, 5.0, 5.0, None)]
+    quotes += [(None, "DGS10", 8.0), (month(12, 28), None, 8.0)]
+    updates = [
+        (10 * number + own.index(release), entity, month(12, release[0]), "DGS10", *release[1:])
+        for number, (entity, own) in enumerate(releases.items())
+        for release in own
+    ]
+    observations = [(entity, *quote) for entity in releases for quote in quotes]
+    return table(spark, "observations", observations), table(spark, "observation_updates", updates)
+
+
+def test_the_rate_as_known_follows_revisions_withdrawals_and_odd_rows(revised_january, any_marking):
+    rates = {1: (1, 1), 2: (5, 5), 3: (3, 2), 4: (3, 3), 5: (5, 5), 6: (5, 6), 7: (7, 5), 8: (5, 5), None: (5, 5)}
+    expected = [
+        (cutoff, entity, month(12), 0.0, float(rate))
+        for entity, own in rates.items()
+        for cutoff, rate in zip((month(14), month(15)), own)
+    ]
+    assert_rows(real_rate_as_known(*revised_january), expected)
+
+
 def test_vintages_skip_repeats_and_withdrawn_spells(spark):
     def at(day):
         return moment(f"2024-01-0{day}")
