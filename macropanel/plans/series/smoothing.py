Shuffle ordinary series once in rolling_volatility

Symptom: rolling_volatility shuffled 376 MB for 0.07 GB of input.
Evidence: Every point moved twice, 169 MB by date to settle rival values and 208 MB by series for the window, though the first shuffle only took 11.14M rows to 10.99M.
Fix: Settle rivals in the window's own sort; only series with many rows per date, marked by a Bloom filter of bounded size, are still combined first, so a hot series cannot flood one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1317 -> 1188 s, shuffle 4.22 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 2.22 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 6524 -> 5455 s, shuffle 26.05 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 13.26 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 1104 -> 1046 s, shuffle 3.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 2.24 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.filters import filter_catalogued
+from macropanel.operators.filters import filter_catalogued, filter_valid
+from macropanel.operators.lookups import mark_possible_matches
 from macropanel.operators.resample import daily_points
 from macropanel.operators.spine import in_order, so_far
 from macropanel.schemas import ENTITY, ENTITY_SERIES, OBSERVATION_KEY
 
 _HALF_LIVES_PER_ERA = 256
+# Combining a series' rows takes a shuffle of its own, which is worth it only well above one row per date.
+_CROWDED_ROWS_PER_DATE = 1.5
 
 
 def rolling_volatility(observations: DataFrame, catalog: DataFrame, days: int = 90) -> DataFrame:
@@ -18,12 +21,16 @@ def rolling_volatility(observations: DataFrame, catalog: DataFrame, days: int =
     rates = filter_catalogued(observations, catalog.where(F.col("unit") == "percent"))
     history = in_order(ENTITY_SERIES, "day")
     trailing = history.rangeBetween(1 - days, Window.currentRow)
+    greatest_last = Window.partitionBy(*ENTITY_SERIES).orderBy("day", "value")
     return (
-        daily_points(rates, ENTITY)
-        .withColumn("day", F.unix_date("date"))
+        _thin_crowded_series(filter_valid(rates, not_null=["date", "value"]))
+        .select(*ENTITY_SERIES, F.unix_date("date").alias("day"), "value")
+        .withColumn("next_day", F.lead("day").over(greatest_last))
+        .where(~F.col("day").eqNullSafe(F.col("next_day")))
         .withColumn("change", F.col("value") - F.lag("value").over(history))
         .select(
-            *OBSERVATION_KEY,
+            *ENTITY_SERIES,
+            F.date_from_unix_date("day").alias("date"),
             F.count("*").over(trailing).alias("point_count"),
             F.avg("value").over(trailing).alias("mean_value"),
             F.stddev_samp("change").over(trailing).alias("volatility"),
@@ -31,6 +38,20 @@ def rolling_volatility(observations: DataFrame, catalog: DataFrame, days: int =
     )
 
 
+def _thin_crowded_series(observations: DataFrame) -> DataFrame:
+    """Reduce the series with many rows per date to their ``daily_points``, and leave the others as they are.
+
+    The calendar then bounds every series, as a window needs, though most rows have not been shuffled.
+    Dates are only estimated, and a date may still have rival values afterwards.
+    """
+    rows_per_date = F.count("*") / F.approx_count_distinct("date", rsd=0.2)
+    sizes = observations.groupBy(*ENTITY_SERIES).agg(rows_per_date.alias("rows_per_date"))
+    crowded = sizes.where(F.col("rows_per_date") > _CROWDED_ROWS_PER_DATE)
+    marked = mark_possible_matches(observations.select(*OBSERVATION_KEY, "value"), crowded, ENTITY_SERIES, "crowded")
+    others = marked.where(~F.col("crowded")).drop("crowded")
+    return others.unionByName(daily_points(marked.where(F.col("crowded")), ENTITY))
+
+
 def exponential_smoothing(observations: DataFrame, half_life_days: int = 30) -> DataFrame:
     """Smooth every series with a half-life in days, and give each point's ``surprise``.
 

@@ -119,6 +119,20 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(frame):
+    """Run ``frame`` and count the rows that its shuffles write. A shuffle that is reused counts once."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 @contextmanager
 def written_plans():
     """Gather the plan of everything that is written as Parquet, by batches of streams too."""

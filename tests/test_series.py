@@ -3,10 +3,12 @@
 import datetime as dt
 import itertools
 
+import pytest
+
 from macropanel.plans.rates.spreads import spread_to_parent
 from macropanel.plans.report.provenance import headline_provenance
 from macropanel.plans.series import calendars, quality, smoothing
-from tests.helpers import assert_rows, day, month, table
+from tests.helpers import assert_rows, day, month, rows_shuffled, settings, table
 
 CATALOG = [
     ("OLD", "First basket", "index", "quarterly", "NEW"),
@@ -32,6 +34,34 @@ def test_smoothing_follows_its_recursion_over_centuries(spark):
     assert_rows(smoothing.exponential_smoothing(observations), expected)
 
 
+def volatility_of(spark, rows):
+    catalog = table(spark, "series_catalog", [*CATALOG, *[("DGS10", "Yield", "percent", "daily")] * 2])
+    return smoothing.rolling_volatility(table(spark, "observations", rows), catalog)
+
+
+def test_volatility_shuffles_an_ordinary_series_once(spark):
+    rows = [(entity, dated("2020-01-01", n), "DGS10", n / 7) for entity in range(20) for n in range(200)]
+    assert len(rows) <= rows_shuffled(volatility_of(spark, rows)) < 1.2 * len(rows)
+
+
+def test_volatility_combines_a_crowded_series_before_it_is_shuffled(spark):
+    rows = [(1, dated("2020-01-01", n % 20), "DGS10", n / 7) for n in range(10_000)]
+    assert rows_shuffled(volatility_of(spark, rows)) < len(rows) / 20
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_volatility_takes_the_greatest_value_of_a_date_and_skips_odd_rows(spark, broadcast_bytes):
+    dates = [dated("2020-01-01", 100 * n) for n in range(40)]
+    quotes = [(date, "DGS10", 2.0) for date in dates]
+    quotes += [(dates[0], "DGS10", value) for value in (1.0, 2.0, None)] + [(dates[-1], "DGS10", -3.0)]
+    quotes += [(None, "DGS10", 9.0), (dates[0], None, 9.0), (dates[0], "NEW", 9.0), (month(0), "DGS10", None)]
+    copies = {1: 1, 2: 10, None: 1}
+    rows = [(entity, *quote) for entity, count in copies.items() for quote in quotes * count]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        expected = [(entity, "DGS10", date, 1, 2.0, None) for entity in copies for date in dates]
+        assert_rows(volatility_of(spark, rows), expected)
+
+
 def test_a_weekly_value_is_carried_for_92_days(spark):
     rows = [(1, day("2020-01-01"), "FEDFUNDS", 1.0), (1, day("2020-01-02"), "DGS10", 2.0)]
     rows.append((1, day("2020-04-11"), "MMNRNJ", 3.0))
