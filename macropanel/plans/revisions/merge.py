@@ -35,9 +35,14 @@ def in_force(releases: DataFrame) -> DataFrame:
 def apply_updates(observations: DataFrame, updates: DataFrame, by: Sequence[str] = ENTITY) -> DataFrame:
     """The observations after the feed, one row per panel, series and date."""
     key = [*by, "series_id", "date"]
-    newest = newest_releases(updates, key)
-    untouched = daily_values(observations, by).join(newest, key, "left_anti")
-    return untouched.unionByName(newest.where(~F.col("withdrawn")).select(*untouched.columns))
+    newest = newest_releases(updates, key).select(*key, F.struct("withdrawn", "value").alias("release"))
+    untouched = F.col("release").isNull()
+    return (
+        daily_values(observations, by)
+        .join(newest, key, "full")
+        .where(untouched | ~F.col("release.withdrawn"))
+        .select(*key, F.when(untouched, F.col("value")).otherwise(F.col("release.value")).alias("value"))
+    )
 
 
 class ObservationStore:

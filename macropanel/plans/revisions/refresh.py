@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import month_start
+from macropanel.operators.filters import filter_valid
 from macropanel.operators.lookups import possible_matches
+from macropanel.operators.resample import latest_quotes
 from macropanel.plans.report.panel import monthly_quotes, report_input, valid_months_of_quotes
 from macropanel.plans.report.publish import UNPUBLISHED_COLUMNS, Report, current_report, write_report
 from macropanel.plans.report.summaries import fisher_gap, report_tables
 from macropanel.plans.revisions.merge import apply_updates
-from macropanel.schemas import ENTITY
+from macropanel.plans.revisions.month_ends import split_snapshot, with_precedence
+from macropanel.schemas import ENTITY, REPORT_SERIES
 from macropanel.scratch import cached, materialize
 from macropanel.sources.tables import Location, Source, open_source
 
@@ -23,37 +26,44 @@ def refresh_report(spark: SparkSession, source: Source, feed: Source, out_dir: L
 
     ``source`` is what the report was first published from and ``feed`` holds all updates since. Only
     panels with an update are recomputed; the others keep their rows. A report without keys is one panel.
-    The earlier report stays current until the new one is complete.
+    ``source`` is scanned once. The earlier report stays current until the new one is complete.
     """
     earlier = current_report(spark, out_dir)
     by = list(earlier.by)
     observations, updates = (report_input(open_source(spark, each), earlier.start_date) for each in (source, feed))
-    touched = materialize(updates.select(*by, month_start("date").alias("date")).distinct(), "touched")
-    months = valid_months_of_quotes(_updated_quotes(observations, updates, touched, by), by)
+    touched = materialize(updates.select(*by, month_start("date").alias("date"), "withdrawn").distinct(), "touched")
+    if by:
+        panels = materialize(touched.select(*by).distinct(), "panels")
+        candidates = possible_matches(filter_valid(observations, not_null=by), panels, by)
+        months = _of_panels(_updated_months(candidates, updates, touched, by), panels, by)
+    else:
+        months = _updated_months(observations, updates, touched, by)
 
     with cached(months.drop(*UNPUBLISHED_COLUMNS)) as metrics:
         tables = report_tables(metrics, by)
         if by:
-            panels = touched.select(*by).distinct()
             for name, rows in earlier.read(spark).items():
                 tables[name] = rows.join(panels, by, "left_anti").unionByName(tables[name])
             tables["fisher_gap"] = fisher_gap(tables["fisher_gap"].repartition(*by), by)
         return write_report(tables, out_dir, [source, feed], earlier.start_date, by)
 
 
-def _updated_quotes(observations: DataFrame, updates: DataFrame, touched: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The month-end quotes of the ``touched`` panels. Only months with an update are looked at day by day."""
-    key, month_key = [*by, "date"], [*by, "month"]
-    # The months of many panels look small enough to broadcast as Parquet, but are many times larger in memory.
-    months = touched.hint("merge") if by else touched
-    # Spark would move an anti join ahead of the aggregation, and shuffle every observation for it.
-    marked = monthly_quotes(observations, by).join(months.withColumn("_touched", F.lit(True)), key, "left")
-    as_they_were = marked.where(F.col("_touched").isNull()).drop("_touched")
+def _updated_months(observations: DataFrame, updates: DataFrame, touched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The valid months after ``updates``. Only months with a withdrawal are looked at day by day."""
+    month_ends, days = split_snapshot(observations, touched, by)
+    updated = monthly_quotes(apply_updates(days, updates, by), by)
+    quotes = with_precedence(month_ends, F.lit(False)).unionByName(with_precedence(updated, F.lit(True)))
     if by:
-        as_they_were = as_they_were.join(touched.select(*by).distinct(), list(by), "left_semi")
-    dated = possible_matches(observations.withColumn("month", month_start("date")), touched.toDF(*month_key), month_key)
-    revisited = dated.join(months.toDF(*month_key), month_key, "left_semi")
-    return as_they_were.unionByName(monthly_quotes(apply_updates(revisited, updates, by), by))
+        # One shuffle then serves both the choice among a month's quotes and the windows over the panel.
+        quotes = quotes.repartition(*by)
+    return valid_months_of_quotes(latest_quotes(quotes, REPORT_SERIES.values(), by), by)
+
+
+def _of_panels(months: DataFrame, panels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``months`` of exactly these ``panels``. Those with a null key stay too, as only updates give them."""
+    null_key = F.array_contains(F.array(*map(F.isnull, by)), True)
+    marked = months.join(panels.withColumn("_touched", F.lit(True)), list(by), "left")
+    return marked.where(F.col("_touched") | null_key).drop("_touched")
 
 
 def changed_months(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:

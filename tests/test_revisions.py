@@ -143,6 +143,36 @@ def test_the_rate_as_known_follows_revisions_withdrawals_and_odd_rows(revised_ja
     assert_rows(real_rate_as_known(*revised_january), expected)
 
 
+def test_a_refresh_scans_the_observations_once(spark, snapshot_and_feed, tmp_path):
+    observations, updates = snapshot_and_feed
+    publish_report(spark, observations, tmp_path)
+    with written_plans() as plans:
+        refresh_report(spark, observations, updates, tmp_path)
+    (scanning_stage,) = stages_that_scan_observations(plans)
+    assert "partial_max_by" in scanning_stage
+
+
+def test_applying_updates_scans_each_table_once(snapshot_and_feed):
+    assert plan_of(apply_updates(*snapshot_and_feed)).count("FileScan") == 2
+
+
+def test_a_refresh_follows_revisions_withdrawals_and_odd_rows(spark, revised_january, any_marking, tmp_path):
+    observations, updates = revised_january
+    publish_report(spark, observations, tmp_path)
+    refreshed = refresh_report(spark, observations, updates, tmp_path).read(spark)["fisher_gap"]
+    rates = {1: 1.0, 2: 5.0, 3: 2.0, 4: 3.0, 5: 1.0, 6: 6.0, 7: 5.0, 8: 5.0, None: 5.0}
+    assert_rows(refreshed, [(entity, month(12), rate, 0.0, rate) for entity, rate in rates.items()])
+
+
+def test_a_refresh_makes_one_panel_of_updates_without_an_entity(spark, tmp_path):
+    quotes = [(month(0), "CPIAUCSL", 100.0), (month(12), "DGS10", 4.0)]
+    updates = [(n, None, *quote, False, moment("2011-02-05")) for n, quote in enumerate(quotes)]
+    observations = table(spark, "observations", [])
+    publish_report(spark, observations, tmp_path)
+    refreshed = refresh_report(spark, observations, table(spark, "observation_updates", updates), tmp_path)
+    assert_rows(refreshed.read(spark)["fisher_gap"], [(None, month(12), 4.0, 0.0, 4.0)])
+
+
 def test_vintages_skip_repeats_and_withdrawn_spells(spark):
     def at(day):
         return moment(f"2024-01-0{day}")
